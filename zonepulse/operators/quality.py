@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from zonepulse.functions.decode import decode_location, is_malformed_utf8
 from zonepulse.functions.split import split_tokens
@@ -96,7 +97,7 @@ def offset_gaps(messages: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataF
                     (F.col("offset") - F.col("__prev") - 1).alias("missing")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def canonical_location(locations: pd.Series) -> pd.Series:
     """NFC, surrounding White_Space removed, then lower-cased (Unicode default)."""
     def canon(text):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.operators import demand, ingest, quality
+from zonepulse.plans.sqlparts import decoded, floor_ts, tokens, utc
 from zonepulse.settings import BATCH_MICROS
 from zonepulse.sources.tables import read_table
 
@@ -67,3 +68,70 @@ def unified_batch_demand(spark: SparkSession, base: str) -> DataFrame:
     return demand.combined_batch_demand(sources, "arrival", BATCH_MICROS)
 
 
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_TOKENS = tokens("value")
+
+SPLIT_REQUESTS_SQL = f"""
+SELECT line_id, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS position,
+       unnest(t) AS location
+FROM (SELECT line_id, {_TOKENS} AS t FROM request_lines)
+"""
+
+FILE_BATCH_DEMAND_SQL = f"""
+SELECT file_name, location, count(*) AS demand_count
+FROM (SELECT file_name, unnest({_TOKENS}) AS location FROM request_lines)
+GROUP BY ALL
+"""
+
+CUMULATIVE_DEMAND_SQL = f"""
+WITH c AS (
+  SELECT batch_start, location, count(*) AS demand_count
+  FROM (SELECT {floor_ts('received_at', 10_000_000)} AS batch_start,
+               unnest({_TOKENS}) AS location FROM request_lines)
+  GROUP BY ALL)
+SELECT batch_start, location, demand_count,
+       CAST(sum(demand_count) OVER (PARTITION BY location ORDER BY batch_start
+                                    ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_total
+FROM c
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT DISTINCT line_id, file_name, value,
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN value = '' THEN 'blank'
+            WHEN regexp_full_match(value, ',+') THEN 'comma_only'
+            WHEN suffix(value, chr(13)) THEN 'carriage_return'
+            WHEN list_contains({_TOKENS}, '') THEN 'empty_token'
+            ELSE 'ok' END AS reason
+FROM request_lines
+"""
+
+LINE_FILE_AUDIT_SQL = f"""
+SELECT file_name, count(*) AS lines, count(DISTINCT line_id) AS distinct_lines,
+       CAST(sum(len({_TOKENS})) AS BIGINT) AS requests,
+       CAST(sum(len(list_filter({_TOKENS}, lambda x: x = ''))) AS BIGINT) AS empty_tokens,
+       count(*) FILTER (WHERE value = '') AS blank_lines,
+       count(*) FILTER (WHERE regexp_full_match(value, ',+')) AS comma_only,
+       count(*) FILTER (WHERE value IS NULL) AS null_lines,
+       {utc('min(received_at)')} AS first_received, {utc('max(received_at)')} AS last_received
+FROM request_lines GROUP BY file_name
+"""
+
+READ_LINES_SQL = f"""
+SELECT file_name, value, CAST(len({_TOKENS}) AS BIGINT) AS tokens FROM request_lines
+"""
+
+UNIFIED_BATCH_DEMAND_SQL = f"""
+WITH a AS (
+  SELECT {floor_ts('received_at', 10_000_000)} AS batch_start, unnest({_TOKENS}) AS location,
+         1 AS l, 0 AS m, 0 AS t FROM request_lines
+  UNION ALL
+  SELECT {floor_ts('"timestamp"', 10_000_000)}, {decoded("value")}, 0, 1, 0 FROM ride_messages
+  UNION ALL
+  SELECT {floor_ts('received_at', 10_000_000)}, location, 0, 0, 1 FROM timed_requests)
+SELECT batch_start, location, CAST(sum(l) AS BIGINT) AS from_lines,
+       CAST(sum(m) AS BIGINT) AS from_topic, CAST(sum(t) AS BIGINT) AS from_table,
+       CAST(count(*) AS BIGINT) AS demand_count
+FROM a GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonepulse.functions.timebuckets import utc_day
 from zonepulse.operators import demand, ingest, quality
 from zonepulse.operators.approx import distinct_locations_per_hour, heavy_locations
+from zonepulse.plans.sqlparts import decoded, floor_ts, malformed, utc
 from zonepulse.sources.tables import read_table
 
 
@@ -92,18 +93,85 @@ def read_topic(spark: SparkSession, base: str) -> DataFrame:
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-__all__ = [
-    "approx_distinct_locations_per_hour",
-    "approx_heavy_locations",
-    "batch_totals",
-    "daily_message_demand",
-    "dedupe_messages",
-    "location_first_last_seen",
-    "malformed_value_quarantine",
-    "message_batch_demand",
-    "message_requests",
-    "message_value_audit",
-    "offset_gaps",
-    "publish_requests",
-    "read_topic",
-]
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_LOCATION = decoded("value")
+
+MESSAGE_REQUESTS_SQL = f"""
+SELECT topic, "partition", "offset", {_LOCATION} AS location FROM ride_messages
+"""
+
+MESSAGE_BATCH_DEMAND_SQL = f"""
+SELECT {floor_ts('"timestamp"', 10_000_000)} AS batch_start, {_LOCATION} AS location,
+       count(*) AS demand_count
+FROM ride_messages GROUP BY ALL
+"""
+
+DAILY_MESSAGE_DEMAND_SQL = f"""
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, {_LOCATION} AS location,
+       count(*) AS demand_count
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM ride_messages)
+GROUP BY ALL
+"""
+
+BATCH_TOTALS_SQL = f"""
+SELECT batch_start, count(*) AS requests,
+       CAST(count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END)
+            AS BIGINT) AS locations
+FROM (SELECT {floor_ts('"timestamp"', 10_000_000)} AS batch_start, {_LOCATION} AS location
+      FROM ride_messages)
+GROUP BY batch_start
+"""
+
+LOCATION_FIRST_LAST_SEEN_SQL = f"""
+SELECT {_LOCATION} AS location, {utc('min("timestamp")')} AS first_seen,
+       {utc('max("timestamp")')} AS last_seen, count(*) AS records
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM ride_messages)
+GROUP BY 1
+"""
+
+DEDUPE_MESSAGES_SQL = f"""
+SELECT DISTINCT key, value, topic, "partition", "offset", {utc('"timestamp"')} AS "timestamp",
+       timestampType
+FROM ride_messages
+"""
+
+MALFORMED_VALUE_QUARANTINE_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", hex(value) AS value_hex, {_LOCATION} AS repaired
+FROM ride_messages WHERE {malformed("value")}
+"""
+
+MESSAGE_VALUE_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value, any_value(key) AS key,
+         min("timestamp") AS ts, count(*) AS copies
+  FROM ride_messages GROUP BY ALL)
+SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS rows, count(*) AS records,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE {malformed("value")}) AS malformed_values,
+       count(key) AS keyed, min("offset") AS min_offset, max("offset") AS max_offset,
+       {utc('min(ts)')} AS min_timestamp, {utc('max(ts)')} AS max_timestamp
+FROM r GROUP BY ALL
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM ride_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+PUBLISH_REQUESTS_SQL = """
+SELECT CAST(NULL AS BLOB) AS key, encode(location) AS value, 'trip-requests' AS topic
+FROM timed_requests
+"""
+
+READ_TOPIC_SQL = f"""
+SELECT key, value, topic, "partition", "offset", {utc('"timestamp"')} AS "timestamp",
+       timestampType
+FROM ride_messages
+"""

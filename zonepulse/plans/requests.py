@@ -8,6 +8,7 @@ from zonepulse.operators import console, demand, quality, store
 from zonepulse.operators.approx import arrival_delay_percentiles as _delay_percentiles
 from zonepulse.operators.approx import delay_quantiles_per_hour
 from zonepulse.operators.cells import to_cells
+from zonepulse.plans.sqlparts import floor_ts, utc
 from zonepulse.sources.tables import read_table
 
 
@@ -122,3 +123,180 @@ def upsert_demand(spark: SparkSession, base: str) -> DataFrame:
     stored = read_table(spark, base, "demand_store")
     new = store.per_batch_counts(_requests(spark, base))
     return store.upsert(stored, new)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+COUNT_DEMAND_SQL = """
+SELECT location, count(*) AS demand_count FROM timed_requests GROUP BY location
+"""
+
+HOURLY_DEMAND_SQL = f"""
+SELECT {floor_ts('requested_at', 3_600_000_000)} AS hour_start, location,
+       count(*) AS demand_count
+FROM timed_requests WHERE requested_at IS NOT NULL GROUP BY ALL
+"""
+
+WINDOWED_DEMAND_SQL = f"""
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, location,
+       count(*) AS demand_count
+FROM (SELECT {floor_ts('requested_at', 10_000_000)} AS ws, location
+      FROM timed_requests WHERE requested_at IS NOT NULL)
+GROUP BY ALL
+"""
+
+SLIDING_DEMAND_SQL = """
+SELECT make_timestamp(b - k * 10000000) AS window_start,
+       make_timestamp(b - k * 10000000 + 60000000) AS window_end,
+       location, count(*) AS demand_count
+FROM (SELECT epoch_us(requested_at) - epoch_us(requested_at) % 10000000 AS b, location
+      FROM timed_requests WHERE requested_at IS NOT NULL) r,
+     range(6) t(k)
+GROUP BY ALL
+"""
+
+TOP_LOCATIONS_PER_HOUR_SQL = f"""
+WITH c AS (
+  SELECT {floor_ts('requested_at', 3_600_000_000)} AS hour_start, location,
+         count(*) AS demand_count
+  FROM timed_requests WHERE requested_at IS NOT NULL AND location IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start
+                                   ORDER BY demand_count DESC, location) AS rn FROM c)
+SELECT hour_start, CAST(rn AS INTEGER) AS rank, location, demand_count FROM r WHERE rn <= 3
+"""
+
+DEMAND_SHARE_SQL = f"""
+WITH c AS (
+  SELECT {floor_ts('requested_at', 3_600_000_000)} AS hour_start, location,
+         count(*) AS demand_count
+  FROM timed_requests WHERE requested_at IS NOT NULL GROUP BY ALL)
+SELECT hour_start, location, demand_count,
+       CAST(sum(demand_count) OVER (PARTITION BY hour_start) AS BIGINT) AS hour_total,
+       demand_count / sum(demand_count) OVER (PARTITION BY hour_start) AS share
+FROM c
+"""
+
+BATCH_DEMAND_SQL = f"""
+SELECT {floor_ts('received_at', 10_000_000)} AS batch_start, location, count(*) AS demand_count
+FROM timed_requests GROUP BY ALL
+"""
+
+BUSIEST_BATCHES_SQL = f"""
+WITH b AS (
+  SELECT {floor_ts('received_at', 10_000_000)} AS batch_start, count(*) AS requests,
+         count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END)
+           AS locations
+  FROM timed_requests GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, batch_start) AS INTEGER) AS rank,
+       batch_start, requests, CAST(locations AS BIGINT) AS locations
+FROM b ORDER BY requests DESC, batch_start LIMIT 10
+"""
+
+BATCH_WINDOW_MISMATCH_SQL = f"""
+WITH t AS (SELECT * FROM timed_requests WHERE requested_at IS NOT NULL),
+a AS (SELECT {floor_ts('received_at', 10_000_000)} AS i, location, 1 AS a, 0 AS r FROM t
+      UNION ALL
+      SELECT {floor_ts('requested_at', 10_000_000)}, location, 0, 1 FROM t),
+g AS (SELECT i, location, CAST(sum(a) AS BIGINT) AS by_arrival,
+             CAST(sum(r) AS BIGINT) AS by_request FROM a GROUP BY ALL)
+SELECT i AS interval_start, location, by_arrival, by_request,
+       by_arrival - by_request AS difference
+FROM g WHERE by_arrival <> by_request
+"""
+
+FORMAT_REPORT_SQL = """
+SELECT location, count(*) AS demand_count,
+       'Location: ' || coalesce(location, 'null') || ' - Demand Count: ' || count(*) AS line
+FROM timed_requests GROUP BY location
+"""
+
+PREVIEW_SQL = """
+WITH c AS (SELECT location, count(*) AS demand_count FROM timed_requests GROUP BY location)
+SELECT CAST(row_number() OVER (ORDER BY demand_count DESC, location NULLS LAST) AS INTEGER)
+         AS rank,
+       location, demand_count,
+       'Location: ' || coalesce(location, 'null') || ' - Demand Count: ' || demand_count AS line
+FROM c ORDER BY demand_count DESC, location NULLS LAST LIMIT 10
+"""
+
+CELLS_INT32_SQL = """
+WITH c AS (SELECT location, count(*) AS demand_count FROM timed_requests GROUP BY location)
+SELECT encode(location) AS row_key, 'demand_data' AS family, 'count' AS qualifier,
+       unhex(printf('%08X', demand_count)) AS value
+FROM c WHERE location IS NOT NULL AND location <> '' AND demand_count <= 2147483647
+"""
+
+CELLS_TEXT_SQL = """
+WITH c AS (SELECT location, count(*) AS demand_count FROM timed_requests GROUP BY location)
+SELECT encode(location) AS row_key, 'demand_data' AS family, 'count' AS qualifier,
+       encode(CAST(demand_count AS VARCHAR)) AS value
+FROM c WHERE location IS NOT NULL AND location <> ''
+"""
+
+DEDUPE_REQUESTS_SQL = f"""
+SELECT DISTINCT request_id, location, {utc('requested_at')} AS requested_at,
+       {utc('received_at')} AS received_at
+FROM timed_requests
+"""
+
+LATE_REQUESTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT request_id, location, requested_at, received_at,
+         epoch_us(requested_at) - epoch_us(requested_at) % 10000000 + 20000000 AS deadline
+  FROM timed_requests WHERE requested_at IS NOT NULL)
+SELECT request_id, location, {utc('requested_at')} AS requested_at,
+       {utc('received_at')} AS received_at,
+       (epoch_us(received_at) - deadline) / 1e6 AS lateness_seconds
+FROM t WHERE epoch_us(received_at) >= deadline
+"""
+
+CLOCK_SKEW_REQUESTS_SQL = f"""
+SELECT DISTINCT request_id, location, {utc('requested_at')} AS requested_at,
+       {utc('received_at')} AS received_at,
+       (epoch_us(requested_at) - epoch_us(received_at)) / 1e6 AS skew_seconds
+FROM timed_requests WHERE requested_at > received_at
+"""
+
+LOCATION_VARIANTS_SQL = """
+WITH v AS (
+  SELECT location, count(*) AS demand_count,
+         lower(trim(nfc_normalize(location),
+           chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) ||
+           chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) ||
+           chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) ||
+           chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+           AS canonical
+  FROM timed_requests WHERE location IS NOT NULL GROUP BY location),
+w AS (SELECT *, count(*) OVER (PARTITION BY canonical) AS variants FROM v)
+SELECT canonical, location, demand_count, variants FROM w WHERE variants >= 2
+"""
+
+ARRIVAL_DELAY_PERCENTILES_SQL = """
+WITH d AS (SELECT DISTINCT request_id, requested_at, received_at
+           FROM timed_requests WHERE requested_at IS NOT NULL),
+x AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             epoch_us(received_at) - epoch_us(requested_at) AS us FROM d),
+r AS (SELECT day, us, row_number() OVER (PARTITION BY day ORDER BY us) AS rn,
+             count(*) OVER (PARTITION BY day) AS n FROM x)
+SELECT day, max(n) AS requests,
+       max(us) FILTER (WHERE rn = greatest((n * 50 + 99) // 100, 1)) / 1e6 AS p50,
+       max(us) FILTER (WHERE rn = greatest((n * 95 + 99) // 100, 1)) / 1e6 AS p95,
+       max(us) FILTER (WHERE rn = greatest((n * 99 + 99) // 100, 1)) / 1e6 AS p99,
+       max(us) / 1e6 AS max_delay
+FROM r GROUP BY day
+"""
+
+UPSERT_DEMAND_SQL = """
+WITH n AS (
+  SELECT location, count(*) AS demand_count,
+         CAST(floor((epoch_us(received_at) - 1772409600000000) / 10000000.0) AS BIGINT)
+           AS batch_id
+  FROM timed_requests GROUP BY ALL),
+b AS (SELECT location, demand_count, batch_id, 0 AS is_new FROM demand_store
+      UNION ALL SELECT location, demand_count, batch_id, 1 FROM n),
+r AS (SELECT *, row_number() OVER (PARTITION BY location
+                                   ORDER BY batch_id DESC, is_new DESC) AS rn FROM b)
+SELECT location, demand_count, batch_id,
+       CASE WHEN is_new = 1 THEN 'new' ELSE 'stored' END AS source
+FROM r WHERE rn = 1
+"""

@@ -58,3 +58,75 @@ def store_cells_text(spark: SparkSession, base: str) -> DataFrame:
     """The latest count of every location as decimal-text cells."""
     cells, _rejects = to_cells(store.latest_demand(_history(spark, base)), "text")
     return cells
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+LATEST_DEMAND_SQL = """
+SELECT location, arg_max(demand_count, batch_id) AS demand_count, max(batch_id) AS batch_id
+FROM demand_store GROUP BY location
+"""
+
+STALE_LOCATIONS_SQL = """
+WITH l AS (SELECT location, arg_max(demand_count, batch_id) AS demand_count,
+                  max(batch_id) AS batch_id FROM demand_store GROUP BY location),
+n AS (SELECT max(batch_id) AS newest FROM demand_store)
+SELECT location, demand_count, batch_id, newest - batch_id AS age_batches
+FROM l, n WHERE batch_id < newest - 360
+"""
+
+DEMAND_CHANGE_SQL = """
+WITH d AS (SELECT DISTINCT location, batch_id, demand_count FROM demand_store),
+l AS (SELECT *, lag(batch_id) OVER w AS prev_batch_id, lag(demand_count) OVER w AS prev_count
+      FROM d WINDOW w AS (PARTITION BY location ORDER BY batch_id))
+SELECT location, batch_id, demand_count, prev_batch_id, prev_count,
+       demand_count - prev_count AS delta
+FROM l
+"""
+
+PEAK_BATCH_PER_LOCATION_SQL = """
+WITH d AS (SELECT DISTINCT location, batch_id, demand_count FROM demand_store)
+SELECT location, max(demand_count) AS peak_count,
+       arg_min(batch_id, [-demand_count, batch_id]) AS peak_batch_id,
+       count(*) AS batches
+FROM d GROUP BY location
+"""
+
+DAILY_STORE_SNAPSHOTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT location, batch_id, demand_count,
+         CAST(make_timestamp(1772409600000000 + batch_id * 10000000) AS DATE) AS d
+  FROM demand_store),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM s)
+SELECT day AS snapshot_day, location, arg_max(demand_count, batch_id) AS demand_count,
+       max(batch_id) AS batch_id
+FROM days JOIN s ON s.d <= days.day
+GROUP BY day, location
+"""
+
+INT32_OVERFLOW_ROWS_SQL = """
+SELECT DISTINCT location, batch_id, demand_count FROM demand_store
+WHERE demand_count > 2147483647 OR demand_count < -2147483648
+"""
+
+STORE_REPLAYS_SQL = """
+SELECT location, batch_id, any_value(demand_count) AS demand_count, count(*) AS copies
+FROM demand_store GROUP BY location, batch_id HAVING count(*) > 1
+"""
+
+STORE_CELLS_INT32_SQL = """
+WITH l AS (SELECT location, arg_max(demand_count, batch_id) AS demand_count
+           FROM demand_store GROUP BY location)
+SELECT encode(location) AS row_key, 'demand_data' AS family, 'count' AS qualifier,
+       unhex(printf('%08X', demand_count)) AS value
+FROM l WHERE location IS NOT NULL AND location <> '' AND demand_count <= 2147483647
+"""
+
+STORE_CELLS_TEXT_SQL = """
+WITH l AS (SELECT location, arg_max(demand_count, batch_id) AS demand_count
+           FROM demand_store GROUP BY location)
+SELECT encode(location) AS row_key, 'demand_data' AS family, 'count' AS qualifier,
+       encode(CAST(demand_count AS VARCHAR)) AS value
+FROM l WHERE location IS NOT NULL AND location <> ''
+"""
