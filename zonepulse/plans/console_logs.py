@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from zonepulse.functions.report import strip_carriage_return
 from zonepulse.operators import console
 from zonepulse.plans.sqlparts import HEADER_RE, REPORT_RE, clean, java_split, utc
+from zonepulse.plans.output import write_table
 from zonepulse.sources.tables import read_table
+from zonepulse.workspace import new_folder
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +46,10 @@ def console_noise_lines(spark: SparkSession, base: str) -> DataFrame:
             .select("line_no", "log_name", "line"))
 
 
-def store_from_console(spark: SparkSession, base: str) -> DataFrame:
-    """Each location's latest count rebuilt from printed reports."""
-    return console.latest_from_reports(console.attribute_reports(_distinct_log(spark, base)))
+def store_from_console(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Each location's latest count rebuilt from printed reports, written as a table."""
+    rebuilt = console.latest_from_reports(console.attribute_reports(_distinct_log(spark, base)))
+    return write_table(rebuilt, path or new_folder(spark, "store_from_console"))
 
 
 def console_store_reconcile(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from zonepulse.operators import demand, ingest, quality
 from zonepulse.plans.sqlparts import decoded, floor_ts, tokens, utc
 from zonepulse.settings import BATCH_MICROS
+from zonepulse.plans.output import write_table
 from zonepulse.sources.tables import read_table
+from zonepulse.workspace import new_folder
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -37,9 +39,21 @@ def cumulative_demand(spark: SparkSession, base: str) -> DataFrame:
     return demand.running_total(line_batch_counts(_lines(spark, base)))
 
 
-def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct line with the reason it is unusable, or 'ok'."""
-    return quality.classify_lines(_lines(spark, base))
+def quarantine_bad_lines(spark: SparkSession, base: str, folder: str | None = None
+                         ) -> DataFrame:
+    """Every distinct line with the reason it is unusable, or 'ok'.
+
+    Clean and quarantined lines are written as two tables under ``folder``;
+    the result is both together.
+    """
+    folder = folder or new_folder(spark, "quarantine_bad_lines")
+    classified = quality.classify_lines(_lines(spark, base)).persist()
+    try:
+        clean = write_table(classified.where(F.col("reason") == "ok"), f"{folder}/clean")
+        bad = write_table(classified.where(F.col("reason") != "ok"), f"{folder}/quarantine")
+    finally:
+        classified.unpersist()
+    return clean.unionByName(bad)
 
 
 def line_file_audit(spark: SparkSession, base: str) -> DataFrame:

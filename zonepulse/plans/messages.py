@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.functions.timebuckets import utc_day
+from zonepulse.functions.decode import is_malformed_utf8
 from zonepulse.operators import demand, ingest, quality
 from zonepulse.operators.approx import distinct_locations_per_hour, heavy_locations
 from zonepulse.plans.sqlparts import decoded, floor_ts, malformed, utc
+from zonepulse.plans.output import write_table
 from zonepulse.sources.tables import read_table
+from zonepulse.workspace import new_folder
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -48,14 +51,24 @@ def location_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
     return quality.first_last_seen(requests, "timestamp")
 
 
-def dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
-    """One row per record identity, all columns unchanged."""
-    return quality.dedupe_records(_messages(spark, base))
+def dedupe_messages(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """One row per record identity, all columns unchanged, written as a table."""
+    return write_table(quality.dedupe_records(_messages(spark, base)),
+                       path or new_folder(spark, "dedupe_messages"))
 
 
-def malformed_value_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Records whose value is not well-formed UTF-8, with bytes and repair."""
-    return quality.malformed_values(_messages(spark, base))
+def malformed_value_quarantine(spark: SparkSession, base: str, folder: str | None = None
+                               ) -> DataFrame:
+    """Records whose value is not well-formed UTF-8, with bytes and repair.
+
+    The quarantine and the clean records (valid or NULL values, one row per
+    record) are written as two tables under ``folder``.
+    """
+    folder = folder or new_folder(spark, "malformed_value_quarantine")
+    messages = _messages(spark, base)
+    clean = quality.dedupe_records(messages.where(~is_malformed_utf8("value")))
+    write_table(clean, f"{folder}/clean")
+    return write_table(quality.malformed_values(messages), f"{folder}/quarantine")
 
 
 def message_value_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,10 @@ from zonepulse.operators import console, demand, quality, store
 from zonepulse.operators.approx import arrival_delay_percentiles as _delay_percentiles
 from zonepulse.operators.approx import delay_quantiles_per_hour
 from zonepulse.operators.cells import to_cells
+from zonepulse.plans.output import write_table
 from zonepulse.plans.sqlparts import floor_ts, utc
 from zonepulse.sources.tables import read_table
+from zonepulse.workspace import new_folder
 
 
 def _requests(spark: SparkSession, base: str) -> DataFrame:
@@ -76,16 +78,21 @@ def preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
         "rank", "location", "demand_count", "line")
 
 
+def export_cells(counts: DataFrame, encoding: str, folder: str) -> DataFrame:
+    """Write cells and their rejects side by side under ``folder``; return the cells."""
+    cells, rejects = to_cells(counts, encoding)
+    write_table(rejects, f"{folder}/rejects")
+    return write_table(cells, f"{folder}/cells")
+
+
 def cells_int32(spark: SparkSession, base: str) -> DataFrame:
-    """Location counts as cells with a 4-byte big-endian value."""
-    cells, _rejects = to_cells(count_demand(spark, base), "int32")
-    return cells
+    """Location counts as cells with a 4-byte big-endian value; rejects kept apart."""
+    return export_cells(count_demand(spark, base), "int32", new_folder(spark, "cells_int32"))
 
 
 def cells_text(spark: SparkSession, base: str) -> DataFrame:
-    """Location counts as cells with a decimal-text value."""
-    cells, _rejects = to_cells(count_demand(spark, base), "text")
-    return cells
+    """Location counts as cells with a decimal-text value; rejects kept apart."""
+    return export_cells(count_demand(spark, base), "text", new_folder(spark, "cells_text"))
 
 
 def dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -118,11 +125,17 @@ def approx_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return delay_quantiles_per_hour(_requests(spark, base))
 
 
-def upsert_demand(spark: SparkSession, base: str) -> DataFrame:
-    """Merge per-batch counts of the request table into the stored keyed table."""
+def upsert_demand(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Merge per-batch counts of the request table into the stored keyed table.
+
+    The merged table is rewritten in full at ``table_path`` (a new folder
+    under the shared folder by default); rerunning the same batches rewrites
+    the same table.
+    """
     stored = read_table(spark, base, "demand_store")
     new = store.per_batch_counts(_requests(spark, base))
-    return store.upsert(stored, new)
+    merged = store.upsert(stored, new)
+    return write_table(merged, table_path or new_folder(spark, "upsert_demand"))
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

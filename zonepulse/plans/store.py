@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.operators import store
-from zonepulse.operators.cells import to_cells
+from zonepulse.plans.output import write_table
+from zonepulse.plans.requests import export_cells
 from zonepulse.sources.tables import read_table
+from zonepulse.workspace import new_folder
 
 
 def _history(spark: SparkSession, base: str) -> DataFrame:
@@ -33,9 +35,11 @@ def peak_batch_per_location(spark: SparkSession, base: str) -> DataFrame:
     return store.peak_batches(_history(spark, base))
 
 
-def daily_store_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    """The keyed table as it stood at the end of each day."""
-    return store.daily_snapshots(_history(spark, base))
+def daily_store_snapshots(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The keyed table as it stood at the end of each day, one partition per day."""
+    snapshots = store.daily_snapshots(_history(spark, base))
+    return write_table(snapshots, path or new_folder(spark, "daily_store_snapshots"),
+                       partition_by=["snapshot_day"])
 
 
 def int32_overflow_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -49,15 +53,15 @@ def store_replays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_cells_int32(spark: SparkSession, base: str) -> DataFrame:
-    """The latest count of every location as 4-byte integer cells."""
-    cells, _rejects = to_cells(store.latest_demand(_history(spark, base)), "int32")
-    return cells
+    """The latest count of every location as 4-byte integer cells; rejects kept apart."""
+    return export_cells(store.latest_demand(_history(spark, base)), "int32",
+                        new_folder(spark, "store_cells_int32"))
 
 
 def store_cells_text(spark: SparkSession, base: str) -> DataFrame:
-    """The latest count of every location as decimal-text cells."""
-    cells, _rejects = to_cells(store.latest_demand(_history(spark, base)), "text")
-    return cells
+    """The latest count of every location as decimal-text cells; rejects kept apart."""
+    return export_cells(store.latest_demand(_history(spark, base)), "text",
+                        new_folder(spark, "store_cells_text"))
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
