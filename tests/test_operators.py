@@ -166,7 +166,8 @@ def test_nearest_rank_percentiles_match_sorting(spark):
     rows += [("z", 42)]
     df = spark.createDataFrame(rows, "g string, v long")
     probs = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    got = {r.g: (r.p50, r.p95, r.p99) for r in nearest_rank_percentiles(df, "g", "v", probs).collect()}
+    got = {r.g: (r.p50, r.p95, r.p99)
+           for r in nearest_rank_percentiles(df, "g", "v", probs).collect()}
     for g in ("x", "y", "z"):
         vals = sorted(v for gg, v in rows if gg == g)
         n = len(vals)

@@ -57,45 +57,53 @@ def delay_quantiles_per_hour(requests: DataFrame, probabilities=(0.5, 0.9, 0.99)
 def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
                              probabilities: dict[str, float], coarse: int = 1000,
                              ) -> DataFrame:
-    """Exact nearest-rank percentiles of an integral ``value`` per ``group``.
+    """Exact nearest-rank percentiles, count and maximum of ``value`` per ``group``.
 
     Percentile p of n values is the ceil(p * n)-th smallest. Pass one counts
     values per (group, value div ``coarse``) bucket and finds, from running
     bucket totals, the bucket holding each wanted rank. Pass two ranks only
     the rows of those few buckets. Windows run over bucket counts or inside
-    one bucket, never over a whole group.
+    one bucket, never over a whole group. Output: group, ``n``, ``max``, and
+    one column per named probability.
     """
     v = F.col(value)
     staged = values.select(group, v.alias("__v"),
                            ((v - F.pmod(v, F.lit(coarse))) / F.lit(coarse)).cast("long")
                            .alias("__b"))
-    hist = staged.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    hist = staged.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__c"),
+                                            F.max("__v").alias("__max"))
     upto = (Window.partitionBy(group).orderBy("__b")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hist = (hist.withColumn("__cum", F.sum("__c").over(upto))
             .withColumn("__n", F.sum("__c").over(Window.partitionBy(group))))
-    targets = []
+
+    wanted_p = []
     for name, p in probabilities.items():
         frac = Fraction(str(p))
-        # ceil(p * n) in integer arithmetic: (num * n + den - 1) div den.
-        rank = ((F.col("__n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1))
-                / F.lit(frac.denominator)).cast("long")
-        rank = F.greatest(rank, F.lit(1))
-        targets.append(
-            hist.where((F.col("__cum") - F.col("__c") < rank) & (rank <= F.col("__cum")))
-            .select(group, "__b", F.lit(name).alias("__p"),
-                    (rank - (F.col("__cum") - F.col("__c"))).alias("__k")))
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-    in_buckets = staged.join(wanted.select(group, "__b").distinct(), on=[group, "__b"])
+        wanted_p.append(F.struct(F.lit(name).alias("name"), F.lit(frac.numerator).alias("num"),
+                                 F.lit(frac.denominator).alias("den")))
+    per_p = hist.select(group, "__b", "__c", "__cum", "__n",
+                        F.explode(F.array(*wanted_p)).alias("__p"))
+    # ceil(p * n) in integer arithmetic: (num * n + den - 1) div den, at least 1.
+    rank = F.greatest(((F.col("__n") * F.col("__p.num") + F.col("__p.den") - 1)
+                       / F.col("__p.den")).cast("long"), F.lit(1))
+    wanted = (per_p.withColumn("__rank", rank)
+              .where((F.col("__cum") - F.col("__c") < F.col("__rank"))
+                     & (F.col("__rank") <= F.col("__cum")))
+              .select(group, "__b", F.col("__p.name").alias("__name"),
+                      (F.col("__rank") - (F.col("__cum") - F.col("__c"))).alias("__k")))
+
+    in_buckets = staged.join(wanted.select(group, "__b").distinct(), on=[group, "__b"],
+                             how="left_semi")
     ranked = in_buckets.withColumn(
         "__r", F.row_number().over(Window.partitionBy(group, "__b").orderBy("__v")))
     picked = (ranked.join(wanted, on=[group, "__b"])
               .where(F.col("__r") == F.col("__k"))
-              .groupBy(group).pivot("__p", list(probabilities))
+              .groupBy(group).pivot("__name", list(probabilities))
               .agg(F.first("__v")))
-    return picked
+    totals = hist.groupBy(group).agg(F.sum("__c").cast("long").alias("n"),
+                                     F.max("__max").alias("max"))
+    return totals.join(picked, on=group, how="left")
 
 
 def arrival_delay_percentiles(requests: DataFrame) -> DataFrame:
@@ -105,11 +113,8 @@ def arrival_delay_percentiles(requests: DataFrame) -> DataFrame:
              .select(utc_day("received_at").alias("day"),
                      (F.unix_micros("received_at") - F.unix_micros("requested_at"))
                      .alias("delay_us")))
-    totals = timed.groupBy("day").agg(F.count(F.lit(1)).alias("requests"),
-                                      F.max("delay_us").alias("__max"))
     picked = nearest_rank_percentiles(timed, "day", "delay_us",
                                       {"p50": 0.5, "p95": 0.95, "p99": 0.99})
     seconds = [(F.col(n).cast("double") / 1e6).alias(n) for n in ("p50", "p95", "p99")]
-    return (totals.join(picked, on="day")
-            .select("day", "requests", *seconds,
-                    (F.col("__max").cast("double") / 1e6).alias("max_delay")))
+    return picked.select("day", F.col("n").alias("requests"), *seconds,
+                         (F.col("max").cast("double") / 1e6).alias("max_delay"))

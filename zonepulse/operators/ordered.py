@@ -31,19 +31,21 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: str, value: str, out
                  bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row."""
     keys = list(keys)
-    staged = df.withColumn(_B, _bucket(order, bucket_size))
     upto_here = (Window.partitionBy(*keys, _B).orderBy(order)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = staged.withColumn("__ff_local", F.last(value, ignorenulls=True).over(upto_here))
-
-    # Last non-null value of every bucket (NULL when the bucket has none).
-    last_in_bucket = F.max(F.when(F.col(value).isNotNull(),
-                                  F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    summary = staged.groupBy(*keys, _B).agg(last_in_bucket.alias("__ff_last"))
+    staged = (df.withColumn(_B, _bucket(order, bucket_size))
+              .withColumn("__ff_local", F.last(value, ignorenulls=True).over(upto_here)))
+
+    # The bucket's last row carries its last non-null value. The summary is
+    # taken from the windowed rows, which are already partitioned by bucket,
+    # so it adds no shuffle of the input.
+    summary = staged.groupBy(*keys, _B).agg(
+        F.max(F.struct(F.col(order).alias("o"), F.col("__ff_local").alias("v")))["v"]
+        .alias("__ff_last"))
     earlier = (Window.partitionBy(*keys).orderBy(_B)
                .rowsBetween(Window.unboundedPreceding, -1))
     incoming = summary.select(
-        *keys, _B, F.last("__ff_last", ignorenulls=True).over(earlier)["v"].alias("__ff_in"))
+        *keys, _B, F.last("__ff_last", ignorenulls=True).over(earlier).alias("__ff_in"))
 
     return (staged.join(incoming, on=[*keys, _B], how="left")
             .withColumn(out, F.coalesce(F.col("__ff_local"), F.col("__ff_in")))
@@ -55,9 +57,9 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str, o
     """Add ``out``: ``value`` of the row with the greatest smaller ``order``."""
     keys = list(keys)
     row = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
-    staged = df.withColumn(_B, _bucket(order, bucket_size))
-    staged = staged.withColumn(
-        "__pv_local", F.lag(row).over(Window.partitionBy(*keys, _B).orderBy(order)))
+    staged = (df.withColumn(_B, _bucket(order, bucket_size))
+              .withColumn("__pv_local",
+                          F.lag(row).over(Window.partitionBy(*keys, _B).orderBy(order))))
 
     summary = staged.groupBy(*keys, _B).agg(F.max(row).alias("__pv_last"))
     incoming = summary.select(
