@@ -45,7 +45,8 @@ def test_topic_sample_counts_and_text_cells(spark):
 
 
 def test_count_keeps_null_and_empty_groups(spark):
-    df = spark.createDataFrame([(None,), (None,), ("",), ("a",), ("A",), (" a",)], "location string")
+    df = spark.createDataFrame([(None,), (None,), ("",), ("a",), ("A",), (" a",)],
+                               "location string")
     got = {r.location: r.demand_count for r in demand.count_demand(df).collect()}
     assert got == {None: 2, "": 1, "a": 1, "A": 1, " a": 1}
 
@@ -146,7 +147,8 @@ ordered_rows = st.lists(
     min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1]))
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ordered_rows, bucket=st.sampled_from([1, 3, 16, 1000]))
 def test_fill_forward_and_previous_value_match_brute_force(spark, rows, bucket):
     df = spark.createDataFrame(rows, "k string, o long, v long")
@@ -162,7 +164,8 @@ def test_fill_forward_and_previous_value_match_brute_force(spark, rows, bucket):
 
 def test_nearest_rank_percentiles_match_sorting(spark):
     rnd = random.Random(11)
-    rows = [(g, rnd.randrange(-5_000, 2_000_000)) for g in ("x", "y") for _ in range(rnd.randrange(1, 400))]
+    rows = [(g, rnd.randrange(-5_000, 2_000_000))
+            for g in ("x", "y") for _ in range(rnd.randrange(1, 400))]
     rows += [("z", 42)]
     df = spark.createDataFrame(rows, "g string, v long")
     probs = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -176,7 +179,8 @@ def test_nearest_rank_percentiles_match_sorting(spark):
 
 
 def test_location_variants_normalise_case_space_and_form(spark):
-    # Spellings of one made-up zone: case, tab, no-break space, ideographic space, decomposed accent.
+    # Made-up spellings of one zone: case, tab, no-break space, ideographic
+    # space and a decomposed accent.
     spellings = ["Caf\u00e9_Quarter", "caf\u00e9_quarter", "\tcaf\u00e9_quarter",
                  "cafe\u0301_quarter\u00a0", "\u3000CAF\u00c9_QUARTER", "other"]
     df = spark.createDataFrame([(s,) for s in spellings] + [("caf\u00e9_quarter",), (None,)],
@@ -213,7 +217,8 @@ def test_mismatch_counts_by_arrival_and_request_time(spark):
     rows = [(ts(2026, 3, 2, 0, 0, 1), ts(2026, 3, 2, 0, 0, 2), "a"),
             (ts(2026, 3, 2, 0, 0, 9), ts(2026, 3, 2, 0, 0, 11), "a"),
             (None, ts(2026, 3, 2, 0, 0, 3), "a")]
-    df = spark.createDataFrame(rows, "requested_at timestamp, received_at timestamp, location string")
+    df = spark.createDataFrame(
+        rows, "requested_at timestamp, received_at timestamp, location string")
     got = {(r.interval_start.second, r.location): (r.by_arrival, r.by_request, r.difference)
            for r in demand.arrival_request_mismatch(df).collect()}
     assert got == {(0, "a"): (1, 2, -1), (10, "a"): (1, 0, 1)}

@@ -177,3 +177,15 @@ def test_running_and_distinct_totals_survive_restart(spark, scratch):
                 .collect()}
     assert running == {"downtown": 3, "airport": 3, "suburb": 2, "station": 3}
     assert distinct == {"downtown": 3, "airport": 3, "suburb": 2, "station": 2}
+
+
+def test_arrival_chunked_replay_equals_single_backfill(spark, data_dir):
+    from zonepulse.plans import streams
+    from zonepulse.settings import DAY_MICROS
+    base = f"{data_dir}/sf0.001"
+    direct = streams.messages_to_store(spark, base).collect()
+    chunked = streams.messages_to_store(spark, base, chunk_micros=DAY_MICROS).collect()
+    assert sorted(map(tuple, direct), key=repr) == sorted(map(tuple, chunked), key=repr)
+    lines_direct = streams.lines_to_console(spark, base).collect()
+    lines_chunked = streams.lines_to_console(spark, base, chunk_micros=DAY_MICROS).collect()
+    assert sorted(map(tuple, lines_direct), key=repr) == sorted(map(tuple, lines_chunked), key=repr)

@@ -137,7 +137,8 @@ def running_total(batch_counts: DataFrame, order: str = "batch_start",
 def batch_sizes(requests: DataFrame, arrival: str, step_micros: int = BATCH_MICROS,
                 location: str = "location") -> DataFrame:
     """Per arrival batch: rows and distinct locations (NULL counting as one)."""
-    per_location = (requests.select(epoch_floor(arrival, step_micros).alias("batch_start"), location)
+    start = epoch_floor(arrival, step_micros).alias("batch_start")
+    per_location = (requests.select(start, location)
                     .groupBy("batch_start", location).agg(_count().alias("__n")))
     return per_location.groupBy("batch_start").agg(
         F.sum("__n").cast("long").alias("requests"),

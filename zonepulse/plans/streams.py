@@ -1,10 +1,12 @@
-"""Streaming jobs replayed over the stored tables.
-
-A stored table is written back chunk by chunk in arrival order and streamed
-with one chunk per micro-batch, so a job sees the data as a live feed would
-have delivered it, runs to the end (``availableNow``) and returns what its
-sinks received. Checkpoints and outputs go to a new folder under the shared
-folder for every run.
+"""Streaming jobs run over the stored tables.
+
+By default a job streams the stored table file itself, as a backfill would:
+the file source hands it over in one micro-batch, the job runs to the end
+(``availableNow``), flushes batches still open, and returns what its sinks
+received. With ``chunk_micros`` the table is first written back chunk by
+chunk in arrival order and streamed one chunk per micro-batch, as a live
+feed would have delivered it; results are the same either way. Checkpoints
+and outputs go to a new folder under the shared folder for every run.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.split import token_count
 from zonepulse.operators.cells import to_cells
-from zonepulse.settings import DAY_MICROS, HOUR_MICROS
+from zonepulse.settings import HOUR_MICROS
 from zonepulse.plans.sqlparts import decoded, floor_ts, tokens, utc
 from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.streaming import pipelines
@@ -26,8 +28,12 @@ from zonepulse.workspace import new_folder
 ONCE = {"availableNow": True}
 
 
-def _replay(spark: SparkSession, base: str, table: str, order_col: str, chunk_micros: int,
-            run: str) -> DataFrame:
+def _replay(spark: SparkSession, base: str, table: str, order_col: str,
+            chunk_micros: int | None, run: str) -> DataFrame:
+    if chunk_micros is None:
+        return (spark.readStream.schema(SCHEMAS[table])
+                .option("pathGlobFilter", f"{table}.parquet")
+                .parquet(base))
     folder = f"{run}/input"
     write_arrival_chunks(read_table(spark, base, table), order_col, chunk_micros, folder)
     return arrival_stream(spark, folder, SCHEMAS[table])
@@ -39,10 +45,11 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def lines_to_console(spark: SparkSession, base: str, out=None) -> DataFrame:
-    """Replay request lines day by day; every printed report row of every batch."""
+def lines_to_console(spark: SparkSession, base: str, out=None,
+                     chunk_micros: int | None = None) -> DataFrame:
+    """Stream request lines; every printed report row of every arrival batch."""
     run = new_folder(spark, "lines_to_console")
-    lines = _replay(spark, base, "request_lines", "received_at", DAY_MICROS, run)
+    lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     out = out if out is not None else io.StringIO()
     query, report = pipelines.lines_to_console(lines, f"{run}/checkpoint", out,
                                                f"{run}/report", trigger=ONCE)
@@ -51,10 +58,10 @@ def lines_to_console(spark: SparkSession, base: str, out=None) -> DataFrame:
     return report.table(spark)
 
 
-def lines_to_store(spark: SparkSession, base: str) -> DataFrame:
-    """Replay request lines into the keyed table; export it as int32 cells; the final table."""
+def lines_to_store(spark: SparkSession, base: str, chunk_micros: int | None = None) -> DataFrame:
+    """Stream request lines into the keyed table; export it as int32 cells; the final table."""
     run = new_folder(spark, "lines_to_store")
-    lines = _replay(spark, base, "request_lines", "received_at", DAY_MICROS, run)
+    lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     query, table = pipelines.lines_to_store(lines, f"{run}/table", f"{run}/checkpoint",
                                             trigger=ONCE)
     _finish(query)
@@ -66,10 +73,11 @@ def lines_to_store(spark: SparkSession, base: str) -> DataFrame:
     return final
 
 
-def messages_to_store(spark: SparkSession, base: str, out=None) -> DataFrame:
-    """Replay topic records: report per batch, upsert the keyed table, export text cells."""
+def messages_to_store(spark: SparkSession, base: str, out=None,
+                      chunk_micros: int | None = None) -> DataFrame:
+    """Stream topic records: report per batch, upsert the keyed table, export text cells."""
     run = new_folder(spark, "messages_to_store")
-    records = _replay(spark, base, "ride_messages", "timestamp", DAY_MICROS, run)
+    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     out = out if out is not None else io.StringIO()
     query, report, table = pipelines.messages_to_store(
         records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE)
@@ -82,10 +90,11 @@ def messages_to_store(spark: SparkSession, base: str, out=None) -> DataFrame:
     return final
 
 
-def messages_to_console(spark: SparkSession, base: str, out=None) -> DataFrame:
-    """Replay topic records; every printed report row of every batch."""
+def messages_to_console(spark: SparkSession, base: str, out=None,
+                        chunk_micros: int | None = None) -> DataFrame:
+    """Stream topic records; every printed report row of every arrival batch."""
     run = new_folder(spark, "messages_to_console")
-    records = _replay(spark, base, "ride_messages", "timestamp", DAY_MICROS, run)
+    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     out = out if out is not None else io.StringIO()
     query, report = pipelines.messages_to_console(records, f"{run}/checkpoint", out,
                                                   f"{run}/report", trigger=ONCE)
@@ -94,15 +103,15 @@ def messages_to_console(spark: SparkSession, base: str, out=None) -> DataFrame:
     return report.table(spark)
 
 
-def read_topic(spark: SparkSession, base: str, starting_offsets: dict | None = None
-               ) -> DataFrame:
+def read_topic(spark: SparkSession, base: str, starting_offsets: dict | None = None,
+               chunk_micros: int | None = None) -> DataFrame:
     """Stream the stored records into a table, as a topic source delivers them.
 
     ``starting_offsets`` maps (topic, partition) to the first offset to read;
     partitions not named start at their earliest offset.
     """
     run = new_folder(spark, "read_topic")
-    records = _replay(spark, base, "ride_messages", "timestamp", DAY_MICROS, run)
+    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     if starting_offsets:
         keep = F.lit(True)
         for (topic, part), first in starting_offsets.items():
@@ -115,10 +124,10 @@ def read_topic(spark: SparkSession, base: str, starting_offsets: dict | None = N
     return spark.read.schema(SCHEMAS["ride_messages"]).parquet(f"{run}/records")
 
 
-def read_lines(spark: SparkSession, base: str) -> DataFrame:
+def read_lines(spark: SparkSession, base: str, chunk_micros: int | None = None) -> DataFrame:
     """Stream the stored lines file by file; each line with its request count."""
     run = new_folder(spark, "read_lines")
-    lines = _replay(spark, base, "request_lines", "received_at", DAY_MICROS, run)
+    lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     query = (lines.select("file_name", "value", token_count("value").alias("tokens"))
              .writeStream.format("parquet").option("path", f"{run}/lines")
              .option("checkpointLocation", f"{run}/checkpoint").trigger(**ONCE).start())
@@ -127,30 +136,33 @@ def read_lines(spark: SparkSession, base: str) -> DataFrame:
         f"{run}/lines")
 
 
-def running_demand_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Replay topic records into an all-time running count per location."""
+def running_demand_stream(spark: SparkSession, base: str, chunk_micros: int | None = None
+                          ) -> DataFrame:
+    """Stream topic records into an all-time running count per location."""
     run = new_folder(spark, "running_demand")
-    records = _replay(spark, base, "ride_messages", "timestamp", DAY_MICROS, run)
+    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query = pipelines.running_demand(pipelines.record_requests(records), f"{run}/totals",
                                      f"{run}/checkpoint", trigger=ONCE)
     _finish(query)
     return pipelines.read_running_totals(spark, f"{run}/totals")
 
 
-def distinct_record_demand_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Replay topic records; distinct records per location, redeliveries dropped."""
+def distinct_record_demand_stream(spark: SparkSession, base: str,
+                                  chunk_micros: int | None = None) -> DataFrame:
+    """Stream topic records; distinct records per location, redeliveries dropped."""
     run = new_folder(spark, "distinct_record_demand")
-    records = _replay(spark, base, "ride_messages", "timestamp", DAY_MICROS, run)
+    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query = pipelines.distinct_record_demand(records, f"{run}/totals", f"{run}/checkpoint",
                                              trigger=ONCE)
     _finish(query)
     return pipelines.read_running_totals(spark, f"{run}/totals", "records")
 
 
-def windowed_demand_stream(spark: SparkSession, base: str) -> DataFrame:
+def windowed_demand_stream(spark: SparkSession, base: str,
+                           chunk_micros: int | None = 6 * HOUR_MICROS) -> DataFrame:
     """Replay requests in 6-hour chunks of arrival; closed 10-second request-time windows."""
     run = new_folder(spark, "windowed_demand_stream")
-    requests = _replay(spark, base, "timed_requests", "received_at", 6 * HOUR_MICROS, run)
+    requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
     query = pipelines.windowed_demand_stream(requests, "requested_at", f"{run}/checkpoint",
                                              f"{run}/windows", trigger=ONCE)
     _finish(query)
@@ -158,10 +170,11 @@ def windowed_demand_stream(spark: SparkSession, base: str) -> DataFrame:
                              "demand_count BIGINT").parquet(f"{run}/windows")
 
 
-def late_rows_stream(spark: SparkSession, base: str) -> DataFrame:
+def late_rows_stream(spark: SparkSession, base: str,
+                     chunk_micros: int | None = 6 * HOUR_MICROS) -> DataFrame:
     """Replay requests in 6-hour chunks of arrival; the rows the watermark would drop."""
     run = new_folder(spark, "late_rows_stream")
-    requests = _replay(spark, base, "timed_requests", "received_at", 6 * HOUR_MICROS, run)
+    requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
     query = pipelines.late_rows(requests, "requested_at", f"{run}/checkpoint", f"{run}/late",
                                 trigger=ONCE)
     _finish(query)

@@ -18,11 +18,16 @@ def write_arrival_chunks(df: DataFrame, order_col: str, chunk_micros: int, folde
                          files_per_chunk: int = 1) -> int:
     """Write ``df`` into ``folder`` chunk by chunk of ``order_col``; return the chunk count.
 
-    The chunk list is one row per chunk of the time span (not per input row),
-    so it is small enough to bring to the driver to order the writes.
+    The table is first written once, partitioned by chunk, next to
+    ``folder``; each chunk is then copied in order, reading only its own
+    partition. The chunk list is one row per chunk of the time span, small
+    enough to bring to the driver to order the copies.
     """
-    chunk = epoch_floor(order_col, chunk_micros)
-    staged = df.withColumn("__chunk", chunk)
+    staging = folder.rstrip("/") + "-by-chunk"
+    (df.withColumn("__chunk", F.unix_micros(epoch_floor(order_col, chunk_micros)))
+     .write.partitionBy("__chunk").parquet(staging))
+    spark = df.sparkSession
+    staged = spark.read.schema(df.schema.add("__chunk", "long")).parquet(staging)
     starts = [r[0] for r in staged.select("__chunk").distinct().orderBy("__chunk").collect()]
     for start in starts:
         part = staged.where(F.col("__chunk") == F.lit(start)).drop("__chunk")

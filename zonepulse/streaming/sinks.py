@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.report import report_line
-from zonepulse.settings import HEADER_PREFIX, HEADER_RULE, HEADER_SUFFIX, OVERFLOW_MARKER, PREVIEW_ROWS
+from zonepulse.settings import (
+    HEADER_PREFIX,
+    HEADER_RULE,
+    HEADER_SUFFIX,
+    OVERFLOW_MARKER,
+    PREVIEW_ROWS,
+)
 
 Sink = Callable[[DataFrame, int], None]
 
 KEYED_SCHEMA = "location STRING, demand_count BIGINT, batch_start TIMESTAMP, seq BIGINT"
-REPORT_ROW_SCHEMA = ("batch_start TIMESTAMP, rank INT, location STRING, demand_count BIGINT, "
-                     "line STRING, batch_locations BIGINT")
-REPORT_SCHEMA = REPORT_ROW_SCHEMA + ", seq BIGINT"
+REPORT_SCHEMA = ("batch_start TIMESTAMP, rank INT, location STRING, demand_count BIGINT, "
+                 "line STRING, batch_locations BIGINT, seq BIGINT")
 
 
 def stream_seq(epoch_id: int) -> int:
@@ -89,9 +94,10 @@ class ConsoleReport:
 
     The block is a rule, ``Time: <batch end, epoch ms> ms``, a rule, the
     report lines, ``...`` when the batch had more locations, and a blank
-    line. When ``path`` is given the printed rows are also kept as a table,
-    written per sequence number like the keyed table. Printing pulls one
-    partition at a time to the driver.
+    line. Blocks are rendered inside Spark, one string per batch of at most
+    ``n`` lines, and only those strings reach the driver, one partition at a
+    time. When ``path`` is given the printed rows are also kept as a table,
+    written per sequence number like the keyed table.
     """
 
     def __init__(self, out: TextIO | None = None, path: str | None = None,
@@ -102,38 +108,35 @@ class ConsoleReport:
         self.interval_ms = interval_ms
 
     def __call__(self, counts: DataFrame, seq: int) -> None:
-        report = ranked_report(counts, self.n)
-        if self.path:
-            report.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
-            report = counts.sparkSession.read.schema(REPORT_ROW_SCHEMA).parquet(
-                f"{self.path}/seq={seq}")
-        self.print(report)
+        report = ranked_report(counts, self.n).persist()
+        try:
+            if self.path:
+                report.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
+            self.print(report)
+        finally:
+            report.unpersist()
+
+    def blocks(self, report: DataFrame) -> DataFrame:
+        """One printable text block per batch, in batch order."""
+        rule = F.lit(HEADER_RULE + "\n")
+        end_ms = (F.unix_millis("batch_start") + F.lit(self.interval_ms)).cast("string")
+        lines = F.array_join(F.transform(F.sort_array("__rows"), lambda r: r["line"]), "\n")
+        overflow = F.when(F.col("__locations") > self.n, F.lit(OVERFLOW_MARKER + "\n")) \
+            .otherwise(F.lit(""))
+        return (report.groupBy("batch_start")
+                .agg(F.collect_list(F.struct("rank", "line")).alias("__rows"),
+                     F.max("batch_locations").alias("__locations"))
+                .select("batch_start",
+                        F.concat(rule, F.lit(HEADER_PREFIX), end_ms, F.lit(HEADER_SUFFIX + "\n"),
+                                 rule, lines, F.lit("\n"), overflow, F.lit("\n")).alias("block"))
+                .orderBy("batch_start"))
 
     def print(self, report: DataFrame) -> None:
         out = self.out or sys.stdout
-        ordered = report.orderBy("batch_start", "rank").select(
-            (F.unix_millis("batch_start") + F.lit(self.interval_ms)).alias("end_ms"),
-            "rank", "line", "batch_locations")
-        current = None
-        pending_overflow = False
-        for row in ordered.toLocalIterator():
-            if row.end_ms != current:
-                if current is not None:
-                    self._close(out, pending_overflow)
-                current = row.end_ms
-                out.write(f"{HEADER_RULE}\n{HEADER_PREFIX}{current}{HEADER_SUFFIX}\n{HEADER_RULE}\n")
-                pending_overflow = row.batch_locations > self.n
-            out.write(row.line + "\n")
-        if current is not None:
-            self._close(out, pending_overflow)
+        for row in self.blocks(report).toLocalIterator(prefetchPartitions=True):
+            out.write(row.block)
         out.flush()
 
-    @staticmethod
-    def _close(out: TextIO, overflow: bool) -> None:
-        if overflow:
-            out.write(OVERFLOW_MARKER + "\n")
-        out.write("\n")
-
     def table(self, spark: SparkSession) -> DataFrame:
         """Every printed row, the latest write of each batch winning."""
         rows = spark.read.schema(REPORT_SCHEMA).parquet(self.path)
