@@ -27,7 +27,8 @@ def test_batch_job_matches_reference_sql(spark, data_dir, folder, name):
     _check(spark, f"{data_dir}/{folder}", fn, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_replay_matches_reference_sql(spark, data_dir, name):
-    _check(spark, f"{data_dir}/sf0.001", getattr(streams, name),
+def test_stream_replay_matches_reference_sql(spark, data_dir, folder, name):
+    _check(spark, f"{data_dir}/{folder}", getattr(streams, name),
            getattr(streams, name.upper() + "_SQL"))

@@ -23,7 +23,7 @@ from zonepulse.functions.report import (
     strip_carriage_return,
 )
 from zonepulse.operators.demand import top_k
-from zonepulse.operators.ordered import DEFAULT_BUCKET, fill_forward
+from zonepulse.operators.ordered import DEFAULT_BUCKET, fill_forward, previous_value
 from zonepulse.settings import BATCH_MICROS, PREVIEW_ROWS, STORE_ORIGIN_MICROS
 
 
@@ -167,3 +167,25 @@ def reconcile(attributed: DataFrame, history: DataFrame,
               .when(F.col("console_count") == F.col("store_count"), "match")
               .otherwise("differ"))
     return merged.withColumn("status", status)
+
+
+def header_gaps(log: DataFrame, interval_ms: int = 10_000,
+                bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Missing batches between consecutive batch headers of each log.
+
+    A counting job prints a header for every batch, so two consecutive
+    headers of one log more than one interval apart mean the job stalled or
+    was down. Input: distinct (line_no, log_name, line) rows. The previous
+    header is found with a bucketed scan, so one long log does not land in a
+    single task.
+    """
+    headers = (log.select("log_name", "line_no",
+                          header_millis(strip_carriage_return("line")).alias("__ms"))
+               .where(F.col("__ms").isNotNull()))
+    paired = previous_value(headers, ["log_name"], "line_no", "__ms", "__prev_ms", bucket_size)
+    gap = F.col("__ms") - F.col("__prev_ms")
+    return (paired.where(gap > interval_ms)
+            .select("log_name", "line_no",
+                    F.timestamp_millis("__prev_ms").alias("previous_batch_time"),
+                    F.timestamp_millis("__ms").alias("batch_time"),
+                    ((gap / F.lit(interval_ms)).cast("long") - 1).alias("missing_batches")))

@@ -145,3 +145,30 @@ def daily_snapshots(history: DataFrame, origin_micros: int = STORE_ORIGIN_MICROS
     return (joined.withColumn("__r", F.last("__r", ignorenulls=True).over(w))
             .select(F.col("day").alias("snapshot_day"), "location",
                     F.col("__r.c").alias("demand_count"), F.col("__r.b").alias("batch_id")))
+
+
+def write_latency(history: DataFrame, interval_micros: int = BATCH_MICROS,
+                  origin_micros: int = STORE_ORIGIN_MICROS) -> DataFrame:
+    """Per UTC day of batch start: how long after its batch ended each row was written.
+
+    Over distinct (location, batch_id) rows: rows, distinct batches, exact
+    nearest-rank p50 and p95 and the maximum of the write delay in seconds,
+    and slow_rows written more than one batch interval after their batch
+    ended (a sink that could not keep up with its trigger).
+    """
+    from zonepulse.operators.approx import nearest_rank_percentiles
+
+    rows = distinct_rows(history).select(
+        "batch_id",
+        utc_day(F.timestamp_micros(F.lit(origin_micros) + F.col("batch_id")
+                                   * F.lit(interval_micros))).alias("day"),
+        (F.unix_micros("written_at") - F.lit(origin_micros)
+         - (F.col("batch_id") + 1) * F.lit(interval_micros)).alias("delay_us"))
+    picked = nearest_rank_percentiles(rows, "day", "delay_us", {"p50": 0.5, "p95": 0.95})
+    extra = rows.groupBy("day").agg(
+        F.count_distinct("batch_id").alias("batches"),
+        F.count(F.when(F.col("delay_us") > interval_micros, 1)).alias("slow_rows"))
+    seconds = [(F.col(n).cast("double") / 1e6).alias(n) for n in ("p50", "p95")]
+    return (picked.join(extra, on="day")
+            .select("day", F.col("n").alias("rows"), "batches", *seconds,
+                    (F.col("max").cast("double") / 1e6).alias("max_delay"), "slow_rows"))

@@ -64,11 +64,13 @@ JOBS = {
     "store_replays": (store.store_replays, store.STORE_REPLAYS_SQL),
     "store_cells_int32": (store.store_cells_int32, store.STORE_CELLS_INT32_SQL),
     "store_cells_text": (store.store_cells_text, store.STORE_CELLS_TEXT_SQL),
+    "store_write_latency": (store.store_write_latency, store.STORE_WRITE_LATENCY_SQL),
     # Captured console output
     "parse_report": (console_logs.parse_report, console_logs.PARSE_REPORT_SQL),
     "report_batch_attribution": (console_logs.report_batch_attribution,
                                  console_logs.REPORT_BATCH_ATTRIBUTION_SQL),
     "legacy_report_keys": (console_logs.legacy_report_keys, console_logs.LEGACY_REPORT_KEYS_SQL),
+    "console_batch_gaps": (console_logs.console_batch_gaps, console_logs.CONSOLE_BATCH_GAPS_SQL),
     "console_noise_lines": (console_logs.console_noise_lines,
                             console_logs.CONSOLE_NOISE_LINES_SQL),
     "store_from_console": (console_logs.store_from_console, console_logs.STORE_FROM_CONSOLE_SQL),

@@ -39,6 +39,11 @@ def legacy_report_keys(spark: SparkSession, base: str) -> DataFrame:
     return console.legacy_keys(reports)
 
 
+def console_batch_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Batches missing between consecutive printed headers of each console log."""
+    return console.header_gaps(_distinct_log(spark, base))
+
+
 def console_noise_lines(spark: SparkSession, base: str) -> DataFrame:
     """Captured lines that are not part of a printed report block."""
     return (console.classify_lines(_distinct_log(spark, base))
@@ -141,3 +146,16 @@ SELECT coalesce(c.location, s.location) AS location,
             WHEN console_count = store_count THEN 'match' ELSE 'differ' END AS status
 FROM c FULL OUTER JOIN s ON c.location = s.location AND c.batch_id = s.batch_id
 """
+
+CONSOLE_BATCH_GAPS_SQL = f"""
+WITH l AS (SELECT DISTINCT line_no, log_name, line FROM console_log),
+h AS (SELECT log_name, line_no,
+             TRY_CAST(regexp_extract({clean("line")}, '{HEADER_RE}', 1) AS BIGINT) AS ms
+      FROM l WHERE regexp_matches({clean("line")}, '{HEADER_RE}')),
+p AS (SELECT *, lag(ms) OVER (PARTITION BY log_name ORDER BY line_no) AS prev FROM h
+      WHERE ms IS NOT NULL)
+SELECT log_name, line_no, make_timestamp(prev * 1000) AS previous_batch_time,
+       make_timestamp(ms * 1000) AS batch_time,
+       CAST((ms - prev) // 10000 - 1 AS BIGINT) AS missing_batches
+FROM p WHERE ms - prev > 10000
+"""

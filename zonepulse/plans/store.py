@@ -42,6 +42,11 @@ def daily_store_snapshots(spark: SparkSession, base: str, path: str | None = Non
                        partition_by=["snapshot_day"])
 
 
+def store_write_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: delay from batch end to keyed-table write, and rows written late."""
+    return store.write_latency(_history(spark, base))
+
+
 def int32_overflow_rows(spark: SparkSession, base: str) -> DataFrame:
     """Stored counts that do not fit a 4-byte integer cell."""
     return store.int32_overflow(_history(spark, base))
@@ -134,3 +139,21 @@ SELECT encode(location) AS row_key, 'demand_data' AS family, 'count' AS qualifie
        encode(CAST(demand_count AS VARCHAR)) AS value
 FROM l WHERE location IS NOT NULL AND location <> ''
 """
+
+STORE_WRITE_LATENCY_SQL = """
+WITH d AS (
+  SELECT DISTINCT location, batch_id, written_at FROM demand_store),
+x AS (
+  SELECT batch_id,
+         CAST(make_timestamp(1772409600000000 + batch_id * 10000000) AS DATE) AS day,
+         epoch_us(written_at) - 1772409600000000 - (batch_id + 1) * 10000000 AS us
+  FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY us) AS rn,
+             count(*) OVER (PARTITION BY day) AS n FROM x)
+SELECT day, max(n) AS rows, count(DISTINCT batch_id) AS batches,
+       max(us) FILTER (WHERE rn = greatest((n * 50 + 99) // 100, 1)) / 1e6 AS p50,
+       max(us) FILTER (WHERE rn = greatest((n * 95 + 99) // 100, 1)) / 1e6 AS p95,
+       max(us) / 1e6 AS max_delay,
+       count(*) FILTER (WHERE us > 10000000) AS slow_rows
+FROM r GROUP BY day
+"""
