@@ -189,3 +189,18 @@ def test_arrival_chunked_replay_equals_single_backfill(spark, data_dir):
     lines_direct = streams.lines_to_console(spark, base).collect()
     lines_chunked = streams.lines_to_console(spark, base, chunk_micros=DAY_MICROS).collect()
     assert sorted(map(tuple, lines_direct), key=repr) == sorted(map(tuple, lines_chunked), key=repr)
+
+
+def test_compacted_table_reads_the_same_and_prunes_old_writes(spark, scratch):
+    src = f"{scratch}/src"
+    write_text_files(src, BATCH_FILES[:2])
+    table = run_lines_to_store(spark, src, scratch)
+    upto = table.compact(spark)
+    assert upto is not None
+    write_text_files(src, BATCH_FILES[2:], first=2)
+    table = run_lines_to_store(spark, src, scratch)
+    assert final_table(spark, table) == FINAL_TABLE
+    snapshot = spark.read.parquet(f"{scratch}/table/_snapshots/upto={upto}").count()
+    later = table.history(spark).where(f"seq > {upto}").count()
+    assert table.rows(spark).count() == snapshot + later
+    assert later < table.history(spark).count()

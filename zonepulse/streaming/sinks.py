@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.report import report_line
+from zonepulse.workspace import list_folder, path_exists
 from zonepulse.settings import (
     HEADER_PREFIX,
     HEADER_RULE,
@@ -47,7 +48,9 @@ class KeyedDemandTable:
     Stored as one folder per write (``seq=<n>``) holding only the locations
     of that write, so a batch costs work in proportion to its own size. A
     reader takes, per location, the row with the greatest batch_start (then
-    the greatest seq).
+    the greatest seq). :meth:`compact` folds all writes so far into a
+    snapshot (``_snapshots/upto=<n>``); readers then take the newest snapshot
+    and only the writes after it, which partition pruning skips to.
     """
 
     def __init__(self, path: str):
@@ -62,15 +65,52 @@ class KeyedDemandTable:
         rows.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
 
     def history(self, spark: SparkSession) -> DataFrame:
+        """Every write, with its ``seq``."""
         return spark.read.schema(KEYED_SCHEMA).parquet(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as readers see it: one row per location ever written."""
+    def _snapshot_seq(self, spark: SparkSession) -> int | None:
+        folder = f"{self.path}/_snapshots"
+        if not path_exists(spark, folder):
+            return None
+        seqs = [int(name.split("=", 1)[1]) for name in list_folder(spark, folder)
+                if name.startswith("upto=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+        return max(seqs) if seqs else None
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Candidate rows: the newest snapshot and every write after it."""
+        upto = self._snapshot_seq(spark)
+        if upto is None:
+            return self.history(spark)
+        snapshot = spark.read.schema(KEYED_SCHEMA).parquet(
+            f"{self.path}/_snapshots/upto={upto}")
+        later = self.history(spark).where(F.col("seq") > upto)
+        return snapshot.unionByName(later)
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
         order = F.struct(F.col("batch_start"), F.col("seq"))
-        row = F.struct(F.col("demand_count").alias("c"), F.col("batch_start").alias("b"))
-        return (self.history(spark).groupBy("location").agg(F.max_by(row, order).alias("__r"))
+        row = F.struct(F.col("demand_count").alias("c"), F.col("batch_start").alias("b"),
+                       F.col("seq").alias("s"))
+        return (self.rows(spark).groupBy("location").agg(F.max_by(row, order).alias("__r"))
                 .select("location", F.col("__r.c").alias("demand_count"),
-                        F.col("__r.b").alias("batch_start")))
+                        F.col("__r.b").alias("batch_start"), F.col("__r.s").alias("seq")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as readers see it: one row per location ever written."""
+        return self._latest(spark).drop("seq")
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a snapshot of all writes so far; return its seq.
+
+        Nothing is removed: older write folders stay for audit and are no
+        longer read. A crash during compaction leaves no ``_SUCCESS`` marker,
+        so readers ignore the partial snapshot.
+        """
+        upto = self.history(spark).select(F.max("seq")).first()[0]
+        if upto is None:
+            return None
+        self._latest(spark).write.mode("overwrite").parquet(
+            f"{self.path}/_snapshots/upto={upto}")
+        return upto
 
     def __call__(self, counts: DataFrame, seq: int) -> None:
         self.write(counts, seq)
