@@ -204,3 +204,17 @@ def test_compacted_table_reads_the_same_and_prunes_old_writes(spark, scratch):
     later = table.history(spark).where(f"seq > {upto}").count()
     assert table.rows(spark).count() == snapshot + later
     assert later < table.history(spark).count()
+
+
+def test_report_text_written_by_executors_matches_printed_text(spark, scratch):
+    write_text_files(f"{scratch}/src", BATCH_FILES)
+    lines = read_lines(spark, f"{scratch}/src", max_files_per_trigger=1, arrival="file")
+    out = io.StringIO()
+    query, report = pipelines.lines_to_console(lines, f"{scratch}/cp", out, f"{scratch}/report",
+                                               lateness="0 seconds", trigger=ONCE)
+    query.awaitTermination()
+    pipelines.flush_open_batches(spark, query, f"{scratch}/cp", [report])
+    written = [r.value for r in spark.read.text(f"{scratch}/report/text").collect()]
+    printed = out.getvalue().split("\n")[:-1]
+    assert sorted(written) == sorted(printed)
+    assert sum(1 for line in written if line.startswith("Time: ")) == 3

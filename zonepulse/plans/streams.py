@@ -6,13 +6,13 @@ the file source hands it over in one micro-batch, the job runs to the end
 received. With ``chunk_micros`` the table is first written back chunk by
 chunk in arrival order and streamed one chunk per micro-batch, as a live
 feed would have delivered it; results are the same either way. Checkpoints
-and outputs go to a new folder under the shared folder for every run.
+and outputs go to a new folder under the shared folder for every run. The
+console report is written by executors as rows and text under that folder;
+pass ``out`` to also print it.
 """
 
 from __future__ import annotations
 
-import io
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +50,9 @@ def lines_to_console(spark: SparkSession, base: str, out=None,
     """Stream request lines; every printed report row of every arrival batch."""
     run = new_folder(spark, "lines_to_console")
     lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
-    out = out if out is not None else io.StringIO()
     query, report = pipelines.lines_to_console(lines, f"{run}/checkpoint", out,
-                                               f"{run}/report", trigger=ONCE)
+                                               f"{run}/report", trigger=ONCE,
+                                               echo=out is not None)
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report])
     return report.table(spark)
@@ -78,9 +78,9 @@ def messages_to_store(spark: SparkSession, base: str, out=None,
     """Stream topic records: report per batch, upsert the keyed table, export text cells."""
     run = new_folder(spark, "messages_to_store")
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    out = out if out is not None else io.StringIO()
     query, report, table = pipelines.messages_to_store(
-        records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE)
+        records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE,
+        echo=out is not None)
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report, table])
     final = table.read(spark)
@@ -95,9 +95,9 @@ def messages_to_console(spark: SparkSession, base: str, out=None,
     """Stream topic records; every printed report row of every arrival batch."""
     run = new_folder(spark, "messages_to_console")
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    out = out if out is not None else io.StringIO()
     query, report = pipelines.messages_to_console(records, f"{run}/checkpoint", out,
-                                                  f"{run}/report", trigger=ONCE)
+                                                  f"{run}/report", trigger=ONCE,
+                                                  echo=out is not None)
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report])
     return report.table(spark)

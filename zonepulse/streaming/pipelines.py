@@ -80,9 +80,10 @@ def flush_open_batches(spark: SparkSession, query: StreamingQuery, checkpoint: s
 
 def lines_to_console(lines: DataFrame, checkpoint: str, out: TextIO | None = None,
                      report_path: str | None = None, lateness: str = "10 minutes",
-                     trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
+                     trigger: dict | None = None, echo: bool = True
+                     ) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a line stream."""
-    report = ConsoleReport(out, report_path)
+    report = ConsoleReport(out, report_path, echo=echo)
     query = stream_batch_demand(line_requests(lines), "received_at", [report], checkpoint,
                                 lateness, trigger)
     return query, report
@@ -100,10 +101,11 @@ def lines_to_store(lines: DataFrame, table_path: str, checkpoint: str,
 
 def messages_to_store(records: DataFrame, table_path: str, checkpoint: str,
                       out: TextIO | None = None, report_path: str | None = None,
-                      lateness: str = "10 minutes", trigger: dict | None = None
+                      lateness: str = "10 minutes", trigger: dict | None = None,
+                      echo: bool = True
                       ) -> tuple[StreamingQuery, ConsoleReport, KeyedDemandTable]:
     """Print each batch's report, then upsert the same counts into the keyed table."""
-    report = ConsoleReport(out, report_path)
+    report = ConsoleReport(out, report_path, echo=echo)
     table = KeyedDemandTable(table_path)
     query = stream_batch_demand(record_requests(records), "timestamp", [report, table],
                                 checkpoint, lateness, trigger)
@@ -112,9 +114,10 @@ def messages_to_store(records: DataFrame, table_path: str, checkpoint: str,
 
 def messages_to_console(records: DataFrame, checkpoint: str, out: TextIO | None = None,
                         report_path: str | None = None, lateness: str = "10 minutes",
-                        trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
+                        trigger: dict | None = None, echo: bool = True
+                        ) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a record stream."""
-    report = ConsoleReport(out, report_path)
+    report = ConsoleReport(out, report_path, echo=echo)
     query = stream_batch_demand(record_requests(records), "timestamp", [report], checkpoint,
                                 lateness, trigger)
     return query, report

@@ -135,24 +135,35 @@ class ConsoleReport:
     The block is a rule, ``Time: <batch end, epoch ms> ms``, a rule, the
     report lines, ``...`` when the batch had more locations, and a blank
     line. Blocks are rendered inside Spark, one string per batch of at most
-    ``n`` lines, and only those strings reach the driver, one partition at a
-    time. When ``path`` is given the printed rows are also kept as a table,
-    written per sequence number like the keyed table.
+    ``n`` lines.
+
+    With ``echo`` the blocks are printed to ``out`` (standard output by
+    default), pulled to the driver one partition at a time; that suits a
+    live stream, whose batch is ten lines. When ``path`` is given, executors
+    also write the printed rows as a table (``rows/seq=<n>``) and the
+    rendered text as text files (``text/seq=<n>``), so a large backfill keeps
+    its whole report without passing it through the driver.
     """
 
     def __init__(self, out: TextIO | None = None, path: str | None = None,
-                 n: int = PREVIEW_ROWS, interval_ms: int = 10_000):
+                 n: int = PREVIEW_ROWS, interval_ms: int = 10_000, echo: bool = True):
         self.out = out
         self.path = path.rstrip("/") if path else None
         self.n = n
         self.interval_ms = interval_ms
+        self.echo = echo
 
     def __call__(self, counts: DataFrame, seq: int) -> None:
         report = ranked_report(counts, self.n).persist()
         try:
             if self.path:
-                report.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
-            self.print(report)
+                report.write.mode("overwrite").parquet(f"{self.path}/rows/seq={seq}")
+                # The text writer ends every block with its own line break.
+                text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
+                (self.blocks(report).select(text).write.mode("overwrite")
+                 .text(f"{self.path}/text/seq={seq}"))
+            if self.echo:
+                self.print(report)
         finally:
             report.unpersist()
 
@@ -179,7 +190,7 @@ class ConsoleReport:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Every printed row, the latest write of each batch winning."""
-        rows = spark.read.schema(REPORT_SCHEMA).parquet(self.path)
+        rows = spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows")
         last = F.max("seq").over(Window.partitionBy("batch_start"))
         return (rows.withColumn("__last", last).where(F.col("seq") == F.col("__last"))
                 .drop("__last", "seq"))
