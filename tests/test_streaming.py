@@ -34,7 +34,7 @@ def write_text_files(folder, contents, first=0):
 
 
 def final_table(spark, table):
-    origin = dt.datetime.fromtimestamp(T0)
+    origin = dt.datetime.fromtimestamp(T0, UTC).replace(tzinfo=None)
     return {r.location: (r.demand_count, int((r.batch_start - origin).total_seconds()) // 10)
             for r in table.read(spark).collect()}
 
@@ -145,7 +145,39 @@ def test_window_edges_and_late_rows_in_stream(spark, scratch):
                              trigger=ONCE)
     q2.awaitTermination()
     late = spark.read.parquet(f"{scratch}/late/rows").collect()
-    assert [(r.location, r.behind_seconds) for r in late] == [("suburb", 31.0)]
+    assert [(r.location, r.behind_seconds) for r in late] == [("suburb", 30.0)]
+
+
+# Row d at 00:00:31 is older than the watermark in effect (35 s) but its
+# window [30, 40) is still open, so Spark keeps it; only e's window is gone.
+EDGE_FILES = [
+    [(at(0), "a")],
+    [(at(45), "b")],
+    [(at(46), "c")],
+    [(at(31), "d"), (at(5), "e")],
+    [(at(100), "f")],
+]
+
+
+def test_router_drops_exactly_what_the_window_count_drops(spark, scratch):
+    _write_parquet_files(f"{scratch}/src", EDGE_FILES, ["requested_at", "location"])
+    stream = (spark.readStream.schema("requested_at TIMESTAMP, location STRING")
+              .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/src"))
+    q = pipelines.windowed_demand_stream(stream, "requested_at", f"{scratch}/cp",
+                                         f"{scratch}/windows", trigger=ONCE)
+    q.awaitTermination()
+    q2 = pipelines.late_rows(stream, "requested_at", f"{scratch}/cp2", f"{scratch}/late",
+                             trigger=ONCE)
+    q2.awaitTermination()
+    emitted = {r.location: r.demand_count
+               for r in spark.read.parquet(f"{scratch}/windows").collect()}
+    open_state = {r.key.location: r.value["count"]
+                  for r in spark.read.format("statestore").load(f"{scratch}/cp").collect()}
+    late = {r.location for r in spark.read.parquet(f"{scratch}/late/rows").collect()}
+    dropped = sum(s.get("numRowsDroppedByWatermark", 0)
+                  for p in q.recentProgress for s in p["stateOperators"])
+    assert late == {"e"} and dropped == 1
+    assert set(emitted) | set(open_state) == {"a", "b", "c", "d", "f"}
 
 
 def test_running_and_distinct_totals_survive_restart(spark, scratch):
@@ -218,3 +250,32 @@ def test_report_text_written_by_executors_matches_printed_text(spark, scratch):
     printed = out.getvalue().split("\n")[:-1]
     assert sorted(written) == sorted(printed)
     assert sum(1 for line in written if line.startswith("Time: ")) == 3
+
+
+def test_replayed_window_count_and_late_rows_account_for_every_request(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from zonepulse.plans import streams
+    from zonepulse.settings import HOUR_MICROS
+    base = f"{data_dir}/sf0.001"
+    chunk = 3 * HOUR_MICROS
+    windows = streams.windowed_demand_stream(spark, base, chunk_micros=chunk)
+    late = streams.late_rows_stream(spark, base, chunk_micros=chunk)
+    timed = spark.read.parquet(f"{base}/timed_requests.parquet").where("requested_at IS NOT NULL")
+    exact = {(r.window_start, r.location): r.n for r in timed.groupBy(
+        (F.timestamp_micros(F.unix_micros("requested_at")
+                            - F.unix_micros("requested_at") % 10_000_000)).alias("window_start"),
+        "location").agg(F.count(F.lit(1)).alias("n")).collect()}
+    emitted = {(r.window_start, r.location): r.demand_count for r in windows.collect()}
+    assert len(emitted) == len(windows.collect())
+    late_rows = late.collect()
+    dropped = {}
+    for r in late_rows:
+        seconds = int(r.requested_at.replace(tzinfo=UTC).timestamp()) // 10 * 10
+        key = (dt.datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None), r.location)
+        dropped[key] = dropped.get(key, 0) + 1
+    # Every emitted window holds its exact count minus the rows routed as late.
+    for key, n in emitted.items():
+        assert n + dropped.get(key, 0) == exact[key]
+    total = timed.count()
+    assert sum(emitted.values()) + len(late_rows) <= total

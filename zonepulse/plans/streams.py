@@ -34,8 +34,8 @@ def _replay(spark: SparkSession, base: str, table: str, order_col: str,
         return (spark.readStream.schema(SCHEMAS[table])
                 .option("pathGlobFilter", f"{table}.parquet")
                 .parquet(base))
-    folder = f"{run}/input"
-    write_arrival_chunks(read_table(spark, base, table), order_col, chunk_micros, folder)
+    folder = write_arrival_chunks(read_table(spark, base, table), order_col, chunk_micros,
+                                  f"{run}/input")
     return arrival_stream(spark, folder, SCHEMAS[table])
 
 
@@ -159,8 +159,8 @@ def distinct_record_demand_stream(spark: SparkSession, base: str,
 
 
 def windowed_demand_stream(spark: SparkSession, base: str,
-                           chunk_micros: int | None = 6 * HOUR_MICROS) -> DataFrame:
-    """Replay requests in 6-hour chunks of arrival; closed 10-second request-time windows."""
+                           chunk_micros: int | None = 3 * HOUR_MICROS) -> DataFrame:
+    """Replay requests in 3-hour chunks of arrival; closed 10-second request-time windows."""
     run = new_folder(spark, "windowed_demand_stream")
     requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
     query = pipelines.windowed_demand_stream(requests, "requested_at", f"{run}/checkpoint",
@@ -171,8 +171,8 @@ def windowed_demand_stream(spark: SparkSession, base: str,
 
 
 def late_rows_stream(spark: SparkSession, base: str,
-                     chunk_micros: int | None = 6 * HOUR_MICROS) -> DataFrame:
-    """Replay requests in 6-hour chunks of arrival; the rows the watermark would drop."""
+                     chunk_micros: int | None = 3 * HOUR_MICROS) -> DataFrame:
+    """Replay requests in 3-hour chunks of arrival; the rows the window count drops."""
     run = new_folder(spark, "late_rows_stream")
     requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
     query = pipelines.late_rows(requests, "requested_at", f"{run}/checkpoint", f"{run}/late",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonepulse.functions.timebuckets import epoch_floor
 from zonepulse.operators.ingest import message_requests, split_requests
 from zonepulse.workspace import path_exists
 from zonepulse.streaming.batches import closed_batch_counts, open_batch_counts
@@ -182,36 +183,54 @@ def windowed_demand_stream(requests: DataFrame, time_col: str, checkpoint: str,
 
 
 def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,
-              watermark_delay_micros: int = 10_000_000, trigger: dict | None = None
-              ) -> StreamingQuery:
-    """Route rows that a watermarked stream would drop to a side table.
-
-    The watermark in effect for a batch is the greatest event time of all
-    earlier batches minus the delay, as Spark computes it. Each batch writes
-    its maximum event time to ``path/_watermarks`` and its late rows to
-    ``path/rows/seq=<n>``; both are overwritten on replay.
+              watermark_delay_micros: int = 10_000_000, window_micros: int = 10_000_000,
+              trigger: dict | None = None) -> StreamingQuery:
+    """Route the rows a watermarked window count drops to a side table.
+
+    Spark's windowed aggregation evicts, at the end of batch k, every window
+    ending at or before the watermark of batch k (the greatest event time of
+    the batches before k, minus the delay). A row of a later batch whose
+    window ended at or before the watermark of the batch before its own
+    therefore finds its window gone and is dropped. This stream applies that
+    same rule, batch by batch, over the same source and trigger.
+
+    Each batch writes its greatest event time to ``path/_watermarks`` and its
+    dropped rows to ``path/rows/seq=<n>``; both are overwritten on replay.
+    The maxima seen so far are kept on the driver (one number per batch) and
+    reloaded from ``path/_watermarks`` when the stream restarts.
     """
+    marks_path = f"{path}/_watermarks"
+    maxima: dict[int, int | None] = {}
+
+    def watermark_before(epoch_id: int, spark: SparkSession) -> int | None:
+        if not maxima and path_exists(spark, marks_path):
+            marks = spark.read.schema("max_us BIGINT, seq BIGINT").parquet(marks_path)
+            for row in marks.collect():
+                maxima[row.seq // 2] = row.max_us
+        seen = [m for e, m in maxima.items() if e < epoch_id and m is not None]
+        return max(seen) - watermark_delay_micros if seen else None
+
     def route(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         seq = 2 * epoch_id
-        marks_path = f"{path}/_watermarks"
         batch = batch.where(F.col(time_col).isNotNull()).persist()
         try:
-            if path_exists(spark, marks_path):
-                marks = spark.read.schema("max_us BIGINT, seq BIGINT").parquet(marks_path)
-                prior = marks.where(F.col("seq") < seq).select(F.max("max_us")).scalar()
+            # The watermark that batch (epoch_id - 1) evicted up to.
+            late_mark = watermark_before(epoch_id - 1, spark)
+            window_end = F.unix_micros(epoch_floor(time_col, window_micros)) + window_micros
+            if late_mark is None:
+                late = batch.limit(0)
             else:
-                prior = F.lit(None).cast("long")
-            watermark = prior - F.lit(watermark_delay_micros)
-            late = (batch.withColumn("__wm", watermark)
-                    .where(F.unix_micros(time_col) < F.col("__wm"))
-                    .withColumn("watermark", F.timestamp_micros("__wm"))
-                    .withColumn("behind_seconds",
-                                (F.col("__wm") - F.unix_micros(time_col)).cast("double") / 1e6)
-                    .drop("__wm"))
-            late.write.mode("overwrite").parquet(f"{path}/rows/seq={seq}")
-            (batch.agg(F.max(F.unix_micros(time_col)).alias("max_us"))
+                late = batch.where(F.lit(late_mark).cast("long") >= window_end)
+            (late.withColumn("watermark", F.timestamp_micros(F.lit(late_mark).cast("long")))
+             .withColumn("behind_seconds",
+                         (F.lit(late_mark).cast("long") - F.unix_micros(time_col))
+                         .cast("double") / 1e6)
+             .write.mode("overwrite").parquet(f"{path}/rows/seq={seq}"))
+            batch_max = batch.select(F.max(F.unix_micros(time_col))).first()[0]
+            (spark.range(1).select(F.lit(batch_max).cast("long").alias("max_us"))
              .write.mode("overwrite").parquet(f"{marks_path}/seq={seq}"))
+            maxima[epoch_id] = batch_max
         finally:
             batch.unpersist()
     return _start(requests, checkpoint, trigger, None, "append", route)

@@ -1,9 +1,11 @@
 """Replaying a stored table as a stream, in the order it arrived.
 
-A file stream takes the oldest files first. Writing the table one arrival
-chunk at a time makes every chunk's files older than the next chunk's, so
-with ``maxFilesPerTrigger`` equal to the files per chunk each micro-batch
+A file stream takes the oldest files first. The table is written once,
+partitioned by arrival chunk with one file per chunk, and the files' times
+are then set in chunk order; with ``maxFilesPerTrigger=1`` each micro-batch
 holds one chunk of arrival time, as a live feed would have delivered it.
+Where the file system cannot set file times (object stores), chunks are
+copied one after another instead, which orders them by write time.
 """
 
 from __future__ import annotations
@@ -13,31 +15,68 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.timebuckets import epoch_floor
 
+CHUNK_COLUMN = "__chunk"
+# File times of chunk k are this many milliseconds after the first chunk's.
+_CHUNK_SPACING_MS = 1000
 
-def write_arrival_chunks(df: DataFrame, order_col: str, chunk_micros: int, folder: str,
-                         files_per_chunk: int = 1) -> int:
-    """Write ``df`` into ``folder`` chunk by chunk of ``order_col``; return the chunk count.
 
-    The table is first written once, partitioned by chunk, next to
-    ``folder``; each chunk is then copied in order, reading only its own
-    partition. The chunk list is one row per chunk of the time span, small
-    enough to bring to the driver to order the copies.
+def _set_chunk_times(spark: SparkSession, folder: str) -> bool:
+    """Give every chunk's files a time that follows chunk order; False if unsupported."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chunks = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(CHUNK_COLUMN + "="):
+            chunks.append((int(name.split("=", 1)[1]), status.getPath()))
+    base_ms = 1_000_000_000_000
+    try:
+        for k, (_start, path) in enumerate(sorted(chunks)):
+            for status in fs.listStatus(path):
+                if status.isFile():
+                    fs.setTimes(status.getPath(), base_ms + k * _CHUNK_SPACING_MS, -1)
+    except Exception as exc:
+        if "UnsupportedOperationException" in str(exc):
+            return False
+        raise
+    return True
+
+
+def write_arrival_chunks(df: DataFrame, order_col: str, chunk_micros: int, folder: str) -> str:
+    """Lay ``df`` out under ``folder`` in chunks of ``order_col``; return the folder to stream.
+
+    Each chunk goes to one file, written by one task; the chunk list stays on
+    the executors except for setting file times.
     """
-    staging = folder.rstrip("/") + "-by-chunk"
-    (df.withColumn("__chunk", F.unix_micros(epoch_floor(order_col, chunk_micros)))
-     .write.partitionBy("__chunk").parquet(staging))
+    staged = df.withColumn(CHUNK_COLUMN, F.unix_micros(epoch_floor(order_col, chunk_micros)))
+    (staged.repartition(F.col(CHUNK_COLUMN)).write.partitionBy(CHUNK_COLUMN)
+     .parquet(folder))
     spark = df.sparkSession
-    staged = spark.read.schema(df.schema.add("__chunk", "long")).parquet(staging)
-    starts = [r[0] for r in staged.select("__chunk").distinct().orderBy("__chunk").collect()]
+    if _set_chunk_times(spark, folder):
+        return folder
+    return _copy_in_order(spark, df, folder)
+
+
+def _copy_in_order(spark: SparkSession, df: DataFrame, folder: str) -> str:
+    """Copy chunks one after another so their write times follow chunk order.
+
+    The list of chunk starts (one per chunk of the time span) comes to the
+    driver to order the copies.
+    """
+    staged = spark.read.schema(df.schema.add(CHUNK_COLUMN, "long")).parquet(folder)
+    ordered = folder.rstrip("/") + "-ordered"
+    starts = [r[0] for r in staged.select(CHUNK_COLUMN).distinct().orderBy(CHUNK_COLUMN)
+              .collect()]
     for start in starts:
-        part = staged.where(F.col("__chunk") == F.lit(start)).drop("__chunk")
-        part.repartition(files_per_chunk).write.mode("append").parquet(folder)
-    return len(starts)
+        part = staged.where(F.col(CHUNK_COLUMN) == F.lit(start))
+        part.repartition(1).write.mode("append").partitionBy(CHUNK_COLUMN).parquet(ordered)
+    return ordered
 
 
-def arrival_stream(spark: SparkSession, folder: str, schema: str,
-                   files_per_chunk: int = 1) -> DataFrame:
+def arrival_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Stream a folder written by :func:`write_arrival_chunks`, one chunk per batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", str(files_per_chunk))
-            .parquet(folder))
+    return (spark.readStream.schema(f"{schema}, {CHUNK_COLUMN} BIGINT")
+            .option("maxFilesPerTrigger", "1")
+            .parquet(folder)
+            .drop(CHUNK_COLUMN))
