@@ -28,6 +28,11 @@ from zonepulse.workspace import new_folder
 ONCE = {"availableNow": True}
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per two cores of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism // 2)
+
+
 def _replay(spark: SparkSession, base: str, table: str, order_col: str,
             chunk_micros: int | None, run: str) -> DataFrame:
     if chunk_micros is None:
@@ -52,7 +57,8 @@ def lines_to_console(spark: SparkSession, base: str, out=None,
     lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     query, report = pipelines.lines_to_console(lines, f"{run}/checkpoint", out,
                                                f"{run}/report", trigger=ONCE,
-                                               echo=out is not None)
+                                               echo=out is not None,
+                                               state_partitions=state_partitions(spark))
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report])
     return report.table(spark)
@@ -63,7 +69,8 @@ def lines_to_store(spark: SparkSession, base: str, chunk_micros: int | None = No
     run = new_folder(spark, "lines_to_store")
     lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     query, table = pipelines.lines_to_store(lines, f"{run}/table", f"{run}/checkpoint",
-                                            trigger=ONCE)
+                                            trigger=ONCE,
+                                            state_partitions=state_partitions(spark))
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [table])
     final = table.read(spark)
@@ -80,7 +87,7 @@ def messages_to_store(spark: SparkSession, base: str, out=None,
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query, report, table = pipelines.messages_to_store(
         records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE,
-        echo=out is not None)
+        echo=out is not None, state_partitions=state_partitions(spark))
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report, table])
     final = table.read(spark)
@@ -97,7 +104,8 @@ def messages_to_console(spark: SparkSession, base: str, out=None,
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query, report = pipelines.messages_to_console(records, f"{run}/checkpoint", out,
                                                   f"{run}/report", trigger=ONCE,
-                                                  echo=out is not None)
+                                                  echo=out is not None,
+                                                  state_partitions=state_partitions(spark))
     _finish(query)
     pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report])
     return report.table(spark)
@@ -142,7 +150,8 @@ def running_demand_stream(spark: SparkSession, base: str, chunk_micros: int | No
     run = new_folder(spark, "running_demand")
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query = pipelines.running_demand(pipelines.record_requests(records), f"{run}/totals",
-                                     f"{run}/checkpoint", trigger=ONCE)
+                                     f"{run}/checkpoint", trigger=ONCE,
+                                     state_partitions=state_partitions(spark))
     _finish(query)
     return pipelines.read_running_totals(spark, f"{run}/totals")
 
@@ -153,7 +162,8 @@ def distinct_record_demand_stream(spark: SparkSession, base: str,
     run = new_folder(spark, "distinct_record_demand")
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query = pipelines.distinct_record_demand(records, f"{run}/totals", f"{run}/checkpoint",
-                                             trigger=ONCE)
+                                             trigger=ONCE,
+                                             state_partitions=state_partitions(spark))
     _finish(query)
     return pipelines.read_running_totals(spark, f"{run}/totals", "records")
 
@@ -164,7 +174,8 @@ def windowed_demand_stream(spark: SparkSession, base: str,
     run = new_folder(spark, "windowed_demand_stream")
     requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
     query = pipelines.windowed_demand_stream(requests, "requested_at", f"{run}/checkpoint",
-                                             f"{run}/windows", trigger=ONCE)
+                                             f"{run}/windows", trigger=ONCE,
+                                             state_partitions=state_partitions(spark))
     _finish(query)
     return spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, location STRING, "
                              "demand_count BIGINT").parquet(f"{run}/windows")

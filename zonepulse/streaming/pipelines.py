@@ -26,8 +26,15 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None,
-           output_mode: str = "append", batch_fn=None, sink: dict | None = None
-           ) -> StreamingQuery:
+           output_mode: str = "append", batch_fn=None, sink: dict | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sizes a new checkpoint's state store.
+
+    A stream's state is split into as many partitions as the session's
+    shuffle partitions when its checkpoint is created, and keeps that number
+    for life. Sizing it for the state (not for batch jobs of the session)
+    avoids paying per-task overhead every micro-batch for empty partitions.
+    """
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))
@@ -37,7 +44,16 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | Non
         writer = writer.foreachBatch(batch_fn)
     elif sink:
         writer = writer.format(sink["format"]).option("path", sink["path"])
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def line_requests(lines: DataFrame) -> DataFrame:
@@ -52,11 +68,12 @@ def record_requests(records: DataFrame) -> DataFrame:
 
 def stream_batch_demand(requests: DataFrame, arrival: str, sinks: Sequence[Sink],
                         checkpoint: str, lateness: str = "10 minutes",
-                        trigger: dict | None = None, name: str | None = None
-                        ) -> StreamingQuery:
+                        trigger: dict | None = None, name: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Count requests per location per closed arrival batch and feed every sink."""
     counts = closed_batch_counts(requests, arrival, lateness)
-    return _start(counts, checkpoint, trigger, name, "append", fan_out(list(sinks)))
+    return _start(counts, checkpoint, trigger, name, "append", fan_out(list(sinks)),
+                  state_partitions=state_partitions)
 
 
 def flush_open_batches(spark: SparkSession, query: StreamingQuery, checkpoint: str,
@@ -81,51 +98,56 @@ def flush_open_batches(spark: SparkSession, query: StreamingQuery, checkpoint: s
 
 def lines_to_console(lines: DataFrame, checkpoint: str, out: TextIO | None = None,
                      report_path: str | None = None, lateness: str = "10 minutes",
-                     trigger: dict | None = None, echo: bool = True
+                     trigger: dict | None = None, echo: bool = True,
+                     state_partitions: int | None = None
                      ) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a line stream."""
     report = ConsoleReport(out, report_path, echo=echo)
     query = stream_batch_demand(line_requests(lines), "received_at", [report], checkpoint,
-                                lateness, trigger)
+                                lateness, trigger, state_partitions=state_partitions)
     return query, report
 
 
 def lines_to_store(lines: DataFrame, table_path: str, checkpoint: str,
-                   lateness: str = "10 minutes", trigger: dict | None = None
+                   lateness: str = "10 minutes", trigger: dict | None = None,
+                   state_partitions: int | None = None
                    ) -> tuple[StreamingQuery, KeyedDemandTable]:
     """Upsert every arrival batch's counts from a line stream into the keyed table."""
     table = KeyedDemandTable(table_path)
     query = stream_batch_demand(line_requests(lines), "received_at", [table], checkpoint,
-                                lateness, trigger)
+                                lateness, trigger, state_partitions=state_partitions)
     return query, table
 
 
 def messages_to_store(records: DataFrame, table_path: str, checkpoint: str,
                       out: TextIO | None = None, report_path: str | None = None,
                       lateness: str = "10 minutes", trigger: dict | None = None,
-                      echo: bool = True
+                      echo: bool = True, state_partitions: int | None = None
                       ) -> tuple[StreamingQuery, ConsoleReport, KeyedDemandTable]:
     """Print each batch's report, then upsert the same counts into the keyed table."""
     report = ConsoleReport(out, report_path, echo=echo)
     table = KeyedDemandTable(table_path)
     query = stream_batch_demand(record_requests(records), "timestamp", [report, table],
-                                checkpoint, lateness, trigger)
+                                checkpoint, lateness, trigger,
+                                state_partitions=state_partitions)
     return query, report, table
 
 
 def messages_to_console(records: DataFrame, checkpoint: str, out: TextIO | None = None,
                         report_path: str | None = None, lateness: str = "10 minutes",
-                        trigger: dict | None = None, echo: bool = True
+                        trigger: dict | None = None, echo: bool = True,
+                        state_partitions: int | None = None
                         ) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a record stream."""
     report = ConsoleReport(out, report_path, echo=echo)
     query = stream_batch_demand(record_requests(records), "timestamp", [report], checkpoint,
-                                lateness, trigger)
+                                lateness, trigger, state_partitions=state_partitions)
     return query, report
 
 
 def running_demand(requests: DataFrame, table_path: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, state_partitions: int | None = None
+                   ) -> StreamingQuery:
     """All-time request count per location, kept as keyed state and upserted each batch.
 
     State is one row per location. Every batch writes the updated totals to
@@ -135,7 +157,8 @@ def running_demand(requests: DataFrame, table_path: str, checkpoint: str,
 
     def write(updated: DataFrame, epoch_id: int) -> None:
         updated.write.mode("overwrite").parquet(f"{table_path}/seq={2 * epoch_id}")
-    return _start(totals, checkpoint, trigger, None, "update", write)
+    return _start(totals, checkpoint, trigger, None, "update", write,
+                  state_partitions=state_partitions)
 
 
 def read_running_totals(spark: SparkSession, table_path: str, count: str = "demand_count"
@@ -146,8 +169,8 @@ def read_running_totals(spark: SparkSession, table_path: str, count: str = "dema
 
 
 def distinct_record_demand(records: DataFrame, table_path: str, checkpoint: str,
-                           lateness: str = "4 hours", trigger: dict | None = None
-                           ) -> StreamingQuery:
+                           lateness: str = "4 hours", trigger: dict | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Records per location, each record identity counted once across batches.
 
     Seen identities are kept in state until the record-time watermark passes
@@ -161,12 +184,14 @@ def distinct_record_demand(records: DataFrame, table_path: str, checkpoint: str,
 
     def write(updated: DataFrame, epoch_id: int) -> None:
         updated.write.mode("overwrite").parquet(f"{table_path}/seq={2 * epoch_id}")
-    return _start(totals, checkpoint, trigger, None, "update", write)
+    return _start(totals, checkpoint, trigger, None, "update", write,
+                  state_partitions=state_partitions)
 
 
 def windowed_demand_stream(requests: DataFrame, time_col: str, checkpoint: str, path: str,
                            interval: str = "10 seconds", watermark: str = "10 seconds",
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, state_partitions: int | None = None
+                           ) -> StreamingQuery:
     """Event-time tumbling-window counts, each window written once it closes.
 
     Rows older than the watermark are dropped by the stateful aggregation;
@@ -179,7 +204,7 @@ def windowed_demand_stream(requests: DataFrame, time_col: str, checkpoint: str,
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "location", "demand_count"))
     return _start(counts, checkpoint, trigger, None, "append",
-                  sink={"format": "parquet", "path": path})
+                  sink={"format": "parquet", "path": path}, state_partitions=state_partitions)
 
 
 def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,
