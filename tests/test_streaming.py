@@ -279,3 +279,14 @@ def test_replayed_window_count_and_late_rows_account_for_every_request(spark, da
         assert n + dropped.get(key, 0) == exact[key]
     total = timed.count()
     assert sum(emitted.values()) + len(late_rows) <= total
+
+
+def test_text_lines_keep_carriage_returns_and_empty_lines(spark, scratch):
+    src = f"{scratch}/src"
+    write_text_files(src, ["a,b\r\n\nc,,\n"])
+    lines = read_lines(spark, src, arrival="file")
+    q = (lines.writeStream.format("memory").queryName("crlf_lines")
+         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(r.value for r in spark.sql("SELECT value FROM crlf_lines").collect())
+    assert got == sorted(["a,b\r", "", "c,,"])

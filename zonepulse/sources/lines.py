@@ -23,7 +23,8 @@ def read_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None
     when lines are received live; ``arrival="file"`` takes the file's
     modification time, which replays deterministically.
     """
-    reader = spark.readStream.format("text")
+    # Lines end at '\n' only, so a '\r' before it stays part of the line.
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(path)
