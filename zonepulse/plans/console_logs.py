@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.report import strip_carriage_return
 from zonepulse.operators import console
-from zonepulse.plans.sqlparts import HEADER_RE, REPORT_RE, clean, java_split, utc
+from zonepulse.plans.sqlparts import HEADER_RE, REPORT_RE, clean, java_split
 from zonepulse.plans.output import write_table
 from zonepulse.sources.tables import read_table
 from zonepulse.workspace import new_folder

@@ -46,8 +46,10 @@ def _set_chunk_times(spark: SparkSession, folder: str) -> bool:
 def write_arrival_chunks(df: DataFrame, order_col: str, chunk_micros: int, folder: str) -> str:
     """Lay ``df`` out under ``folder`` in chunks of ``order_col``; return the folder to stream.
 
-    Each chunk goes to one file, written by one task; the chunk list stays on
-    the executors except for setting file times.
+    Each chunk goes to exactly one file, so a micro-batch of one file is
+    exactly one chunk. The write is parallel across chunks: chunks hash over
+    all shuffle partitions, so a replay of many chunks keeps every task busy,
+    while a single chunk is written by a single task.
     """
     staged = df.withColumn(CHUNK_COLUMN, F.unix_micros(epoch_floor(order_col, chunk_micros)))
     (staged.repartition(F.col(CHUNK_COLUMN)).write.partitionBy(CHUNK_COLUMN)
