@@ -290,3 +290,20 @@ def test_text_lines_keep_carriage_returns_and_empty_lines(spark, scratch):
     q.awaitTermination()
     got = sorted(r.value for r in spark.sql("SELECT value FROM crlf_lines").collect())
     assert got == sorted(["a,b\r", "", "c,,"])
+
+
+def test_router_gives_same_late_rows_after_restart(spark, scratch):
+    src = f"{scratch}/src"
+    _write_parquet_files(src, EDGE_FILES[:3], ["requested_at", "location"])
+
+    def run():
+        stream = (spark.readStream.schema("requested_at TIMESTAMP, location STRING")
+                  .option("maxFilesPerTrigger", "1").parquet(src))
+        pipelines.late_rows(stream, "requested_at", f"{scratch}/cp", f"{scratch}/late",
+                            trigger=ONCE).awaitTermination()
+
+    run()
+    _write_parquet_files(src, EDGE_FILES[3:], ["requested_at", "location"], first=3)
+    run()
+    late = [r.location for r in spark.read.parquet(f"{scratch}/late/rows").collect()]
+    assert late == ["e"]

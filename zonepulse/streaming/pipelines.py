@@ -221,19 +221,22 @@ def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,
 
     Each batch writes its greatest event time to ``path/_watermarks`` and its
     dropped rows to ``path/rows/seq=<n>``; both are overwritten on replay.
-    The maxima seen so far are kept on the driver (one number per batch) and
-    reloaded from ``path/_watermarks`` when the stream restarts.
     """
     marks_path = f"{path}/_watermarks"
-    maxima: dict[int, int | None] = {}
-
-    def watermark_before(epoch_id: int, spark: SparkSession) -> int | None:
-        if not maxima and path_exists(spark, marks_path):
-            marks = spark.read.schema("max_us BIGINT, seq BIGINT").parquet(marks_path)
-            for row in marks.collect():
-                maxima[row.seq // 2] = row.max_us
-        seen = [m for e, m in maxima.items() if e < epoch_id and m is not None]
-        return max(seen) - watermark_delay_micros if seen else None
+    # Greatest event time over all batches up to and including a batch; only
+    # the last few batches are kept, and a restart rebuilds one from the marks.
+    through: dict[int, int | None] = {}
+
+    def max_through(epoch_id: int, spark: SparkSession) -> int | None:
+        if epoch_id < 0:
+            return None
+        if epoch_id not in through:
+            value = None
+            if path_exists(spark, marks_path):
+                value = (spark.read.schema("max_us BIGINT, seq BIGINT").parquet(marks_path)
+                         .where(F.col("seq") <= 2 * epoch_id).select(F.max("max_us")).first()[0])
+            through[epoch_id] = value
+        return through[epoch_id]
 
     def route(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -241,7 +244,8 @@ def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,
         batch = batch.where(F.col(time_col).isNotNull()).persist()
         try:
             # The watermark that batch (epoch_id - 1) evicted up to.
-            late_mark = watermark_before(epoch_id - 1, spark)
+            seen = max_through(epoch_id - 2, spark)
+            late_mark = None if seen is None else seen - watermark_delay_micros
             window_end = F.unix_micros(epoch_floor(time_col, window_micros)) + window_micros
             if late_mark is None:
                 late = batch.limit(0)
@@ -255,7 +259,11 @@ def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,
             batch_max = batch.select(F.max(F.unix_micros(time_col))).first()[0]
             (spark.range(1).select(F.lit(batch_max).cast("long").alias("max_us"))
              .write.mode("overwrite").parquet(f"{marks_path}/seq={seq}"))
-            maxima[epoch_id] = batch_max
+            before = max_through(epoch_id - 1, spark)
+            candidates = [v for v in (before, batch_max) if v is not None]
+            through[epoch_id] = max(candidates) if candidates else None
+            for old in [e for e in through if e < epoch_id - 2]:
+                del through[old]
         finally:
             batch.unpersist()
     return _start(requests, checkpoint, trigger, None, "append", route)
