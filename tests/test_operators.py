@@ -230,3 +230,14 @@ def test_int32_hex_of_cells(spark):
     r = cells_as_hex(cells).first()
     assert (r.row_key_hex, r.family, r.qualifier, r.value_hex) == (
         "78", "demand_data", "count", "000003E8")
+
+
+def test_cells_can_refuse_invalid_rows(spark):
+    import pytest
+    good = spark.createDataFrame([("ok", 5)], "location string, demand_count long")
+    cells, _ = to_cells(good, "int32", on_invalid="raise")
+    assert cells.count() == 1
+    bad = spark.createDataFrame([("ok", 5), ("", 1)], "location string, demand_count long")
+    cells, _ = to_cells(bad, "int32", on_invalid="raise")
+    with pytest.raises(Exception, match="empty_location"):
+        cells.collect()

@@ -31,15 +31,25 @@ def _reject_reason(encoding: str):
 
 
 def to_cells(counts: DataFrame, encoding: str, family: str = CELL_FAMILY,
-             qualifier: str = CELL_QUALIFIER) -> tuple[DataFrame, DataFrame]:
+             qualifier: str = CELL_QUALIFIER, on_invalid: str = "reject"
+             ) -> tuple[DataFrame, DataFrame]:
     """Split ``counts`` (location, demand_count) into (cells, rejects).
 
     Both outputs derive from one reason column, so every input row lands in
-    exactly one of them.
+    exactly one of them. With ``on_invalid="raise"`` the cells fail to
+    compute at the first row that would be rejected, inside the task that
+    meets it.
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {ENCODINGS}, got {encoding!r}")
+    if on_invalid not in ("reject", "raise"):
+        raise ValueError(f"on_invalid must be 'reject' or 'raise', got {on_invalid!r}")
     staged = counts.withColumn("reason", _reject_reason(encoding))
+    if on_invalid == "raise":
+        staged = staged.withColumn("reason", F.when(
+            F.col("reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("cannot export a cell: "), F.col("reason"))))
+            .cast("string"))
     value = (int32_cell_value("demand_count") if encoding == "int32"
              else text_cell_value("demand_count"))
     cells = (staged.where(F.col("reason").isNull())

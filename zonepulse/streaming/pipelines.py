@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.timebuckets import epoch_floor
 from zonepulse.operators.ingest import message_requests, split_requests
+from zonepulse.settings import BATCH_INTERVAL
 from zonepulse.workspace import path_exists
 from zonepulse.streaming.batches import closed_batch_counts, open_batch_counts
 from zonepulse.streaming.sinks import ConsoleReport, KeyedDemandTable, Sink, fan_out, flush_seq
@@ -69,9 +70,14 @@ def record_requests(records: DataFrame) -> DataFrame:
 def stream_batch_demand(requests: DataFrame, arrival: str, sinks: Sequence[Sink],
                         checkpoint: str, lateness: str = "10 minutes",
                         trigger: dict | None = None, name: str | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Count requests per location per closed arrival batch and feed every sink."""
-    counts = closed_batch_counts(requests, arrival, lateness)
+                        state_partitions: int | None = None,
+                        interval: str = BATCH_INTERVAL) -> StreamingQuery:
+    """Count requests per location per closed arrival batch and feed every sink.
+
+    ``interval`` is the batch length; console sinks must be built with the
+    same length so their headers print the right batch end.
+    """
+    counts = closed_batch_counts(requests, arrival, lateness, interval)
     return _start(counts, checkpoint, trigger, name, "append", fan_out(list(sinks)),
                   state_partitions=state_partitions)
 
