@@ -10,7 +10,9 @@ from zonepulse.operators import demand, ingest, quality
 from zonepulse.operators.approx import distinct_locations_per_hour, heavy_locations
 from zonepulse.plans.sqlparts import decoded, floor_ts, malformed, utc
 from zonepulse.plans.output import write_table
+from zonepulse.settings import DEFAULT_TOPIC
 from zonepulse.sources.tables import read_table
+from zonepulse.sources.topic import publish_messages, to_messages
 from zonepulse.workspace import new_folder
 
 
@@ -93,11 +95,18 @@ def approx_heavy_locations(spark: SparkSession, base: str, share: float = 0.01)
     return heavy_locations(requests, share)
 
 
-def publish_requests(spark: SparkSession, base: str, topic: str = "trip-requests"
-                     ) -> DataFrame:
-    """The keyless messages that publishing every stored request would send."""
-    from zonepulse.sources.topic import to_messages
-    return to_messages(read_table(spark, base, "timed_requests"), "location", topic)
+def publish_requests(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC,
+                     servers: str | None = None) -> DataFrame:
+    """One keyless message per stored request, published when ``servers`` is given.
+
+    The value is the location's UTF-8 bytes exactly as stored; repeated rows
+    give repeated messages. Without ``servers`` the messages are returned
+    for inspection or for another writer.
+    """
+    messages = to_messages(read_table(spark, base, "timed_requests"), "location", topic)
+    if servers:
+        publish_messages(messages, servers)
+    return messages
 
 
 def read_topic(spark: SparkSession, base: str) -> DataFrame:
