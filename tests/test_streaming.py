@@ -307,3 +307,16 @@ def test_router_gives_same_late_rows_after_restart(spark, scratch):
     run()
     late = [r.location for r in spark.read.parquet(f"{scratch}/late/rows").collect()]
     assert late == ["e"]
+
+
+def test_running_totals_compaction_keeps_latest_totals(spark, scratch):
+    from zonepulse.streaming.sinks import RunningTotalsTable
+    table = RunningTotalsTable(f"{scratch}/totals", "demand_count")
+    schema = "location string, demand_count long"
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.write(spark.createDataFrame([("a", 3)], schema), 2)
+    assert table.compact(spark) == 2
+    table.write(spark.createDataFrame([("b", 5), (None, 1)], schema), 4)
+    got = {r.location: r.demand_count for r in table.read(spark).collect()}
+    assert got == {"a": 3, "b": 5, None: 1}
+    assert table.rows(spark).count() == 4

@@ -21,7 +21,15 @@ from zonepulse.operators.ingest import message_requests, split_requests
 from zonepulse.settings import BATCH_INTERVAL
 from zonepulse.workspace import path_exists
 from zonepulse.streaming.batches import closed_batch_counts, open_batch_counts
-from zonepulse.streaming.sinks import ConsoleReport, KeyedDemandTable, Sink, fan_out, flush_seq
+from zonepulse.streaming.sinks import (
+    ConsoleReport,
+    KeyedDemandTable,
+    RunningTotalsTable,
+    Sink,
+    fan_out,
+    flush_seq,
+    stream_seq,
+)
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -160,9 +168,10 @@ def running_demand(requests: DataFrame, table_path: str, checkpoint: str,
     ``table_path/seq=<n>``; the latest write of a location holds its total.
     """
     totals = requests.groupBy("location").agg(F.count(F.lit(1)).alias("demand_count"))
+    table = RunningTotalsTable(table_path, "demand_count")
 
     def write(updated: DataFrame, epoch_id: int) -> None:
-        updated.write.mode("overwrite").parquet(f"{table_path}/seq={2 * epoch_id}")
+        table.write(updated, stream_seq(epoch_id))
     return _start(totals, checkpoint, trigger, None, "update", write,
                   state_partitions=state_partitions)
 
@@ -170,8 +179,7 @@ def running_demand(requests: DataFrame, table_path: str, checkpoint: str,
 def read_running_totals(spark: SparkSession, table_path: str, count: str = "demand_count"
                         ) -> DataFrame:
     """Latest total of every location written by :func:`running_demand`."""
-    rows = spark.read.schema(f"location STRING, {count} BIGINT, seq BIGINT").parquet(table_path)
-    return (rows.groupBy("location").agg(F.max_by(count, "seq").alias(count)))
+    return RunningTotalsTable(table_path, count).read(spark)
 
 
 def distinct_record_demand(records: DataFrame, table_path: str, checkpoint: str,
@@ -187,9 +195,10 @@ def distinct_record_demand(records: DataFrame, table_path: str, checkpoint: str,
                 .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
     totals = (record_requests(distinct).groupBy("location")
               .agg(F.count(F.lit(1)).alias("records")))
+    table = RunningTotalsTable(table_path, "records")
 
     def write(updated: DataFrame, epoch_id: int) -> None:
-        updated.write.mode("overwrite").parquet(f"{table_path}/seq={2 * epoch_id}")
+        table.write(updated, stream_seq(epoch_id))
     return _start(totals, checkpoint, trigger, None, "update", write,
                   state_partitions=state_partitions)
 

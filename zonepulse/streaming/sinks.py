@@ -42,31 +42,24 @@ def flush_seq(last_epoch_id: int) -> int:
     return 2 * last_epoch_id + 1
 
 
-class KeyedDemandTable:
-    """The keyed demand table: each location's count from its latest batch.
-
-    Stored as one folder per write (``seq=<n>``) holding only the locations
-    of that write, so a batch costs work in proportion to its own size. A
-    reader takes, per location, the row with the greatest batch_start (then
-    the greatest seq). :meth:`compact` folds all writes so far into a
-    snapshot (``_snapshots/upto=<n>``); readers then take the newest snapshot
-    and only the writes after it, which partition pruning skips to.
+class _WriteLogTable:
+    """A table kept as one folder per write (``seq=<n>``) plus snapshots.
+
+    Readers want one row per location from the latest write that touched
+    it. :meth:`compact` folds all writes so far into a snapshot
+    (``_snapshots/upto=<n>``); readers then take the newest complete
+    snapshot and only the writes after it, which partition pruning skips
+    to. Nothing is ever removed.
     """
 
+    schema = ""
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, counts: DataFrame, seq: int) -> None:
-        """Upsert ``counts`` (batch_start, location, demand_count) as write ``seq``."""
-        latest = F.max_by(F.struct("demand_count", "batch_start"), F.col("batch_start"))
-        rows = (counts.groupBy("location").agg(latest.alias("__l"))
-                .select("location", F.col("__l.demand_count").alias("demand_count"),
-                        F.col("__l.batch_start").alias("batch_start")))
-        rows.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
-
     def history(self, spark: SparkSession) -> DataFrame:
         """Every write, with its ``seq``."""
-        return spark.read.schema(KEYED_SCHEMA).parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path)
 
     def _snapshot_seq(self, spark: SparkSession) -> int | None:
         folder = f"{self.path}/_snapshots"
@@ -81,29 +74,17 @@ class KeyedDemandTable:
         upto = self._snapshot_seq(spark)
         if upto is None:
             return self.history(spark)
-        snapshot = spark.read.schema(KEYED_SCHEMA).parquet(
-            f"{self.path}/_snapshots/upto={upto}")
-        later = self.history(spark).where(F.col("seq") > upto)
-        return snapshot.unionByName(later)
+        snapshot = spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
+        return snapshot.unionByName(self.history(spark).where(F.col("seq") > upto))
 
     def _latest(self, spark: SparkSession) -> DataFrame:
-        order = F.struct(F.col("batch_start"), F.col("seq"))
-        row = F.struct(F.col("demand_count").alias("c"), F.col("batch_start").alias("b"),
-                       F.col("seq").alias("s"))
-        return (self.rows(spark).groupBy("location").agg(F.max_by(row, order).alias("__r"))
-                .select("location", F.col("__r.c").alias("demand_count"),
-                        F.col("__r.b").alias("batch_start"), F.col("__r.s").alias("seq")))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as readers see it: one row per location ever written."""
-        return self._latest(spark).drop("seq")
+        raise NotImplementedError
 
     def compact(self, spark: SparkSession) -> int | None:
         """Write the current table as a snapshot of all writes so far; return its seq.
 
-        Nothing is removed: older write folders stay for audit and are no
-        longer read. A crash during compaction leaves no ``_SUCCESS`` marker,
-        so readers ignore the partial snapshot.
+        A crash during compaction leaves no ``_SUCCESS`` marker, so readers
+        ignore the partial snapshot.
         """
         upto = self.history(spark).select(F.max("seq")).first()[0]
         if upto is None:
@@ -112,10 +93,65 @@ class KeyedDemandTable:
             f"{self.path}/_snapshots/upto={upto}")
         return upto
 
+
+class KeyedDemandTable(_WriteLogTable):
+    """The keyed demand table: each location's count from its latest batch.
+
+    A write holds only the locations of that write, so a batch costs work in
+    proportion to its own size. A reader takes, per location, the row with
+    the greatest batch_start (then the greatest seq).
+    """
+
+    schema = KEYED_SCHEMA
+
+    def write(self, counts: DataFrame, seq: int) -> None:
+        """Upsert ``counts`` (batch_start, location, demand_count) as write ``seq``."""
+        latest = F.max_by(F.struct("demand_count", "batch_start"), F.col("batch_start"))
+        rows = (counts.groupBy("location").agg(latest.alias("__l"))
+                .select("location", F.col("__l.demand_count").alias("demand_count"),
+                        F.col("__l.batch_start").alias("batch_start")))
+        rows.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        order = F.struct(F.col("batch_start"), F.col("seq"))
+        row = F.struct(F.col("demand_count").alias("c"), F.col("batch_start").alias("b"),
+                       F.col("seq").alias("s"))
+        return (self.rows(spark).groupBy("location").agg(F.max_by(row, order).alias("__r"))
+                .select("location", F.col("__r.c").alias("demand_count"),
+                        F.col("__r.b").alias("batch_start"), F.col("__r.s").alias("seq")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as readers see it: one row per location ever written."""
+        return self._latest(spark).drop("seq")
+
     def __call__(self, counts: DataFrame, seq: int) -> None:
         self.write(counts, seq)
 
 
+class RunningTotalsTable(_WriteLogTable):
+    """Per-location totals written by an update-mode stream; the latest write wins."""
+
+    def __init__(self, path: str, count: str = "demand_count"):
+        super().__init__(path)
+        self.count = count
+        self.schema = f"location STRING, {count} BIGINT, seq BIGINT"
+
+    def write(self, updated: DataFrame, seq: int) -> None:
+        """Store the totals updated by one batch as write ``seq``."""
+        updated.select("location", self.count).write.mode("overwrite").parquet(
+            f"{self.path}/seq={seq}")
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        row = F.struct(F.col(self.count).alias("c"), F.col("seq").alias("s"))
+        return (self.rows(spark).groupBy("location").agg(F.max_by(row, "seq").alias("__r"))
+                .select("location", F.col("__r.c").alias(self.count),
+                        F.col("__r.s").alias("seq")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per location with its latest total."""
+        return self._latest(spark).drop("seq")
+
+
 def ranked_report(counts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The ``n`` busiest locations of every batch with their report lines."""
     order = [F.col("demand_count").desc(), F.col("location").asc_nulls_last()]
