@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall clock for printing, AQE for partition
-# coalescing and skew splitting, ANSI arithmetic so overflow raises.
+# coalescing and skew splitting, ANSI arithmetic so overflow raises, RocksDB
+# for stream state, and no web UI (stage times come from the event log).
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
