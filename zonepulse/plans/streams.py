@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.split import token_count
 from zonepulse.operators.cells import to_cells
+from zonepulse.plans import lines, messages
+from zonepulse.plans.sqlparts import decoded, floor_ts, tokens
 from zonepulse.settings import HOUR_MICROS
-from zonepulse.plans.sqlparts import decoded, floor_ts, tokens, utc
 from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.streaming import pipelines
 from zonepulse.streaming.replay import arrival_stream, write_arrival_chunks
@@ -237,15 +238,10 @@ MESSAGES_TO_CONSOLE_SQL = _printed(_MESSAGE_BATCHES)
 LINES_TO_STORE_SQL = _latest(_LINE_BATCHES)
 MESSAGES_TO_STORE_SQL = _latest(_MESSAGE_BATCHES)
 
-READ_TOPIC_SQL = f"""
-SELECT key, value, topic, "partition", "offset", {utc('"timestamp"')} AS "timestamp",
-       timestampType
-FROM ride_messages
-"""
-
-READ_LINES_SQL = f"""
-SELECT file_name, value, CAST(len({tokens('value')}) AS BIGINT) AS tokens FROM request_lines
-"""
+# A stream of the stored records or lines delivers them unchanged, so the
+# batch readers' SQL states these results too.
+READ_TOPIC_SQL = messages.READ_TOPIC_SQL
+READ_LINES_SQL = lines.READ_LINES_SQL
 
 RUNNING_DEMAND_STREAM_SQL = f"""
 SELECT {decoded('value')} AS location, count(*) AS demand_count FROM ride_messages GROUP BY 1
