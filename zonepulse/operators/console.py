@@ -45,6 +45,7 @@ def preview(counts: DataFrame, n: int = PREVIEW_ROWS, by: Sequence[str] = ()) ->
         return format_report(ranked)
     order = [F.col("demand_count").desc(), F.col("location").asc_nulls_last()]
     top = counts.orderBy(*order).limit(n)
+    # The ranking window runs after the limit, over at most n rows.
     w = Window.orderBy(*order)
     return format_report(top.withColumn("rank", F.row_number().over(w).cast("int")))
 

@@ -149,6 +149,7 @@ def busiest(batches: DataFrame, n: int = 10, by: str = "requests",
             order: str = "batch_start") -> DataFrame:
     """The ``n`` rows with the largest ``by``, ties by ``order``, ranked 1..n."""
     top = batches.orderBy(F.col(by).desc(), F.col(order).asc()).limit(n)
+    # The ranking window runs after the limit, over at most n rows.
     w = Window.orderBy(F.col(by).desc(), F.col(order).asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
