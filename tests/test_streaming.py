@@ -320,3 +320,18 @@ def test_running_totals_compaction_keeps_latest_totals(spark, scratch):
     got = {r.location: r.demand_count for r in table.read(spark).collect()}
     assert got == {"a": 3, "b": 5, None: 1}
     assert table.rows(spark).count() == 4
+
+
+def test_read_topic_starts_each_named_partition_at_its_offset(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from zonepulse.plans import streams
+    base = f"{data_dir}/sf0.001"
+    stored = spark.read.parquet(f"{base}/ride_messages.parquet")
+    first = stored.where("`partition` = 0").select(F.min("offset")).first()[0]
+    start = first + 50
+    got = streams.read_topic(spark, base, starting_offsets={("trip-requests", 0): start})
+    assert got.where(f"`partition` = 0 AND `offset` < {start}").count() == 0
+    assert got.where("`partition` = 0").count() == \
+        stored.where(f"`partition` = 0 AND `offset` >= {start}").count()
+    assert got.where("`partition` <> 0").count() == stored.where("`partition` <> 0").count()
