@@ -2,6 +2,10 @@
 
     python -m zonepulse list
     python -m zonepulse run <job> <tables folder> [--out <parquet folder>] [--show N]
+                            [--chunk-minutes M]
+
+``--chunk-minutes`` replays a streaming job's table in arrival chunks of that
+length, one chunk per micro-batch, instead of one backfill micro-batch.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", default=None)
+    run.add_argument("--chunk-minutes", type=int, default=None,
+                     help="streaming jobs: replay in arrival chunks of this many minutes")
     args = parser.parse_args(argv)
 
     jobs = {name: fn for name, (fn, _sql) in JOBS.items()}
@@ -49,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; try 'list'", file=sys.stderr)
         return 2
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.tables)
+    if args.chunk_minutes and args.job in STREAM_JOBS:
+        result = STREAM_JOBS[args.job](spark, args.tables,
+                                       chunk_micros=args.chunk_minutes * 60_000_000)
+    else:
+        result = jobs[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
