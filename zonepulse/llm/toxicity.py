@@ -52,7 +52,7 @@ class ToxicityModel:
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, smoothing: float = 1.0,
-        penalty: float = 1e-4) -> ToxicityModel:
+        penalty: float = 3e-3) -> ToxicityModel:
     """Train on labelled texts. With one class only, every score is near its share."""
     width = 1 << BITS
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
