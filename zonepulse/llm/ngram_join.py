@@ -35,6 +35,7 @@ BLOCK_TEXTS = 400
 BLOCK_NGRAMS = 2_000_000
 # So many texts of a large branch are in each of its blocks and tie them together.
 ANCHORS = 8
+_PAGE_BITS = 32_768  # of a bitmap that Spark builds
 
 
 def order_factors(percent: int) -> np.ndarray:
@@ -168,6 +169,23 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, grams binary")
 
 
+def _likely_in(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents whose ids are among the members, and a few others.
+
+    The ids go into a bitmap by hash, about two bytes for each, so that it can
+    be broadcast long after a list of them could not, and the texts stay put.
+    """
+    ids = members.select("doc_id").distinct()
+    pages = math.ceil(16 * ids.count() / _PAGE_BITS) or 1
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(pages * _PAGE_BITS))
+    page, bit = F.floor(place / _PAGE_BITS).alias("page"), F.pmod(place, F.lit(_PAGE_BITS))
+    bitmap = ids.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    is_set = F.floor(byte.cast("long") / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))) % 2 == 1
+    return docs.withColumn("page", page).join(bitmap, "page").where(is_set) \
+        .select("doc_id", "text")
+
+
 def _joined(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each block: every linked text with the smallest id it reaches there."""
 
@@ -216,9 +234,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
               # Branches of several orders often hold the same texts; one is enough.
               .groupBy("texts", "ngrams", "low", "members").agg(F.min("branch").alias("branch")))
     members = written(rows.join(shared.select("branch", "texts", "ngrams"), "branch"), "branches")
-    wanted = members.select("doc_id").distinct()
-    grams = written(_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
-                    .dropDuplicates(["doc_id"]), "sets")
+    grams = written(_sets(_likely_in(docs.select("doc_id", "text"), members), size), "sets")
 
     parts = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("ngrams") / BLOCK_NGRAMS))
     members = members.withColumn("parts", parts)
