@@ -121,7 +121,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     shared = hashed.select(F.posexplode("cells").alias("table", "cell")) \
         .groupBy("table", "cell").count().where("count > 1") \
         .select("table", "cell", F.ceil(F.col("count") / BLOCK_VECTORS).alias("parts"))
-    blocks = pair_blocks(rows.join(shared, ["table", "cell"]), "parts", "vec_id")
+    # Sizes of exploded rows are underestimated, so no side may be broadcast by them.
+    blocks = pair_blocks(rows.join(shared.hint("merge"), ["table", "cell"]), "parts", "vec_id")
     links = written(map_groups(blocks, ["table", "cell", "block"], _compare(cosine),
                                "vec_id long, links long, root long"), "links")
     groups = connected_components(links, "vec_id", "root").withColumnRenamed("id", "vec_id")

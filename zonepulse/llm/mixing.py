@@ -122,7 +122,7 @@ def _positions(docs: DataFrame) -> DataFrame:
     inside = Window.partitionBy("number", "bucket").orderBy("doc_id", "size") \
         .rowsBetween(Window.unboundedPreceding, -1)
     return (dealt.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-            .join(offsets, ["number", "bucket"])
+            .join(F.broadcast(offsets), ["number", "bucket"])  # a row for 50,000 documents or a source
             .withColumn("start", F.col("base") + F.col("inside")).drop("base", "inside", "bucket"))
 
 
@@ -184,7 +184,9 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
              .withColumn("words", F.least(
                  "size", (F.col("block") + 1) * block_words - F.col("start")) - F.col("first"))
              .select("number", "block", "doc_id", "first", "words"))
-    pieces = _slots(docs, sources, block_words, seed).join(parts, ["number", "block"]) \
+    # Sizes of exploded rows are underestimated, so no side may be broadcast by them.
+    pieces = _slots(docs, sources, block_words, seed) \
+        .join(parts.hint("merge"), ["number", "block"]) \
         .select("shard", "slot", "pass", "doc_id", "first", "words")
     return listed.drop("number"), pieces
 
@@ -192,7 +194,7 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
 def words_taken(listed: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add ``taken``: the words that the mix takes of each document, repeats counted."""
     taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return listed.join(taken, "doc_id", "left") \
+    return listed.join(taken.hint("merge"), "doc_id", "left") \
         .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 

@@ -179,7 +179,8 @@ def _likely_in(docs: DataFrame, members: DataFrame) -> DataFrame:
     pages = math.ceil(16 * ids.count() / _PAGE_BITS) or 1
     place = F.pmod(F.xxhash64("doc_id"), F.lit(pages * _PAGE_BITS))
     page, bit = F.floor(place / _PAGE_BITS).alias("page"), F.pmod(place, F.lit(_PAGE_BITS))
-    bitmap = ids.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    # Written first, so that Spark knows its size before it decides to move the texts.
+    bitmap = written(ids.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits")), "bitmap")
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
     is_set = F.floor(byte.cast("long") / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))) % 2 == 1
     return docs.withColumn("page", page).join(bitmap, "page").where(is_set) \
@@ -233,7 +234,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
               .where("texts > 1")
               # Branches of several orders often hold the same texts; one is enough.
               .groupBy("texts", "ngrams", "low", "members").agg(F.min("branch").alias("branch")))
-    members = written(rows.join(shared.select("branch", "texts", "ngrams"), "branch"), "branches")
+    # Sizes of exploded rows are underestimated, so no side may be broadcast by them.
+    members = written(rows.join(shared.select("branch", "texts", "ngrams").hint("merge"), "branch"),
+                      "branches")
     grams = written(_sets(_likely_in(docs.select("doc_id", "text"), members), size), "sets")
 
     parts = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("ngrams") / BLOCK_NGRAMS))
