@@ -22,28 +22,37 @@ def ts(*args):
     return dt.datetime(*args, tzinfo=UTC)
 
 
-def test_socket_sample_report(spark):
-    lines = spark.createDataFrame([("downtown, airport, suburb",)], "value string")
+def test_report_keeps_spaces_after_commas(spark):
+    lines = spark.createDataFrame([("Pier 4, Mill Lane,Pier 4",)], "value string")
     counts = demand.count_demand(split_requests(lines, keep=(), position=None))
     got = sorted(r.line for r in console.format_report(counts).collect())
-    assert got == sorted(["Location: downtown - Demand Count: 1",
-                          "Location:  airport - Demand Count: 1",
-                          "Location:  suburb - Demand Count: 1"])
+    assert got == ["Location:  Mill Lane - Demand Count: 1", "Location: Pier 4 - Demand Count: 2"]
 
 
-def test_topic_sample_counts_and_text_cells(spark):
-    names = ["downtown", "airport", "suburb", "station"]
-    msgs = spark.createDataFrame([(None, bytearray(names[i % 4].encode()))
-                                  for i in range(10)], "key binary, value binary")
+def test_topic_counts_and_text_cells(spark):
+    values = [b"Pier 4"] * 11 + [b"Mill Lane, east"] + [b"\xc3\x98ster"] * 2
+    msgs = spark.createDataFrame([(None, bytearray(v)) for v in values], "key binary, value binary")
     counts = demand.count_demand(message_requests(msgs, keep=()))
     assert {r.location: r.demand_count for r in counts.collect()} == {
-        "downtown": 3, "airport": 3, "suburb": 2, "station": 2}
+        "Pier 4": 11, "Mill Lane, east": 1, "\u00d8ster": 2}
     cells, rejects = to_cells(counts, "text")
     got = {r.row_key_hex: r.value_hex for r in cells_as_hex(cells).collect()}
-    assert got[b"downtown".hex().upper()] == "33" and got[b"suburb".hex().upper()] == "32"
+    assert got[b"Pier 4".hex().upper()] == "3131" and got["C39873746572"] == "32"
     assert rejects.count() == 0
 
 
+def test_headers_and_counts_beyond_range(spark):
+    # Made-up log lines with numbers that no timestamp or BIGINT can hold.
+    log = spark.createDataFrame(
+        [(1, "a", "Time: 9000000000000000000 ms"), (2, "a", "Location: x - Demand Count: 2"),
+         (3, "a", "Location: y - Demand Count: 99999999999999999999")],
+        "line_no long, log_name string, line string")
+    rows = console.attribute_reports(log).collect()
+    assert [(r.location, r.batch_time) for r in rows] == [("x", None)]
+    kinds = [r.kind for r in console.classify_lines(log).orderBy("line_no").collect()]
+    assert kinds == ["header", "report", "report"]
+
+
 def test_count_keeps_null_and_empty_groups(spark):
     df = spark.createDataFrame([(None,), (None,), ("",), ("a",), ("A",), (" a",)],
                                "location string")

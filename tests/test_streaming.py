@@ -52,10 +52,8 @@ def run_lines_to_store(spark, src, run, raise_once_after=None):
                 raise RuntimeError("simulated failure after the table write")
         sinks.append(fail_once)
     query = pipelines.stream_batch_demand(pipelines.line_requests(lines), "received_at", sinks,
-                                          f"{run}/checkpoint", lateness="0 seconds",
-                                          trigger=ONCE)
+                                          f"{run}/checkpoint", trigger=ONCE)
     query.awaitTermination()
-    pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [sinks_table])
     return sinks_table
 
 
@@ -87,9 +85,9 @@ def test_console_prints_each_batch_under_its_header(spark, scratch):
     lines = read_lines(spark, f"{scratch}/src", max_files_per_trigger=1, arrival="file")
     out = io.StringIO()
     query, report = pipelines.lines_to_console(lines, f"{scratch}/cp", out, f"{scratch}/report",
-                                               lateness="0 seconds", trigger=ONCE)
+                                               lateness_ms=0, trigger=ONCE)
     query.awaitTermination()
-    pipelines.flush_open_batches(spark, query, f"{scratch}/cp", [report])
+    report.finish(spark)
     text = out.getvalue()
     rule = "-" * 43
     assert (f"{rule}\nTime: {(T0 + 10) * 1000} ms\n{rule}\n"
@@ -180,9 +178,67 @@ def test_router_drops_exactly_what_the_window_count_drops(spark, scratch):
     assert set(emitted) | set(open_state) == {"a", "b", "c", "d", "f"}
 
 
+def record(offset, seconds, name=b"downtown"):
+    return (None, name, "t", 0, offset, at(seconds), 0)
+
+
+RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+def test_records_count_however_late_and_batches_print_once(spark, scratch):
+    from zonepulse.sources.tables import SCHEMAS
+    src = f"{scratch}/src"
+    # Made-up records: the third file brings one that is a day late and one for a known batch.
+    files = [[record(0, 90_000), record(1, 90_001)], [record(2, 95_000, b"airport")],
+             [record(3, 5), record(4, 90_002), record(5, 95_001, b"airport")]]
+    out = io.StringIO()
+
+    def run():
+        stream = (spark.readStream.schema(SCHEMAS["ride_messages"])
+                  .option("maxFilesPerTrigger", "1").parquet(src))
+        query, report, table = pipelines.messages_to_store(
+            stream, f"{scratch}/table", f"{scratch}/cp", out, f"{scratch}/report", trigger=ONCE)
+        query.awaitTermination()
+        report.finish(spark)
+        return {r.location: r.demand_count for r in table.read(spark).collect()}
+
+    _write_parquet_files(src, files[:2], RECORD_COLUMNS)
+    assert run() == {"downtown": 2, "airport": 1}
+    printed = out.getvalue()
+    assert printed.count("Time: ") == 2
+    assert run() == {"downtown": 2, "airport": 1} and out.getvalue() == printed
+    _write_parquet_files(src, files[2:], RECORD_COLUMNS, first=2)
+    assert run() == {"downtown": 3, "airport": 2}
+    assert out.getvalue() == printed
+    parts = spark.read.parquet(f"{scratch}/report/counts")
+    assert parts.selectExpr("sum(demand_count)").first()[0] == 6
+
+
+def test_distinct_record_first_seen_a_day_late_counts_once(spark, scratch):
+    from zonepulse.sources.tables import SCHEMAS
+    src = f"{scratch}/src"
+    _write_parquet_files(src, [[record(0, 200_000)], [record(1, 5)], [record(1, 5)]], RECORD_COLUMNS)
+    stream = (spark.readStream.schema(SCHEMAS["ride_messages"])
+              .option("maxFilesPerTrigger", "1").parquet(src))
+    pipelines.distinct_record_demand(stream, f"{scratch}/dist", f"{scratch}/cp",
+                                     trigger=ONCE).awaitTermination()
+    assert pipelines.read_running_totals(spark, f"{scratch}/dist", "records").first().records == 2
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, data_dir, scratch):
+    from zonepulse.plans import streams
+    base = f"{data_dir}/sf0.001"
+    for table in ("ride_messages", "request_lines"):
+        spark.read.parquet(f"{base}/{table}.parquet").repartition(3) \
+            .write.parquet(f"{scratch}/{table}.parquet")
+    for job in (streams.messages_to_store, streams.lines_to_console, streams.read_lines):
+        whole, parts = job(spark, base).collect(), job(spark, scratch).collect()
+        assert whole and sorted(map(repr, whole)) == sorted(map(repr, parts))
+
+
 def test_running_and_distinct_totals_survive_restart(spark, scratch):
-    names = ["downtown", "airport", "suburb", "station"]
-    msgs = [(None, names[i % 4].encode(), "t", 0, i, at(i), 0) for i in range(10)]
+    places = [b"Pier 4", b"Pier 4", b"Mill Lane", b"Old Mint", b"Pier 4", b"Mill Lane", b"Pier 4"]
+    msgs = [record(offset, 3 * offset, place) for offset, place in enumerate(places)]
     msgs.append(msgs[3])  # a redelivered record
     cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
     schema = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
@@ -207,8 +263,8 @@ def test_running_and_distinct_totals_survive_restart(spark, scratch):
     distinct = {r.location: r.records
                 for r in pipelines.read_running_totals(spark, f"{scratch}/dist", "records")
                 .collect()}
-    assert running == {"downtown": 3, "airport": 3, "suburb": 2, "station": 3}
-    assert distinct == {"downtown": 3, "airport": 3, "suburb": 2, "station": 2}
+    assert running == {"Pier 4": 4, "Mill Lane": 2, "Old Mint": 2}
+    assert distinct == {"Pier 4": 4, "Mill Lane": 2, "Old Mint": 1}
 
 
 def test_arrival_chunked_replay_equals_single_backfill(spark, data_dir):
@@ -243,9 +299,9 @@ def test_report_text_written_by_executors_matches_printed_text(spark, scratch):
     lines = read_lines(spark, f"{scratch}/src", max_files_per_trigger=1, arrival="file")
     out = io.StringIO()
     query, report = pipelines.lines_to_console(lines, f"{scratch}/cp", out, f"{scratch}/report",
-                                               lateness="0 seconds", trigger=ONCE)
+                                               lateness_ms=0, trigger=ONCE)
     query.awaitTermination()
-    pipelines.flush_open_batches(spark, query, f"{scratch}/cp", [report])
+    report.finish(spark)
     written = [r.value for r in spark.read.text(f"{scratch}/report/text").collect()]
     printed = out.getvalue().split("\n")[:-1]
     assert sorted(written) == sorted(printed)

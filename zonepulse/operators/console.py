@@ -17,6 +17,7 @@ from zonepulse.functions.report import (
     HEADER_PATTERN,
     RULE_PATTERN,
     header_millis,
+    is_report_line,
     report_count,
     report_line,
     report_location,
@@ -74,10 +75,16 @@ def classify_lines(log: DataFrame, line: str = "line") -> DataFrame:
         .when(clean == "...", "overflow")
         .when(clean.rlike(RULE_PATTERN), "rule")
         .when(clean.rlike(HEADER_PATTERN), "header")
-        .when(report_count(clean).isNotNull(), "report")
+        .when(is_report_line(clean), "report")
         .otherwise("noise"))
 
 
+def time_of_header(millis: str) -> F.Column:
+    """A header's batch time; NULL when no timestamp can hold the number."""
+    held = F.abs(F.col(millis).cast("double")) < 9.2e15
+    return F.when(held, F.timestamp_millis(F.when(held, F.col(millis))))
+
+
 def attribute_reports(log: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Report lines with the batch time of the nearest earlier header of their log.
 
@@ -93,7 +100,7 @@ def attribute_reports(log: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> Data
     reports = parse_report(filled)
     return (reports.where(F.col("__batch_ms").isNotNull())
             .select("log_name", "line_no",
-                    F.timestamp_millis(F.col("__batch_ms")).alias("batch_time"),
+                    time_of_header("__batch_ms").alias("batch_time"),
                     "location", "demand_count"))
 
 
@@ -187,6 +194,6 @@ def header_gaps(log: DataFrame, interval_ms: int = 10_000,
     gap = F.col("__ms") - F.col("__prev_ms")
     return (paired.where(gap > interval_ms)
             .select("log_name", "line_no",
-                    F.timestamp_millis("__prev_ms").alias("previous_batch_time"),
-                    F.timestamp_millis("__ms").alias("batch_time"),
+                    time_of_header("__prev_ms").alias("previous_batch_time"),
+                    time_of_header("__ms").alias("batch_time"),
                     ((gap / F.lit(interval_ms)).cast("long") - 1).alias("missing_batches")))

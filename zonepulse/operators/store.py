@@ -23,9 +23,8 @@ def latest_demand(history: DataFrame, order: str = "batch_id", location: str = "
     The aggregation is partial on the map side, so a location present in
     every batch sends one candidate row per task.
     """
-    latest = F.max_by(F.struct(F.col(count).alias("c"), F.col(order).alias("o")), F.col(order))
-    return (history.groupBy(location).agg(latest.alias("__l"))
-            .select(location, F.col("__l.c").alias(count), F.col("__l.o").alias(order)))
+    return history.groupBy(location).agg(F.max_by(count, order).alias(count),
+                                         F.max(order).alias(order))
 
 
 def upsert(stored: DataFrame, new: DataFrame, order: str = "batch_id",
@@ -69,7 +68,7 @@ def stale_locations(history: DataFrame, max_age_batches: int = 360) -> DataFrame
 
 def distinct_rows(history: DataFrame) -> DataFrame:
     """One row per (location, batch_id); replayed copies are identical."""
-    return history.dropDuplicates(["location", "batch_id"])
+    return history.distinct()
 
 
 def demand_change(history: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def demand_change(history: DataFrame) -> DataFrame:
     The window holds one row per batch a location appeared in, which is
     bounded by the number of batches, not by the number of requests.
     """
-    rows = distinct_rows(history).select("location", "batch_id", "demand_count")
+    rows = distinct_rows(history.select("location", "batch_id", "demand_count"))
     w = Window.partitionBy("location").orderBy("batch_id")
     prev = F.lag(F.struct(F.col("batch_id").alias("b"), F.col("demand_count").alias("c"))).over(w)
     return (rows.withColumn("__p", prev)
@@ -158,7 +157,7 @@ def write_latency(history: DataFrame, interval_micros: int = BATCH_MICROS,
     """
     from zonepulse.operators.approx import nearest_rank_percentiles
 
-    rows = distinct_rows(history).select(
+    rows = distinct_rows(history.select("location", "batch_id", "written_at")).select(
         "batch_id",
         utc_day(F.timestamp_micros(F.lit(origin_micros) + F.col("batch_id")
                                    * F.lit(interval_micros))).alias("day"),

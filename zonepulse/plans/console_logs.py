@@ -118,8 +118,7 @@ p AS (SELECT *, {clean("line")} AS c FROM l)
 SELECT line_no, log_name, line FROM p
 WHERE NOT (c = '' OR c = '...' OR regexp_full_match(c, '-+')
            OR regexp_full_match(c, 'Time: [0-9]+ ms')
-           OR (regexp_matches(c, '{REPORT_RE}')
-               AND TRY_CAST(regexp_extract(c, '{REPORT_RE}', 2) AS BIGINT) IS NOT NULL))
+           OR regexp_matches(c, '{REPORT_RE}'))
 """
 
 STORE_FROM_CONSOLE_SQL = f"""

@@ -80,7 +80,8 @@ def preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def export_cells(counts: DataFrame, encoding: str, folder: str) -> DataFrame:
     """Write cells and their rejects side by side under ``folder``; return the cells."""
-    cells, rejects = to_cells(counts, encoding)
+    # Written once, so that the two outputs do not count the requests twice.
+    cells, rejects = to_cells(write_table(counts, f"{folder}/counts"), encoding)
     write_table(rejects, f"{folder}/rejects")
     return write_table(cells, f"{folder}/cells")
 

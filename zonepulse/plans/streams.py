@@ -2,13 +2,13 @@
 
 By default a job streams the stored table file itself, as a backfill would:
 the file source hands it over in one micro-batch, the job runs to the end
-(``availableNow``), flushes batches still open, and returns what its sinks
+(``availableNow``), prints batches still open, and returns what its sinks
 received. With ``chunk_micros`` the table is first written back chunk by
 chunk in arrival order and streamed one chunk per micro-batch, as a live
 feed would have delivered it; results are the same either way. Checkpoints
-and outputs go to a new folder under the shared folder for every run. The
-console report is written by executors as rows and text under that folder;
-pass ``out`` to also print it.
+and outputs go to a new folder under the shared folder for every run, or to
+``run_folder``, from which the next call with the same folder resumes. The
+console report is printed, and written by executors as rows and text there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from zonepulse.settings import HOUR_MICROS
 from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.streaming import pipelines
 from zonepulse.streaming.replay import arrival_stream, write_arrival_chunks
-from zonepulse.workspace import new_folder
+from zonepulse.workspace import is_folder, new_folder
 
 ONCE = {"availableNow": True}
 
@@ -37,6 +37,10 @@ def state_partitions(spark: SparkSession) -> int:
 def _replay(spark: SparkSession, base: str, table: str, order_col: str,
             chunk_micros: int | None, run: str) -> DataFrame:
     if chunk_micros is None:
+        path = f"{base}/{table}.parquet"
+        if is_folder(spark, path):
+            return spark.readStream.schema(SCHEMAS[table]).parquet(path)
+        # A stream path must be a folder, so a single file is picked by its name.
         return (spark.readStream.schema(SCHEMAS[table])
                 .option("pathGlobFilter", f"{table}.parquet")
                 .parquet(base))
@@ -52,63 +56,60 @@ def _finish(query) -> None:
 
 
 def lines_to_console(spark: SparkSession, base: str, out=None,
-                     chunk_micros: int | None = None) -> DataFrame:
+                     chunk_micros: int | None = None,
+                     run_folder: str | None = None) -> DataFrame:
     """Stream request lines; every printed report row of every arrival batch."""
-    run = new_folder(spark, "lines_to_console")
+    run = run_folder or new_folder(spark, "lines_to_console")
     lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     query, report = pipelines.lines_to_console(lines, f"{run}/checkpoint", out,
-                                               f"{run}/report", trigger=ONCE,
-                                               echo=out is not None,
-                                               state_partitions=state_partitions(spark))
+                                               f"{run}/report", trigger=ONCE)
     _finish(query)
-    pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report])
+    report.finish(spark)
     return report.table(spark)
 
 
-def lines_to_store(spark: SparkSession, base: str, chunk_micros: int | None = None) -> DataFrame:
+def lines_to_store(spark: SparkSession, base: str, chunk_micros: int | None = None,
+                   run_folder: str | None = None) -> DataFrame:
     """Stream request lines into the keyed table; export it as int32 cells; the final table."""
-    run = new_folder(spark, "lines_to_store")
+    run = run_folder or new_folder(spark, "lines_to_store")
     lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
     query, table = pipelines.lines_to_store(lines, f"{run}/table", f"{run}/checkpoint",
-                                            trigger=ONCE,
-                                            state_partitions=state_partitions(spark))
+                                            trigger=ONCE)
     _finish(query)
-    pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [table])
     final = table.read(spark)
     cells, rejects = to_cells(final, "int32")
-    cells.write.parquet(f"{run}/cells")
-    rejects.write.parquet(f"{run}/cell_rejects")
+    cells.write.mode("overwrite").parquet(f"{run}/cells")
+    rejects.write.mode("overwrite").parquet(f"{run}/cell_rejects")
     return final
 
 
 def messages_to_store(spark: SparkSession, base: str, out=None,
-                      chunk_micros: int | None = None) -> DataFrame:
+                      chunk_micros: int | None = None,
+                      run_folder: str | None = None) -> DataFrame:
     """Stream topic records: report per batch, upsert the keyed table, export text cells."""
-    run = new_folder(spark, "messages_to_store")
+    run = run_folder or new_folder(spark, "messages_to_store")
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query, report, table = pipelines.messages_to_store(
-        records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE,
-        echo=out is not None, state_partitions=state_partitions(spark))
+        records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE)
     _finish(query)
-    pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report, table])
+    report.finish(spark)
     final = table.read(spark)
     cells, rejects = to_cells(final, "text")
-    cells.write.parquet(f"{run}/cells")
-    rejects.write.parquet(f"{run}/cell_rejects")
+    cells.write.mode("overwrite").parquet(f"{run}/cells")
+    rejects.write.mode("overwrite").parquet(f"{run}/cell_rejects")
     return final
 
 
 def messages_to_console(spark: SparkSession, base: str, out=None,
-                        chunk_micros: int | None = None) -> DataFrame:
+                        chunk_micros: int | None = None,
+                        run_folder: str | None = None) -> DataFrame:
     """Stream topic records; every printed report row of every arrival batch."""
-    run = new_folder(spark, "messages_to_console")
+    run = run_folder or new_folder(spark, "messages_to_console")
     records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
     query, report = pipelines.messages_to_console(records, f"{run}/checkpoint", out,
-                                                  f"{run}/report", trigger=ONCE,
-                                                  echo=out is not None,
-                                                  state_partitions=state_partitions(spark))
+                                                  f"{run}/report", trigger=ONCE)
     _finish(query)
-    pipelines.flush_open_batches(spark, query, f"{run}/checkpoint", [report])
+    report.finish(spark)
     return report.table(spark)
 
 

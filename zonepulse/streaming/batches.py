@@ -1,43 +1,25 @@
-"""Closed arrival batches of a request stream.
+"""Counts of arrival batches within one micro-batch of a stream.
 
-A trigger is not a window: Structured Streaming skips idle triggers and
-takes a larger batch after a slow one. Counting by the arrival-time column
-instead makes every 10-second batch the same however triggers fall. Counts
-for a batch are kept in the state store until the watermark (latest arrival
-seen minus ``lateness``) passes the batch end, then emitted once, complete.
+A trigger is not a window: Structured Streaming skips idle triggers and takes
+a larger batch after a slow one. Counting by the arrival-time column makes
+every 10-second batch the same however triggers fall. A micro-batch may hold
+only a part of an arrival batch; the sinks add the parts up, so a record
+counts however late it is delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.settings import BATCH_INTERVAL
+from zonepulse.functions.timebuckets import epoch_floor
+from zonepulse.settings import BATCH_MICROS
 
 
-def closed_batch_counts(requests: DataFrame, arrival: str, lateness: str = "10 minutes",
-                        interval: str = BATCH_INTERVAL, location: str = "location") -> DataFrame:
-    """Streaming counts per (arrival batch, location), each emitted once when closed.
-
-    Output columns: batch_start, location, demand_count (append mode).
-    """
-    return (requests.withWatermark(arrival, lateness)
-            .groupBy(F.window(arrival, interval), F.col(location))
-            .agg(F.count(F.lit(1)).alias("demand_count"))
-            .select(F.col("window.start").alias("batch_start"),
-                    F.col(location).alias("location"), "demand_count"))
-
-
-def open_batch_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of batches still held open in a closed-batch stream's state.
-
-    At the end of a finite input the watermark never passes the last
-    batches. Reading the stream's state store returns them, so a replay can
-    still deliver every batch.
-    """
-    state = spark.read.format("statestore").load(f"{checkpoint}")
-    key_fields = state.schema["key"].dataType.fieldNames()
-    window_field, location_field = key_fields[0], key_fields[1]
-    return state.select(F.col(f"key.{window_field}.start").alias("batch_start"),
-                        F.col(f"key.{location_field}").alias("location"),
-                        F.col("value.count").alias("demand_count"))
+def batch_parts(requests: DataFrame, arrival: str, interval_micros: int = BATCH_MICROS,
+                location: str = "location") -> DataFrame:
+    """Requests per arrival batch and location: batch_start, location, demand_count."""
+    return (requests.where(F.col(arrival).isNotNull())
+            .groupBy(epoch_floor(arrival, interval_micros).alias("batch_start"),
+                     F.col(location).alias("location"))
+            .agg(F.count(F.lit(1)).alias("demand_count")))

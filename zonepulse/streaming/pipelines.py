@@ -18,16 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.timebuckets import epoch_floor
 from zonepulse.operators.ingest import message_requests, split_requests
-from zonepulse.settings import BATCH_INTERVAL
+from zonepulse.settings import BATCH_MICROS
 from zonepulse.workspace import path_exists
-from zonepulse.streaming.batches import closed_batch_counts, open_batch_counts
+from zonepulse.streaming.batches import batch_parts
 from zonepulse.streaming.sinks import (
+    LATENESS_MS,
     ConsoleReport,
     KeyedDemandTable,
     RunningTotalsTable,
     Sink,
     fan_out,
-    flush_seq,
     stream_seq,
 )
 
@@ -76,86 +76,55 @@ def record_requests(records: DataFrame) -> DataFrame:
 
 
 def stream_batch_demand(requests: DataFrame, arrival: str, sinks: Sequence[Sink],
-                        checkpoint: str, lateness: str = "10 minutes",
-                        trigger: dict | None = None, name: str | None = None,
-                        state_partitions: int | None = None,
-                        interval: str = BATCH_INTERVAL) -> StreamingQuery:
-    """Count requests per location per closed arrival batch and feed every sink.
-
-    ``interval`` is the batch length; console sinks must be built with the
-    same length so their headers print the right batch end.
-    """
-    counts = closed_batch_counts(requests, arrival, lateness, interval)
-    return _start(counts, checkpoint, trigger, name, "append", fan_out(list(sinks)),
-                  state_partitions=state_partitions)
-
-
-def flush_open_batches(spark: SparkSession, query: StreamingQuery, checkpoint: str,
-                       sinks: Sequence[Sink]) -> None:
-    """Deliver the batches a finished stream still holds open to every sink.
+                        checkpoint: str, trigger: dict | None = None, name: str | None = None,
+                        interval_micros: int = BATCH_MICROS) -> StreamingQuery:
+    """Count requests per location per arrival batch and feed every sink.
 
-    Meant for the end of a finite input (``availableNow``). The batches stay
-    in the state store; if the stream resumes they are emitted again when
-    closed, under a later sequence number, and replace these rows.
+    Keeps no state: each micro-batch hands over its part of the counts, and
+    the sinks add up the parts of an arrival batch.
     """
-    progress = [p for p in query.recentProgress if p.get("batchId") is not None]
-    if not progress:
-        return
-    last_epoch = max(p["batchId"] for p in progress)
-    counts = open_batch_counts(spark, checkpoint).persist()
-    try:
-        for sink in sinks:
-            sink(counts, flush_seq(last_epoch))
-    finally:
-        counts.unpersist()
+    deliver = fan_out(list(sinks))
+
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        deliver(batch_parts(batch, arrival, interval_micros), epoch_id)
+    return _start(requests, checkpoint, trigger, name, "append", count)
 
 
 def lines_to_console(lines: DataFrame, checkpoint: str, out: TextIO | None = None,
-                     report_path: str | None = None, lateness: str = "10 minutes",
-                     trigger: dict | None = None, echo: bool = True,
-                     state_partitions: int | None = None
-                     ) -> tuple[StreamingQuery, ConsoleReport]:
+                     report_path: str | None = None, lateness_ms: int = LATENESS_MS,
+                     trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a line stream."""
-    report = ConsoleReport(out, report_path, echo=echo)
-    query = stream_batch_demand(line_requests(lines), "received_at", [report], checkpoint,
-                                lateness, trigger, state_partitions=state_partitions)
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
+    query = stream_batch_demand(line_requests(lines), "received_at", [report], checkpoint, trigger)
     return query, report
 
 
 def lines_to_store(lines: DataFrame, table_path: str, checkpoint: str,
-                   lateness: str = "10 minutes", trigger: dict | None = None,
-                   state_partitions: int | None = None
-                   ) -> tuple[StreamingQuery, KeyedDemandTable]:
+                   trigger: dict | None = None) -> tuple[StreamingQuery, KeyedDemandTable]:
     """Upsert every arrival batch's counts from a line stream into the keyed table."""
     table = KeyedDemandTable(table_path)
-    query = stream_batch_demand(line_requests(lines), "received_at", [table], checkpoint,
-                                lateness, trigger, state_partitions=state_partitions)
+    query = stream_batch_demand(line_requests(lines), "received_at", [table], checkpoint, trigger)
     return query, table
 
 
 def messages_to_store(records: DataFrame, table_path: str, checkpoint: str,
                       out: TextIO | None = None, report_path: str | None = None,
-                      lateness: str = "10 minutes", trigger: dict | None = None,
-                      echo: bool = True, state_partitions: int | None = None
+                      lateness_ms: int = LATENESS_MS, trigger: dict | None = None
                       ) -> tuple[StreamingQuery, ConsoleReport, KeyedDemandTable]:
-    """Print each batch's report, then upsert the same counts into the keyed table."""
-    report = ConsoleReport(out, report_path, echo=echo)
+    """Print each batch's report and upsert the same counts into the keyed table."""
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
     table = KeyedDemandTable(table_path)
     query = stream_batch_demand(record_requests(records), "timestamp", [report, table],
-                                checkpoint, lateness, trigger,
-                                state_partitions=state_partitions)
+                                checkpoint, trigger)
     return query, report, table
 
 
 def messages_to_console(records: DataFrame, checkpoint: str, out: TextIO | None = None,
-                        report_path: str | None = None, lateness: str = "10 minutes",
-                        trigger: dict | None = None, echo: bool = True,
-                        state_partitions: int | None = None
-                        ) -> tuple[StreamingQuery, ConsoleReport]:
+                        report_path: str | None = None, lateness_ms: int = LATENESS_MS,
+                        trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a record stream."""
-    report = ConsoleReport(out, report_path, echo=echo)
-    query = stream_batch_demand(record_requests(records), "timestamp", [report], checkpoint,
-                                lateness, trigger, state_partitions=state_partitions)
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
+    query = stream_batch_demand(record_requests(records), "timestamp", [report], checkpoint, trigger)
     return query, report
 
 
@@ -183,16 +152,14 @@ def read_running_totals(spark: SparkSession, table_path: str, count: str = "dema
 
 
 def distinct_record_demand(records: DataFrame, table_path: str, checkpoint: str,
-                           lateness: str = "4 hours", trigger: dict | None = None,
+                           trigger: dict | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Records per location, each record identity counted once across batches.
 
-    Seen identities are kept in state until the record-time watermark passes
-    them; copies of a record are identical, record time included, so a copy
-    delivered within ``lateness`` is recognised and dropped.
+    Every identity seen stays in state, so a record counts once however late
+    it or a copy of it is delivered. Keep that state in RocksDB, on disk.
     """
-    distinct = (records.withWatermark("timestamp", lateness)
-                .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    distinct = records.dropDuplicates(["topic", "partition", "offset"])
     totals = (record_requests(distinct).groupBy("location")
               .agg(F.count(F.lit(1)).alias("records")))
     table = RunningTotalsTable(table_path, "records")

@@ -1,7 +1,7 @@
 """Sinks for per-batch demand counts, used inside ``foreachBatch``.
 
 Every write is keyed by a sequence number: twice the epoch id for a stream
-batch, and one more for the end-of-input flush after that epoch. A replayed
+batch, and one more for the end of the input after that epoch. A replayed
 epoch overwrites its own folder, so restarts never double-count, and a
 later write always outranks an earlier one.
 """
@@ -25,9 +25,15 @@ from zonepulse.settings import (
     PREVIEW_ROWS,
 )
 
+# An arrival batch is printed once records this much newer have arrived.
+LATENESS_MS = 600_000
+# So many batches of one trigger are printed; files hold the whole report.
+ECHO_BATCHES = 60
+
 Sink = Callable[[DataFrame, int], None]
 
 KEYED_SCHEMA = "location STRING, demand_count BIGINT, batch_start TIMESTAMP, seq BIGINT"
+COUNTS_SCHEMA = "batch_start TIMESTAMP, location STRING, demand_count BIGINT, seq BIGINT"
 REPORT_SCHEMA = ("batch_start TIMESTAMP, rank INT, location STRING, demand_count BIGINT, "
                  "line STRING, batch_locations BIGINT, seq BIGINT")
 
@@ -37,11 +43,6 @@ def stream_seq(epoch_id: int) -> int:
     return 2 * epoch_id
 
 
-def flush_seq(last_epoch_id: int) -> int:
-    """Sequence number of the flush that follows ``last_epoch_id``."""
-    return 2 * last_epoch_id + 1
-
-
 class _WriteLogTable:
     """A table kept as one folder per write (``seq=<n>``) plus snapshots.
 
@@ -98,27 +99,27 @@ class KeyedDemandTable(_WriteLogTable):
     """The keyed demand table: each location's count from its latest batch.
 
     A write holds only the locations of that write, so a batch costs work in
-    proportion to its own size. A reader takes, per location, the row with
-    the greatest batch_start (then the greatest seq).
+    proportion to its own size. An arrival batch can come in parts, in several
+    writes; a reader adds them up and takes each location's latest batch.
     """
 
     schema = KEYED_SCHEMA
 
     def write(self, counts: DataFrame, seq: int) -> None:
         """Upsert ``counts`` (batch_start, location, demand_count) as write ``seq``."""
-        latest = F.max_by(F.struct("demand_count", "batch_start"), F.col("batch_start"))
-        rows = (counts.groupBy("location").agg(latest.alias("__l"))
-                .select("location", F.col("__l.demand_count").alias("demand_count"),
-                        F.col("__l.batch_start").alias("batch_start")))
+        rows = counts.groupBy("location").agg(
+            F.max_by("demand_count", "batch_start").alias("demand_count"),
+            F.max("batch_start").alias("batch_start"))
         rows.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
 
     def _latest(self, spark: SparkSession) -> DataFrame:
-        order = F.struct(F.col("batch_start"), F.col("seq"))
-        row = F.struct(F.col("demand_count").alias("c"), F.col("batch_start").alias("b"),
-                       F.col("seq").alias("s"))
-        return (self.rows(spark).groupBy("location").agg(F.max_by(row, order).alias("__r"))
-                .select("location", F.col("__r.c").alias("demand_count"),
-                        F.col("__r.b").alias("batch_start"), F.col("__r.s").alias("seq")))
+        batches = self.rows(spark).groupBy("location", "batch_start").agg(
+            F.sum("demand_count").alias("demand_count"), F.max("seq").alias("seq"))
+        return batches.groupBy("location").agg(
+            F.max_by("demand_count", "batch_start").alias("demand_count"),
+            F.max_by("seq", "batch_start").alias("seq"),
+            F.max("batch_start").alias("batch_start")) \
+            .select("location", "demand_count", "batch_start", "seq")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as readers see it: one row per location ever written."""
@@ -155,11 +156,10 @@ class RunningTotalsTable(_WriteLogTable):
 def ranked_report(counts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The ``n`` busiest locations of every batch with their report lines."""
     order = [F.col("demand_count").desc(), F.col("location").asc_nulls_last()]
-    per_batch = Window.partitionBy("batch_start")
-    return (counts
-            .withColumn("batch_locations", F.count(F.lit(1)).over(per_batch))
-            .withColumn("rank", F.row_number().over(per_batch.orderBy(*order)).cast("int"))
-            .where(F.col("rank") <= n)
+    per_batch = Window.partitionBy("batch_start").orderBy(*order)
+    locations = counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("batch_locations"))
+    return (counts.withColumn("rank", F.row_number().over(per_batch).cast("int"))
+            .where(F.col("rank") <= n).join(locations, "batch_start")
             .select("batch_start", "rank", "location", "demand_count",
                     report_line("location", "demand_count").alias("line"),
                     "batch_locations"))
@@ -173,33 +173,63 @@ class ConsoleReport:
     line. Blocks are rendered inside Spark, one string per batch of at most
     ``n`` lines.
 
-    With ``echo`` the blocks are printed to ``out`` (standard output by
-    default), pulled to the driver one partition at a time; that suits a
-    live stream, whose batch is ten lines. When ``path`` is given, executors
-    also write the printed rows as a table (``rows/seq=<n>``) and the
-    rendered text as text files (``text/seq=<n>``), so a large backfill keeps
-    its whole report without passing it through the driver.
+    Every write adds its part of the counts under ``path``. A batch is printed
+    once, when ``lateness_ms`` of newer arrivals have followed it or when
+    :meth:`finish` ends a finite input; what was printed is remembered under
+    ``path`` too, so a restart neither repeats nor skips a batch. Records that
+    come later still count in the tables.
+
+    Executors write all printed rows (``rows``) and the rendered text
+    (``text``). ``out`` (standard output by default) gets the newest
+    ``ECHO_BATCHES`` of a trigger, so that a backfill's report does not pass
+    through the driver.
     """
 
-    def __init__(self, out: TextIO | None = None, path: str | None = None,
-                 n: int = PREVIEW_ROWS, interval_ms: int = 10_000, echo: bool = True):
+    def __init__(self, path: str, out: TextIO | None = None, n: int = PREVIEW_ROWS,
+                 interval_ms: int = 10_000, lateness_ms: int = LATENESS_MS):
+        self.path = path.rstrip("/")
         self.out = out
-        self.path = path.rstrip("/") if path else None
         self.n = n
         self.interval_ms = interval_ms
-        self.echo = echo
+        self.lateness_ms = lateness_ms
 
     def __call__(self, counts: DataFrame, seq: int) -> None:
-        report = ranked_report(counts, self.n).persist()
+        counts.write.mode("overwrite").parquet(f"{self.path}/counts/seq={seq}")
+        self._release(counts.sparkSession, seq, self.lateness_ms)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Print the batches still open at the end of a finite input."""
+        if not path_exists(spark, f"{self.path}/counts"):
+            return
+        written = [int(name.split("=", 1)[1]) for name in list_folder(spark, f"{self.path}/counts")
+                   if name.startswith("seq=")]
+        seq = max(written) + 1
+        if not path_exists(spark, f"{self.path}/rows/seq={seq}/_SUCCESS"):
+            self._release(spark, seq, None)
+
+    def _release(self, spark: SparkSession, seq: int, lateness_ms: int | None) -> None:
+        """Print the batches not printed before ``seq`` that are closed, or all."""
+        counts = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/counts")
+                  .where(F.col("seq") <= seq))
+        start = F.unix_millis("batch_start")
+        if path_exists(spark, f"{self.path}/rows"):
+            printed = (spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows")
+                       .where(F.col("seq") < seq).agg(F.max(start)).first()[0])
+            if printed is not None:
+                counts = counts.where(start > printed)
+        if lateness_ms is not None:
+            newest = counts.agg(F.max(start)).first()[0] or 0
+            counts = counts.where(start + self.interval_ms <= newest - lateness_ms)
+        whole = counts.groupBy("batch_start", "location").agg(
+            F.sum("demand_count").alias("demand_count"))
+        report = ranked_report(whole, self.n).persist()
         try:
-            if self.path:
-                report.write.mode("overwrite").parquet(f"{self.path}/rows/seq={seq}")
-                # The text writer ends every block with its own line break.
-                text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
-                (self.blocks(report).select(text).write.mode("overwrite")
-                 .text(f"{self.path}/text/seq={seq}"))
-            if self.echo:
-                self.print(report)
+            # The text writer ends every block with its own line break.
+            text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
+            (self.blocks(report).select(text).write.mode("overwrite")
+             .text(f"{self.path}/text/seq={seq}"))
+            self.print(report)
+            report.write.mode("overwrite").parquet(f"{self.path}/rows/seq={seq}")
         finally:
             report.unpersist()
 
@@ -220,16 +250,14 @@ class ConsoleReport:
 
     def print(self, report: DataFrame) -> None:
         out = self.out or sys.stdout
-        for row in self.blocks(report).toLocalIterator(prefetchPartitions=True):
+        newest = self.blocks(report).orderBy(F.desc("batch_start")).limit(ECHO_BATCHES).collect()
+        for row in reversed(newest):
             out.write(row.block)
         out.flush()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Every printed row, the latest write of each batch winning."""
-        rows = spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows")
-        last = F.max("seq").over(Window.partitionBy("batch_start"))
-        return (rows.withColumn("__last", last).where(F.col("seq") == F.col("__last"))
-                .drop("__last", "seq"))
+        """Every printed row."""
+        return spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows").drop("seq")
 
 
 def fan_out(sinks: Sequence[Sink]) -> Callable[[DataFrame, int], None]:
