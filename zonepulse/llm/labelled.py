@@ -45,7 +45,7 @@ class SparseRows:
         sizes = np.array([len(i) for i in indices])
         self.count, self.width = len(indices), width
         self.index, self.value = np.concatenate(indices), np.concatenate(values)
-        self.row = np.repeat(np.arange(self.count), sizes)
+        self.row = np.repeat(np.arange(self.count, dtype=np.int32), sizes)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.index], self.count)
