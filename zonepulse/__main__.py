@@ -1,11 +1,13 @@
-"""Command line: run one named job over a folder of stored tables.
+"""Command line: run one named job over stored tables, or a counting job live.
 
     python -m zonepulse list
     python -m zonepulse run <job> <tables folder> [--out <parquet folder>] [--show N]
                             [--chunk-minutes M]
+    python -m zonepulse live <job> <text folder or topic servers> <run folder> [--once]
 
 ``--chunk-minutes`` replays a streaming job's table in arrival chunks of that
-length, one chunk per micro-batch, instead of one backfill micro-batch.
+length, one chunk per micro-batch, instead of one backfill micro-batch. ``live``
+runs until it is stopped, and resumes from its run folder.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import sys
 from zonepulse.plans import streams
 from zonepulse.plans.catalog import JOBS
 from zonepulse.session import build_session
+from zonepulse.settings import DEFAULT_TOPIC
+from zonepulse.streaming.live import LIVE_JOBS, run_live
 
 STREAM_JOBS = {
     "lines_to_console": streams.lines_to_console,
@@ -43,8 +47,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None)
     run.add_argument("--chunk-minutes", type=int, default=None,
                      help="streaming jobs: replay in arrival chunks of this many minutes")
+    live = sub.add_parser("live", help="run a counting job on a live source until stopped")
+    live.add_argument("job", choices=LIVE_JOBS)
+    live.add_argument("source", help="folder of text files, or the topic's servers")
+    live.add_argument("run_folder", help="checkpoint, report and table; reuse it to resume")
+    live.add_argument("--topics", default=DEFAULT_TOPIC, help="comma-separated topics")
+    live.add_argument("--starting-offsets", default="latest",
+                      help="latest, earliest or a JSON offset map; for the first start only")
+    live.add_argument("--lateness-seconds", type=int, default=0,
+                      help="wait this long for late records before printing a batch")
+    live.add_argument("--once", action="store_true", help="take what is there and stop")
+    live.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "live":
+        run_live(build_session(args.master), args.job, args.source, args.run_folder, args.topics,
+                 args.starting_offsets, args.lateness_seconds * 1000, args.once)
+        return 0
     jobs = {name: fn for name, (fn, _sql) in JOBS.items()}
     jobs.update(STREAM_JOBS)
     if args.command == "list":

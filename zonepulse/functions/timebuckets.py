@@ -40,9 +40,3 @@ def batch_number(ts: Column | str, origin_micros: int = STORE_ORIGIN_MICROS,
     """Number of the stored batch holding ``ts``: floor((ts - origin) / step)."""
     offset = F.unix_micros(_col(ts)) - F.lit(origin_micros)
     return ((offset - F.pmod(offset, F.lit(step_micros))) / F.lit(step_micros)).cast("long")
-
-
-def batch_start_of(batch_id: Column | str, origin_micros: int = STORE_ORIGIN_MICROS,
-                   step_micros: int = BATCH_MICROS) -> Column:
-    """Start time of a stored batch number."""
-    return F.timestamp_micros(F.lit(origin_micros) + _col(batch_id) * F.lit(step_micros))

@@ -61,12 +61,6 @@ def line_file_audit(spark: SparkSession, base: str) -> DataFrame:
     return quality.line_file_audit(_lines(spark, base))
 
 
-def read_lines_table(spark: SparkSession, base: str) -> DataFrame:
-    """Stored lines with the number of requests each holds."""
-    from zonepulse.functions.split import token_count
-    return _lines(spark, base).select("file_name", "value", token_count("value").alias("tokens"))
-
-
 def unified_batch_demand(spark: SparkSession, base: str) -> DataFrame:
     """One count per location per arrival batch across lines, topic and request table."""
     line_requests = ingest.split_requests(_lines(spark, base), keep=("received_at",),

@@ -1,12 +1,11 @@
 """Readers for stored tables, line files, sockets and the request topic."""
 
-from zonepulse.sources.lines import lines_from_table_stream, read_lines, read_socket_lines
+from zonepulse.sources.lines import read_lines, read_socket_lines
 from zonepulse.sources.tables import SCHEMAS, read_table, table_path
 from zonepulse.sources.topic import (
     RECORD_SCHEMA,
     read_topic,
     read_topic_batch,
-    records_from_table_stream,
     to_messages,
     publish_messages,
 )
@@ -14,14 +13,12 @@ from zonepulse.sources.topic import (
 __all__ = [
     "RECORD_SCHEMA",
     "SCHEMAS",
-    "lines_from_table_stream",
     "publish_messages",
     "read_lines",
     "read_socket_lines",
     "read_table",
     "read_topic",
     "read_topic_batch",
-    "records_from_table_stream",
     "table_path",
     "to_messages",
 ]

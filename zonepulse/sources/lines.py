@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.sources.tables import SCHEMAS
 
 
 def read_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -47,17 +46,3 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
              .option("host", host).option("port", str(port)).load())
     return lines.select(F.col("value"), F.lit(None).cast("string").alias("file_name"),
                         F.current_timestamp().alias("received_at"))
-
-
-def lines_from_table_stream(spark: SparkSession, folder: str, file_glob: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream stored request lines (Parquet) from ``folder`` matching ``file_glob``.
-
-    The stored rows already carry their arrival time, so a replay cuts the
-    same batches however the trigger groups files.
-    """
-    reader = (spark.readStream.schema(SCHEMAS["request_lines"])
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)

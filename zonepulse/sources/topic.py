@@ -61,15 +61,6 @@ def read_topic_batch(spark: SparkSession, servers: str, topics: Iterable[str] |
     return reader.load().select(*RECORD_COLUMNS)
 
 
-def records_from_table_stream(spark: SparkSession, folder: str, file_glob: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream stored topic records (Parquet) from ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def to_messages(requests: DataFrame, location: Column | str = "location",
                 topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """One keyless message per request; the value is the location's UTF-8 bytes.
