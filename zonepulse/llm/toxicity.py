@@ -27,14 +27,12 @@ _PIECE = 1 << 22
 
 def character_ngrams(text: bytes) -> np.ndarray:
     """Hashes (below ``2**BITS``) of the n-grams of a text's UTF-8 bytes, A-Z as a-z."""
-    raw = _LOWER[np.frombuffer(text, np.uint8)]
+    code = raw = _LOWER[np.frombuffer(text, np.uint8)]
     found = []
-    for size in SIZES:
-        if len(raw) >= size:
-            code = np.full(len(raw) - size + 1, size, np.uint32)
-            for i in range(size):
-                code = code * np.uint32(0x01000193) ^ raw[i:len(raw) - size + 1 + i]
-            found.append((code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS))
+    for size in range(2, min(max(SIZES), len(raw)) + 1):  # each n-gram extends a shorter one
+        code = code[:-1] * np.uint32(0x01000193) ^ raw[size - 1:]
+        if size in SIZES:
+            found.append(((code + np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS))
     return np.concatenate(found) if found else np.empty(0, np.uint32)
 
 
@@ -45,9 +43,11 @@ class ToxicityModel:
 
     def score(self, text: bytes) -> float:
         """Probability that a text is toxic; the bias alone decides on an empty one."""
-        seen = np.zeros(len(self.weights), bool)
+        found = []
         for start in range(0, max(len(text), 1), _PIECE):  # bounds the memory of long texts
-            seen[character_ngrams(text[start:start + _PIECE + max(SIZES) - 1])] = True
+            grams = character_ngrams(text[start:start + _PIECE + max(SIZES) - 1])
+            found.append(grams[self.weights[grams] != 0])
+        seen = np.unique(np.concatenate(found))
         return float(sigmoid(self.bias + self.weights[seen].sum()))
 
 
