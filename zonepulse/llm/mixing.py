@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonepulse.llm.shingles import word_edges
 from zonepulse.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -204,16 +205,13 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     Rows keep the columns of ``docs``; ``n_chars``, if there, is measured anew.
     A document used whole keeps its text unchanged.
     """
-    import re
-
-    word = re.compile(WORD)
-
     def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
         cuts = []
         for text, taken in zip(texts, runs):
-            spans = [m.span() for m in word.finditer(text)]
+            raw = text.encode()
+            starts, ends = word_edges(np.frombuffer(raw, np.uint8))
             taken = sorted((r["first"], r["first"] + r["words"]) for r in taken)
-            if sum(b - a for a, b in taken) == len(spans):
+            if sum(b - a for a, b in taken) == len(starts):
                 cuts.append(text)
                 continue
             joined = [taken[0]]
@@ -222,7 +220,7 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                     joined[-1] = (joined[-1][0], b)
                 else:
                     joined.append((a, b))
-            cuts.append("\n".join(text[spans[a][0]:spans[b - 1][1]] for a, b in joined))
+            cuts.append(b"\n".join(raw[starts[a]:ends[b - 1]] for a, b in joined).decode())
         return pd.Series(cuts, dtype=object)
 
     uses = pieces.groupBy("doc_id", "pass").agg(

@@ -31,15 +31,20 @@ def _powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def word_edges(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text's bytes starts, and where it ends (exclusive)."""
+    edges = np.flatnonzero(np.diff(~_SPACE[raw], prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def _hash_piece(raw: np.ndarray) -> np.ndarray:
-    word_byte = ~_SPACE[raw]
-    edges = np.flatnonzero(np.diff(word_byte, prepend=False, append=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, ends = word_edges(raw)
     if not len(starts):
         return np.empty(0, np.uint64)
+    lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    return mixed(np.add.reduceat(_BYTE_CODE[raw[word_byte]] * _powers(lengths.max())[place], first))
+    return mixed(np.add.reduceat(_BYTE_CODE[raw[~_SPACE[raw]]] * _powers(lengths.max())[place], first))
 
 
 def word_hashes(text: bytes) -> np.ndarray:
