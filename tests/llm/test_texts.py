@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -179,6 +180,32 @@ def test_licenses_in_other_spellings(spark, odd_docs):
     assert licenses.find_licenses(odd_docs, known).count() == 0
 
 
+def test_whole_licenses_in_any_layout(spark):
+    known = licenses.known_licenses(spark)
+    texts = {}
+    for row in known.collect():
+        texts.setdefault(row.license_id, []).append(row.text)
+    whole = {i: max(t, key=len) for i, t in texts.items() if len(max(t, key=len)) > 600}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "MIT",
+            "MPL-2.0"} <= set(whole)
+    wrapped = {i: "\n\n".join(textwrap.fill(p, 50, break_long_words=False, break_on_hyphens=False)
+                              if "opyright (" not in p and "opyright [" not in p else p
+                              for p in re.split(r"\n\s*\n", t)) for i, t in whole.items()}
+    header = next(t for t in texts["Apache-2.0"] if t.lstrip().startswith("Licensed under the") and "\n" in t)
+    docs = [(f"{i} {part}", text) for i in whole for part, text in (
+        ("text", whole[i]), ("text", wrapped[i]), ("paragraphs", f"Our code.\n\n{whole[i]}\n\nThe end."))]
+    docs += [("Apache-2.0 paragraphs", "".join(f"# {line}\n" for line in header.split("\n")) + "#\n\nimport os"),
+             ("BSD-2-Clause BSD-3-Clause", f"{whole['BSD-3-Clause']}\n\nOther parts:\n\n{whole['BSD-2-Clause']}"),
+             ("", whole["MIT"].split("\n\n")[1] + "\n\nNo more of the license.")]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(docs)], "doc_id long, text string")
+    found = {}
+    for row in licenses.find_licenses(rows, known).collect():
+        found.setdefault(row.doc_id, []).append((row.license_id, row.part))
+    got = [sorted(found.get(k, [])) for k in range(len(docs))]
+    assert dict(enumerate(got[:-2])) == {k: [tuple(name.split())] for k, (name, _) in enumerate(docs[:-2])}
+    assert [i for i, _ in got[-2]] == ["BSD-2-Clause", "BSD-3-Clause"] and got[-1] == []
+
+
 def test_secret_forest_on_held_out_findings(spark, odd_docs):
     rng = random.Random(9)
     key = lambda: "".join(rng.choices("abcdef0123456789", k=40))
