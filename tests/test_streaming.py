@@ -214,6 +214,41 @@ def test_records_count_however_late_and_batches_print_once(spark, scratch):
     assert parts.selectExpr("sum(demand_count)").first()[0] == 6
 
 
+def test_late_records_are_printed_as_corrections(spark, scratch):
+    from zonepulse.sources.tables import SCHEMAS
+    src = f"{scratch}/src"
+    # Made-up records: the later files bring one for a printed batch and one for a batch never seen.
+    files = [[record(0, 90_000)], [record(1, 95_000), record(2, 96_000)],
+             [record(3, 90_001)], [record(4, 5, b"airport")], [record(5, 96_001)]]
+    out = io.StringIO()
+
+    def run():
+        stream = (spark.readStream.schema(SCHEMAS["ride_messages"])
+                  .option("maxFilesPerTrigger", "1").parquet(src))
+        query, report = pipelines.messages_to_console(
+            stream, f"{scratch}/cp", out, f"{scratch}/report", lateness_ms=0, trigger=ONCE)
+        query.awaitTermination()
+        before = out.getvalue()
+        report.finish(spark)
+        rows = report.table(spark).orderBy("batch_start").collect()
+        return before, [(r.location, r.demand_count) for r in rows]
+
+    def blocks(text):
+        return [line for line in text.split("\n") if line.startswith("Location")]
+
+    _write_parquet_files(src, files[:4], RECORD_COLUMNS)
+    line = "Location: downtown - Demand Count: "
+    before, rows = run()
+    assert blocks(before) == [line + "1", line + "1", line + "2", "Location: airport - Demand Count: 1"]
+    assert rows == [("airport", 1), ("downtown", 2), ("downtown", 1), ("downtown", 1)]
+    printed = out.getvalue()
+    assert blocks(printed[len(before):]) == [line + "1"]
+    assert run()[1] == rows and out.getvalue() == printed
+    _write_parquet_files(src, files[4:], RECORD_COLUMNS, first=4)
+    assert run()[1] == rows[:3] + [("downtown", 2)]
+    assert blocks(out.getvalue()[len(printed):]) == [line + "2"]
+
+
 def test_distinct_record_first_seen_a_day_late_counts_once(spark, scratch):
     from zonepulse.sources.tables import SCHEMAS
     src = f"{scratch}/src"

@@ -94,7 +94,8 @@ def lines_to_console(lines: DataFrame, checkpoint: str, out: TextIO | None = Non
                      report_path: str | None = None, lateness_ms: int = LATENESS_MS,
                      trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a line stream."""
-    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms,
+                           corrections=True)
     query = stream_batch_demand(line_requests(lines), "received_at", [report], checkpoint, trigger)
     return query, report
 
@@ -123,7 +124,8 @@ def messages_to_console(records: DataFrame, checkpoint: str, out: TextIO | None
                         report_path: str | None = None, lateness_ms: int = LATENESS_MS,
                         trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a record stream."""
-    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms,
+                           corrections=True)
     query = stream_batch_demand(record_requests(records), "timestamp", [report], checkpoint, trigger)
     return query, report
 

@@ -177,7 +177,10 @@ class ConsoleReport:
     once, when ``lateness_ms`` of newer arrivals have followed it or when
     :meth:`finish` ends a finite input; what was printed is remembered under
     ``path`` too, so a restart neither repeats nor skips a batch. Records that
-    come later still count in the tables.
+    come later count in :meth:`table`. With ``corrections`` their batches are
+    also printed at once, with all their counts so far: again if printed
+    before, so the last block of a batch holds. Without, they print nothing,
+    which suits a job that has another table for them.
 
     Executors write all printed rows (``rows``) and the rendered text
     (``text``). ``out`` (standard output by default) gets the newest
@@ -186,12 +189,14 @@ class ConsoleReport:
     """
 
     def __init__(self, path: str, out: TextIO | None = None, n: int = PREVIEW_ROWS,
-                 interval_ms: int = 10_000, lateness_ms: int = LATENESS_MS):
+                 interval_ms: int = 10_000, lateness_ms: int = LATENESS_MS,
+                 corrections: bool = False):
         self.path = path.rstrip("/")
         self.out = out
         self.n = n
         self.interval_ms = interval_ms
         self.lateness_ms = lateness_ms
+        self.corrections = corrections
 
     def __call__(self, counts: DataFrame, seq: int) -> None:
         counts.write.mode("overwrite").parquet(f"{self.path}/counts/seq={seq}")
@@ -208,21 +213,24 @@ class ConsoleReport:
             self._release(spark, seq, None)
 
     def _release(self, spark: SparkSession, seq: int, lateness_ms: int | None) -> None:
-        """Print the batches not printed before ``seq`` that are closed, or all."""
+        """Print the batches not printed before ``seq`` that are closed, or all; then corrections."""
         counts = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/counts")
                   .where(F.col("seq") <= seq))
         start = F.unix_millis("batch_start")
+        late = None
         if path_exists(spark, f"{self.path}/rows"):
-            printed = (spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows")
-                       .where(F.col("seq") < seq).agg(F.max(start)).first()[0])
+            printed, upto = (spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows")
+                             .where(F.col("seq") < seq).agg(F.max(start), F.max("seq")).first())
             if printed is not None:
+                if self.corrections:
+                    late = self._late(counts.where(start <= printed), upto)
                 counts = counts.where(start > printed)
         if lateness_ms is not None:
             newest = counts.agg(F.max(start)).first()[0] or 0
             counts = counts.where(start + self.interval_ms <= newest - lateness_ms)
-        whole = counts.groupBy("batch_start", "location").agg(
-            F.sum("demand_count").alias("demand_count"))
-        report = ranked_report(whole, self.n).persist()
+        if late is not None:
+            counts = counts.unionByName(late)
+        report = self._ranked(counts).persist()
         try:
             # The text writer ends every block with its own line break.
             text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
@@ -233,6 +241,20 @@ class ConsoleReport:
         finally:
             report.unpersist()
 
+    @staticmethod
+    def _late(counts: DataFrame, upto: int) -> DataFrame | None:
+        """All parts of the batches that have got a part since write ``upto``."""
+        changed = counts.where(F.col("seq") > upto).select("batch_start").distinct()
+        first = changed.agg(F.min(F.unix_micros("batch_start"))).first()[0]
+        if first is None:
+            return None
+        return (counts.where(F.col("batch_start") >= F.timestamp_micros(F.lit(first)))
+                .join(changed, "batch_start", "left_semi"))
+
+    def _ranked(self, parts: DataFrame) -> DataFrame:
+        return ranked_report(parts.groupBy("batch_start", "location").agg(
+            F.sum("demand_count").alias("demand_count")), self.n)
+
     def blocks(self, report: DataFrame) -> DataFrame:
         """One printable text block per batch, in batch order."""
         rule = F.lit(HEADER_RULE + "\n")
@@ -256,8 +278,8 @@ class ConsoleReport:
         out.flush()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Every printed row."""
-        return spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows").drop("seq")
+        """The report rows of every batch, with all records written so far."""
+        return self._ranked(spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/counts"))
 
 
 def fan_out(sinks: Sequence[Sink]) -> Callable[[DataFrame, int], None]:
