@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.llm import (decontaminate, embedding_dedup, licenses, mixing, ngram_join,
-                           personal_data, quality, token_files, toxicity)
+from zonepulse.llm import (decontaminate, embedding_dedup, fill_middle, language, licenses, mixing,
+                           ngram_join, personal_data, quality, token_files, toxicity, whitening)
 from zonepulse.llm.labelled import held_out
 from zonepulse.llm.tables import read_corpus_table
 from zonepulse.workspace import new_folder
@@ -92,3 +92,37 @@ def license_findings(spark: SparkSession, base: str) -> DataFrame:
     """Known licence texts and notices in documents."""
     return licenses.find_licenses(read_corpus_table(spark, base, "documents", "doc_id", "text"),
                                   licenses.known_licenses(spark))
+
+
+def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by its digest, and the text rebuilt from it."""
+    example = F.col("example")
+    return fill_middle.fill_in_middle(
+        read_corpus_table(spark, base, "documents", "doc_id", "text")).select(
+        "doc_id", example["units"].alias("n"), example["form"].alias("form"),
+        example["prefix_chars"].alias("prefix_chars"), example["middle_chars"].alias("middle_chars"),
+        F.sha2(example["output"], 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(example), 256).alias("restored_sha256"))
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out of training."""
+    docs = read_corpus_table(spark, base, "documents", "doc_id", "text", "lang")
+    held = held_out(4, 2)
+    return language.predict_language(docs, language.language_model(docs.where(~held))) \
+        .select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector on the 16 strongest components; a deviation beyond 64 bits is null."""
+    vectors = read_corpus_table(spark, base, "embeddings", "vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())) if model else F.array()
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"),
+        F.lit(model.count if model else None).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "place").cast("double").alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
