@@ -9,7 +9,7 @@ import pytest
 
 from zonepulse.sources.lines import read_lines
 from zonepulse.streaming import pipelines
-from zonepulse.streaming.sinks import KeyedDemandTable
+from zonepulse.streaming.tables import KeyedDemandTable, RunningTotalsTable
 
 UTC = dt.timezone.utc
 ONCE = {"availableNow": True}
@@ -139,43 +139,40 @@ def test_window_edges_and_late_rows_in_stream(spark, scratch):
            for r in spark.read.parquet(f"{scratch}/windows").collect()}
     assert got == {(0, "downtown"): 2, (10, "downtown"): 1, (10, "airport"): 1}
 
-    q2 = pipelines.late_rows(stream, "requested_at", f"{scratch}/cp2", f"{scratch}/late",
-                             trigger=ONCE)
-    q2.awaitTermination()
-    late = spark.read.parquet(f"{scratch}/late/rows").collect()
-    assert [(r.location, r.behind_seconds) for r in late] == [("suburb", 30.0)]
+    pipelines.late_rows(stream, "requested_at", f"{scratch}/cp2", f"{scratch}/split",
+                        trigger=ONCE).awaitTermination()
+    late = spark.read.parquet(f"{scratch}/split/late").collect()
+    assert [(r.location, r.behind_seconds) for r in late] == [("suburb", 31.0)]
 
 
-# Row d at 00:00:31 is older than the watermark in effect (35 s) but its
-# window [30, 40) is still open, so Spark keeps it; only e's window is gone.
+# Made-up requests: when the fourth file comes, windows that ended by 00:00:36 are over.
 EDGE_FILES = [
     [(at(0), "a")],
-    [(at(45), "b")],
+    [(at(45), "b"), (None, "no time")],
     [(at(46), "c")],
-    [(at(31), "d"), (at(5), "e")],
-    [(at(100), "f")],
+    [(at(31), "d"), (at(5), "e"), (at(29.999999), "f"), (at(30), "g")],
+    [(at(100), "h")],
 ]
 
 
-def test_router_drops_exactly_what_the_window_count_drops(spark, scratch):
-    _write_parquet_files(f"{scratch}/src", EDGE_FILES, ["requested_at", "location"])
-    stream = (spark.readStream.schema("requested_at TIMESTAMP, location STRING")
-              .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/src"))
-    q = pipelines.windowed_demand_stream(stream, "requested_at", f"{scratch}/cp",
-                                         f"{scratch}/windows", trigger=ONCE)
-    q.awaitTermination()
-    q2 = pipelines.late_rows(stream, "requested_at", f"{scratch}/cp2", f"{scratch}/late",
-                             trigger=ONCE)
-    q2.awaitTermination()
-    emitted = {r.location: r.demand_count
-               for r in spark.read.parquet(f"{scratch}/windows").collect()}
-    open_state = {r.key.location: r.value["count"]
-                  for r in spark.read.format("statestore").load(f"{scratch}/cp").collect()}
-    late = {r.location for r in spark.read.parquet(f"{scratch}/late/rows").collect()}
-    dropped = sum(s.get("numRowsDroppedByWatermark", 0)
-                  for p in q.recentProgress for s in p["stateOperators"])
-    assert late == {"e"} and dropped == 1
-    assert set(emitted) | set(open_state) == {"a", "b", "c", "d", "f"}
+@pytest.mark.parametrize("restart", [False, True])
+def test_every_request_is_counted_in_its_window_or_set_apart(spark, scratch, restart):
+    def run():
+        stream = (spark.readStream.schema("requested_at TIMESTAMP, location STRING")
+                  .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/src"))
+        pipelines.late_rows(stream, "requested_at", f"{scratch}/cp", f"{scratch}/split",
+                            trigger=ONCE).awaitTermination()
+
+    columns = ["requested_at", "location"]
+    _write_parquet_files(f"{scratch}/src", EDGE_FILES[:3] if restart else EDGE_FILES, columns)
+    run()
+    if restart:
+        _write_parquet_files(f"{scratch}/src", EDGE_FILES[3:], columns, first=3)
+        run()
+    late = {r.location for r in spark.read.parquet(f"{scratch}/split/late").collect()}
+    counted = {r.location: r.demand_count
+               for r in spark.read.parquet(f"{scratch}/split/windows").collect()}
+    assert late == {"e", "f"} and counted == dict.fromkeys("abcdgh", 1)
 
 
 def record(offset, seconds, name=b"downtown"):
@@ -209,7 +206,10 @@ def test_records_count_however_late_and_batches_print_once(spark, scratch):
     assert run() == {"downtown": 2, "airport": 1} and out.getvalue() == printed
     _write_parquet_files(src, files[2:], RECORD_COLUMNS, first=2)
     assert run() == {"downtown": 3, "airport": 2}
-    assert out.getvalue() == printed
+    # The late records print their batches anew, with the counts that the table has.
+    assert [line for line in out.getvalue()[len(printed):].split("\n") if line[:1] == "L"] == [
+        "Location: downtown - Demand Count: 1", "Location: downtown - Demand Count: 3",
+        "Location: airport - Demand Count: 2"]
     parts = spark.read.parquet(f"{scratch}/report/counts")
     assert parts.selectExpr("sum(demand_count)").first()[0] == 6
 
@@ -314,19 +314,34 @@ def test_arrival_chunked_replay_equals_single_backfill(spark, data_dir):
     assert sorted(map(tuple, lines_direct), key=repr) == sorted(map(tuple, lines_chunked), key=repr)
 
 
-def test_compacted_table_reads_the_same_and_prunes_old_writes(spark, scratch):
-    src = f"{scratch}/src"
-    write_text_files(src, BATCH_FILES[:2])
-    table = run_lines_to_store(spark, src, scratch)
-    upto = table.compact(spark)
-    assert upto is not None
-    write_text_files(src, BATCH_FILES[2:], first=2)
-    table = run_lines_to_store(spark, src, scratch)
-    assert final_table(spark, table) == FINAL_TABLE
-    snapshot = spark.read.parquet(f"{scratch}/table/_snapshots/upto={upto}").count()
-    later = table.history(spark).where(f"seq > {upto}").count()
-    assert table.rows(spark).count() == snapshot + later
-    assert later < table.history(spark).count()
+def test_keyed_table_folds_itself_and_readers_open_few_folders(spark, scratch):
+    """Twelve writes, a fold after every third; the reader's files stay few and its rows right."""
+    schema = "location string, batch_start timestamp, demand_count long"
+    table = KeyedDemandTable(f"{scratch}/table", fold_after=3)
+    expected, opened = {}, []
+    for epoch in range(12):
+        start = at(10 * epoch).to_pydatetime()
+        rows = [(f"place {epoch % 5}", start, epoch + 1), ("station", start, 7)]
+        counts = spark.createDataFrame(rows, schema).coalesce(1)
+        table.write(counts, 2 * epoch)
+        table.write(counts, 2 * epoch)  # a restart repeats the last write, folded or not
+        expected |= {place: count for place, _, count in rows}
+        opened.append(len(table.rows(spark).select("seq").distinct().collect()))
+        assert {r.location: r.demand_count for r in table.read(spark).collect()} == expected
+    assert max(opened) <= 4 and table.since(spark) > 0
+
+
+def test_fold_cut_short_by_a_crash_is_made_again(spark, scratch):
+    schema = "location string, batch_start timestamp, demand_count long"
+    table = KeyedDemandTable(f"{scratch}/table", fold_after=2)
+    part = spark.createDataFrame([("pier", at(10).to_pydatetime(), 1)], schema)
+    for epoch in range(3):
+        table.write(part, 2 * epoch)
+    assert table.since(spark) == 4
+    os.remove(f"{scratch}/table/since=4/seq=4/_SUCCESS")
+    assert table.since(spark) == -1 and table.read(spark).first().demand_count == 3
+    table.write(part, 4)
+    assert table.since(spark) == 4 and table.read(spark).first().demand_count == 3
 
 
 def test_report_text_written_by_executors_matches_printed_text(spark, scratch):
@@ -343,33 +358,94 @@ def test_report_text_written_by_executors_matches_printed_text(spark, scratch):
     assert sum(1 for line in written if line.startswith("Time: ")) == 3
 
 
-def test_replayed_window_count_and_late_rows_account_for_every_request(spark, data_dir):
+def test_windows_and_late_rows_of_a_replay_hold_every_request(spark, data_dir, scratch):
     from pyspark.sql import functions as F
 
-    from zonepulse.plans import streams
+    from zonepulse.operators.demand import windowed_demand
+    from zonepulse.plans import requests, streams
+    from zonepulse.settings import DAY_MICROS
+    base = f"{data_dir}/sf0.001"
+    late = streams.late_rows_stream(spark, base, DAY_MICROS, f"{scratch}/run")
+    assert late.where("behind_seconds > 0").count() == late.count() > 0
+    found = (spark.read.parquet(f"{scratch}/run/windows").select("window_start", "location",
+                                                                 "demand_count")
+             .unionByName(windowed_demand(late).select("window_start", "location",
+                                                                   "demand_count"))
+             .groupBy("window_start", "location").agg(F.sum("demand_count").alias("demand_count")))
+    whole = requests.windowed_demand(spark, base).select(*found.columns)
+    assert found.count() == whole.count() and found.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("chunk_hours", [24, 60])
+def test_last_count_of_a_window_holds_all_its_requests(spark, data_dir, scratch, chunk_hours):
+    from pyspark.sql import functions as F
+
+    from zonepulse.plans import requests, streams
     from zonepulse.settings import HOUR_MICROS
     base = f"{data_dir}/sf0.001"
-    chunk = 3 * HOUR_MICROS
-    windows = streams.windowed_demand_stream(spark, base, chunk_micros=chunk)
-    late = streams.late_rows_stream(spark, base, chunk_micros=chunk)
-    timed = spark.read.parquet(f"{base}/timed_requests.parquet").where("requested_at IS NOT NULL")
-    exact = {(r.window_start, r.location): r.n for r in timed.groupBy(
-        (F.timestamp_micros(F.unix_micros("requested_at")
-                            - F.unix_micros("requested_at") % 10_000_000)).alias("window_start"),
-        "location").agg(F.count(F.lit(1)).alias("n")).collect()}
-    emitted = {(r.window_start, r.location): r.demand_count for r in windows.collect()}
-    assert len(emitted) == len(windows.collect())
-    late_rows = late.collect()
-    dropped = {}
-    for r in late_rows:
-        seconds = int(r.requested_at.replace(tzinfo=UTC).timestamp()) // 10 * 10
-        key = (dt.datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None), r.location)
-        dropped[key] = dropped.get(key, 0) + 1
-    # Every emitted window holds its exact count minus the rows routed as late.
-    for key, n in emitted.items():
-        assert n + dropped.get(key, 0) == exact[key]
-    total = timed.count()
-    assert sum(emitted.values()) + len(late_rows) <= total
+    chunked = streams.window_corrections(spark, base, chunk_hours * HOUR_MICROS)
+    whole = streams.window_corrections(spark, base, run_folder=f"{scratch}/run")
+    assert sorted(map(repr, chunked.collect())) == sorted(map(repr, whole.collect()))
+    last = whole.groupBy("window_start", "location").agg(
+        F.max_by("demand_count", "published_at").alias("demand_count"))
+    truth = requests.windowed_demand(spark, base).select(*last.columns)
+    assert last.count() == truth.count() and last.exceptAll(truth).count() == 0
+    again = streams.window_corrections(spark, base, run_folder=f"{scratch}/run")
+    assert again.exceptAll(whole).count() == 0
+
+
+def test_late_requests_correct_their_window(spark, scratch):
+    """Made-up requests around the close of the window from 00:00:00, which is at 00:00:20."""
+    from zonepulse.operators.demand import corrected_counts
+    files = [[(at(1), at(2), "a"), (at(9), at(19.999999), "a"), (at(5), at(95), None)],
+             [(at(3), at(20), "a"), (at(4), at(29), "a"), (None, at(29), "a")],
+             [(at(3), at(47), "a"), (at(30), at(1), "a"), (at(2), at(3), "a")]]
+    _write_parquet_files(f"{scratch}/src", files, ["requested_at", "received_at", "location"])
+    stream = (spark.readStream.schema("requested_at TIMESTAMP, received_at TIMESTAMP, location STRING")
+              .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/src"))
+    pipelines.window_corrections(stream, "requested_at", "received_at", f"{scratch}/table",
+                                 f"{scratch}/cp", trigger=ONCE).awaitTermination()
+    rows = corrected_counts(pipelines.publications_table(f"{scratch}/table").read(spark)).collect()
+    seconds = {(r.window_start.second, r.location, r.published_at.minute * 60 + r.published_at.second):
+               (r.new_requests, r.demand_count, r.late) for r in rows}
+    assert seconds == {(0, "a", 20): (3, 3, False), (0, "a", 30): (2, 5, True),
+                       (0, "a", 50): (1, 6, True), (0, None, 100): (1, 1, True),
+                       (30, "a", 50): (1, 1, False)}
+
+
+def test_backfill_prints_every_batch(spark, scratch):
+    from zonepulse.streaming.sinks import ConsoleReport
+    counts = spark.range(500).selectExpr(
+        "timestamp_seconds(id * 10) AS batch_start", "'pier' AS location", "id + 1 AS demand_count")
+    out = io.StringIO()
+    report = ConsoleReport(f"{scratch}/report", out)
+    report(counts, 0)
+    report.finish(spark)
+    printed = [line for line in out.getvalue().split("\n") if line.startswith("Location")]
+    assert printed == [f"Location: pier - Demand Count: {i + 1}" for i in range(500)]
+
+
+def test_report_reads_new_counts_and_open_batches_only(spark, scratch):
+    """Old counts are out of reach, yet the report goes on; a late record needs its own hour alone."""
+    import shutil
+
+    from zonepulse.streaming.sinks import ConsoleReport
+
+    def part(hour, second):
+        return spark.createDataFrame([(at(3600 * hour + second).to_pydatetime(), "pier", 1)],
+                                     "batch_start timestamp, location string, demand_count long")
+
+    out = io.StringIO()
+    report = ConsoleReport(f"{scratch}/report", out, lateness_ms=0)
+    for epoch, hour in enumerate([0, 1, 2]):
+        report(part(hour, 0), 2 * epoch)
+    first = min(os.listdir(f"{scratch}/report/counts"))
+    shutil.move(f"{scratch}/report/counts/{first}", f"{scratch}/away")
+    report(part(1, 0), 6)
+    report(part(3, 0), 8)
+    report.finish(spark)
+    counts = [line[-1] for line in out.getvalue().split("\n") if line.startswith("Location")]
+    assert counts == ["1", "1", "2", "1", "1"]
 
 
 def test_text_lines_keep_carriage_returns_and_empty_lines(spark, scratch):
@@ -383,30 +459,13 @@ def test_text_lines_keep_carriage_returns_and_empty_lines(spark, scratch):
     assert got == sorted(["a,b\r", "", "c,,"])
 
 
-def test_router_gives_same_late_rows_after_restart(spark, scratch):
-    src = f"{scratch}/src"
-    _write_parquet_files(src, EDGE_FILES[:3], ["requested_at", "location"])
-
-    def run():
-        stream = (spark.readStream.schema("requested_at TIMESTAMP, location STRING")
-                  .option("maxFilesPerTrigger", "1").parquet(src))
-        pipelines.late_rows(stream, "requested_at", f"{scratch}/cp", f"{scratch}/late",
-                            trigger=ONCE).awaitTermination()
-
-    run()
-    _write_parquet_files(src, EDGE_FILES[3:], ["requested_at", "location"], first=3)
-    run()
-    late = [r.location for r in spark.read.parquet(f"{scratch}/late/rows").collect()]
-    assert late == ["e"]
-
-
 def test_running_totals_compaction_keeps_latest_totals(spark, scratch):
-    from zonepulse.streaming.sinks import RunningTotalsTable
     table = RunningTotalsTable(f"{scratch}/totals", "demand_count")
     schema = "location string, demand_count long"
     table.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
     table.write(spark.createDataFrame([("a", 3)], schema), 2)
-    assert table.compact(spark) == 2
+    table.fold(spark, 2)
+    assert table.since(spark) == 2
     table.write(spark.createDataFrame([("b", 5), (None, 1)], schema), 4)
     got = {r.location: r.demand_count for r in table.read(spark).collect()}
     assert got == {"a": 3, "b": 5, None: 1}

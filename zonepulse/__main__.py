@@ -5,8 +5,8 @@
                             [--chunk-minutes M]
     python -m zonepulse live <job> <text folder or topic servers> <run folder> [--once]
 
-``--chunk-minutes`` replays a streaming job's table in arrival chunks of that
-length, one chunk per micro-batch, instead of one backfill micro-batch. ``live``
+``--chunk-minutes`` lets a streaming job's table arrive in chunks of that length,
+with one run of the job for each, instead of in one backfill. ``live``
 runs until it is stopped, and resumes from its run folder.
 """
 
@@ -32,6 +32,7 @@ STREAM_JOBS = {
     "distinct_record_demand_stream": streams.distinct_record_demand_stream,
     "windowed_demand_stream": streams.windowed_demand_stream,
     "late_rows_stream": streams.late_rows_stream,
+    "window_corrections": streams.window_corrections,
 }
 
 

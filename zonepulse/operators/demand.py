@@ -54,6 +54,43 @@ def windowed_demand(requests: DataFrame, time_col: str = "requested_at",
                     location, "demand_count"))
 
 
+def count_publications(requests: DataFrame, time_col: str = "requested_at",
+                       arrival: str = "received_at", length_micros: int = BATCH_MICROS,
+                       delay_micros: int = BATCH_MICROS, location: str = "location") -> DataFrame:
+    """Requests per window of ``time_col``, location and time of publication.
+
+    A window's requests are published ``delay_micros`` after its end; one that
+    arrives then or later, at the end of the interval of its arrival.
+    """
+    timed = requests.where(F.col(time_col).isNotNull())
+    start = epoch_floor(time_col, length_micros)
+    close = F.unix_micros("window_start") + F.lit(length_micros + delay_micros)
+    next_end = F.unix_micros(epoch_floor(arrival, length_micros)) + F.lit(length_micros)
+    return (timed.withColumn("window_start", start)
+            .select("window_start", location, F.timestamp_micros(
+                F.when(F.unix_micros(arrival) < close, close).otherwise(next_end))
+                    .alias("published_at"))
+            .groupBy("window_start", location, "published_at")
+            .agg(_count().alias("new_requests")))
+
+
+def corrected_counts(publications: DataFrame, length_micros: int = BATCH_MICROS,
+                     delay_micros: int = BATCH_MICROS, location: str = "location") -> DataFrame:
+    """What was known of each window's demand at every publication; the last count is final.
+
+    Parts of a publication are added up first. The running sum then has one row
+    for each publication of a window and location, however many requests they had.
+    """
+    whole = publications.groupBy("window_start", location, "published_at").agg(
+        F.sum("new_requests").alias("new_requests"))
+    so_far = (Window.partitionBy("window_start", location).orderBy("published_at")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    close = F.unix_micros("window_start") + F.lit(length_micros + delay_micros)
+    return (whole.withColumn("demand_count", F.sum("new_requests").over(so_far))
+            .withColumn("late", F.unix_micros("published_at") > close)
+            .select("window_start", location, "published_at", "new_requests", "demand_count", "late"))
+
+
 def hourly_demand(requests: DataFrame, time_col: str = "requested_at",
                   location: str = "location") -> DataFrame:
     """Requests per location per UTC clock hour of ``time_col``."""

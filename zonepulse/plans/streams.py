@@ -3,9 +3,8 @@
 By default a job streams the stored table file itself, as a backfill would:
 the file source hands it over in one micro-batch, the job runs to the end
 (``availableNow``), prints batches still open, and returns what its sinks
-received. With ``chunk_micros`` the table is first written back chunk by
-chunk in arrival order and streamed one chunk per micro-batch, as a live
-feed would have delivered it; results are the same either way. Checkpoints
+received. With ``chunk_micros`` the table arrives in chunks of that much time,
+each followed by a run of the job; results are the same either way. Checkpoints
 and outputs go to a new folder under the shared folder for every run, or to
 ``run_folder``, from which the next call with the same folder resumes. The
 console report is printed, and written by executors as rows and text there.
@@ -13,17 +12,21 @@ console report is printed, and written by executors as rows and text there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.split import token_count
 from zonepulse.operators.cells import to_cells
+from zonepulse.operators.demand import corrected_counts
 from zonepulse.plans import lines, messages
 from zonepulse.plans.sqlparts import decoded, floor_ts, tokens
-from zonepulse.settings import HOUR_MICROS
+from zonepulse.settings import DAY_MICROS
 from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.streaming import pipelines
-from zonepulse.streaming.replay import arrival_stream, write_arrival_chunks
+from zonepulse.streaming.replay import replay
 from zonepulse.workspace import is_folder, new_folder
 
 ONCE = {"availableNow": True}
@@ -34,25 +37,36 @@ def state_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism // 2)
 
 
-def _replay(spark: SparkSession, base: str, table: str, order_col: str,
-            chunk_micros: int | None, run: str) -> DataFrame:
+def stored_stream(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A stored table as a stream: a folder of files, or a single file."""
+    path = f"{base}/{table}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream path must be a folder, so a single file is picked by its name.
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
+
+
+def _run(spark: SparkSession, base: str, table: str, arrival: str, chunk_micros: int | None,
+         run: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Start a job on a stored table and wait until it has taken all of it."""
+
+    def finish(stream: DataFrame) -> None:
+        query = start(stream)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
     if chunk_micros is None:
-        path = f"{base}/{table}.parquet"
-        if is_folder(spark, path):
-            return spark.readStream.schema(SCHEMAS[table]).parquet(path)
-        # A stream path must be a folder, so a single file is picked by its name.
-        return (spark.readStream.schema(SCHEMAS[table])
-                .option("pathGlobFilter", f"{table}.parquet")
-                .parquet(base))
-    folder = write_arrival_chunks(read_table(spark, base, table), order_col, chunk_micros,
-                                  f"{run}/input")
-    return arrival_stream(spark, folder, SCHEMAS[table])
+        finish(stored_stream(spark, base, table))
+    else:
+        replay(read_table(spark, base, table), arrival, chunk_micros, f"{run}/input", finish)
 
 
-def _finish(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _export(table: DataFrame, encoding: str, run: str) -> None:
+    cells, rejects = to_cells(table, encoding)
+    cells.write.mode("overwrite").parquet(f"{run}/cells")
+    rejects.write.mode("overwrite").parquet(f"{run}/cell_rejects")
 
 
 def lines_to_console(spark: SparkSession, base: str, out=None,
@@ -60,10 +74,10 @@ def lines_to_console(spark: SparkSession, base: str, out=None,
                      run_folder: str | None = None) -> DataFrame:
     """Stream request lines; every printed report row of every arrival batch."""
     run = run_folder or new_folder(spark, "lines_to_console")
-    lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
-    query, report = pipelines.lines_to_console(lines, f"{run}/checkpoint", out,
-                                               f"{run}/report", trigger=ONCE)
-    _finish(query)
+    report = pipelines.ConsoleReport(f"{run}/report", out)
+    _run(spark, base, "request_lines", "received_at", chunk_micros, run,
+         lambda lines: pipelines.lines_to_console(lines, f"{run}/checkpoint", out, f"{run}/report",
+                                                  trigger=ONCE)[0])
     report.finish(spark)
     return report.table(spark)
 
@@ -72,14 +86,11 @@ def lines_to_store(spark: SparkSession, base: str, chunk_micros: int | None = No
                    run_folder: str | None = None) -> DataFrame:
     """Stream request lines into the keyed table; export it as int32 cells; the final table."""
     run = run_folder or new_folder(spark, "lines_to_store")
-    lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
-    query, table = pipelines.lines_to_store(lines, f"{run}/table", f"{run}/checkpoint",
-                                            trigger=ONCE)
-    _finish(query)
-    final = table.read(spark)
-    cells, rejects = to_cells(final, "int32")
-    cells.write.mode("overwrite").parquet(f"{run}/cells")
-    rejects.write.mode("overwrite").parquet(f"{run}/cell_rejects")
+    _run(spark, base, "request_lines", "received_at", chunk_micros, run,
+         lambda lines: pipelines.lines_to_store(lines, f"{run}/table", f"{run}/checkpoint",
+                                                trigger=ONCE)[0])
+    final = pipelines.KeyedDemandTable(f"{run}/table").read(spark)
+    _export(final, "int32", run)
     return final
 
 
@@ -88,15 +99,12 @@ def messages_to_store(spark: SparkSession, base: str, out=None,
                       run_folder: str | None = None) -> DataFrame:
     """Stream topic records: report per batch, upsert the keyed table, export text cells."""
     run = run_folder or new_folder(spark, "messages_to_store")
-    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    query, report, table = pipelines.messages_to_store(
-        records, f"{run}/table", f"{run}/checkpoint", out, f"{run}/report", trigger=ONCE)
-    _finish(query)
-    report.finish(spark)
-    final = table.read(spark)
-    cells, rejects = to_cells(final, "text")
-    cells.write.mode("overwrite").parquet(f"{run}/cells")
-    rejects.write.mode("overwrite").parquet(f"{run}/cell_rejects")
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: pipelines.messages_to_store(records, f"{run}/table", f"{run}/checkpoint",
+                                                     out, f"{run}/report", trigger=ONCE)[0])
+    pipelines.ConsoleReport(f"{run}/report", out).finish(spark)
+    final = pipelines.KeyedDemandTable(f"{run}/table").read(spark)
+    _export(final, "text", run)
     return final
 
 
@@ -105,14 +113,19 @@ def messages_to_console(spark: SparkSession, base: str, out=None,
                         run_folder: str | None = None) -> DataFrame:
     """Stream topic records; every printed report row of every arrival batch."""
     run = run_folder or new_folder(spark, "messages_to_console")
-    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    query, report = pipelines.messages_to_console(records, f"{run}/checkpoint", out,
-                                                  f"{run}/report", trigger=ONCE)
-    _finish(query)
+    report = pipelines.ConsoleReport(f"{run}/report", out)
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: pipelines.messages_to_console(records, f"{run}/checkpoint", out,
+                                                       f"{run}/report", trigger=ONCE)[0])
     report.finish(spark)
     return report.table(spark)
 
 
+def _append(stream: DataFrame, run: str, name: str) -> StreamingQuery:
+    return (stream.writeStream.format("parquet").option("path", f"{run}/{name}")
+            .option("checkpointLocation", f"{run}/checkpoint").trigger(**ONCE).start())
+
+
 def read_topic(spark: SparkSession, base: str, starting_offsets: dict | None = None,
                chunk_micros: int | None = None) -> DataFrame:
     """Stream the stored records into a table, as a topic source delivers them.
@@ -121,27 +134,21 @@ def read_topic(spark: SparkSession, base: str, starting_offsets: dict | None = N
     partitions not named start at their earliest offset.
     """
     run = new_folder(spark, "read_topic")
-    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    if starting_offsets:
-        keep = F.lit(True)
-        for (topic, part), first in starting_offsets.items():
-            keep = keep & ~((F.col("topic") == topic) & (F.col("partition") == part)
-                            & (F.col("offset") < first))
-        records = records.where(keep)
-    query = (records.writeStream.format("parquet").option("path", f"{run}/records")
-             .option("checkpointLocation", f"{run}/checkpoint").trigger(**ONCE).start())
-    _finish(query)
+    keep = F.lit(True)
+    for (topic, part), first in (starting_offsets or {}).items():
+        keep = keep & ~((F.col("topic") == topic) & (F.col("partition") == part)
+                        & (F.col("offset") < first))
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: _append(records.where(keep), run, "records"))
     return spark.read.schema(SCHEMAS["ride_messages"]).parquet(f"{run}/records")
 
 
 def read_lines(spark: SparkSession, base: str, chunk_micros: int | None = None) -> DataFrame:
     """Stream the stored lines file by file; each line with its request count."""
     run = new_folder(spark, "read_lines")
-    lines = _replay(spark, base, "request_lines", "received_at", chunk_micros, run)
-    query = (lines.select("file_name", "value", token_count("value").alias("tokens"))
-             .writeStream.format("parquet").option("path", f"{run}/lines")
-             .option("checkpointLocation", f"{run}/checkpoint").trigger(**ONCE).start())
-    _finish(query)
+    _run(spark, base, "request_lines", "received_at", chunk_micros, run,
+         lambda lines: _append(lines.select("file_name", "value",
+                                            token_count("value").alias("tokens")), run, "lines"))
     return spark.read.schema("file_name STRING, value STRING, tokens BIGINT").parquet(
         f"{run}/lines")
 
@@ -150,11 +157,10 @@ def running_demand_stream(spark: SparkSession, base: str, chunk_micros: int | No
                           ) -> DataFrame:
     """Stream topic records into an all-time running count per location."""
     run = new_folder(spark, "running_demand")
-    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    query = pipelines.running_demand(pipelines.record_requests(records), f"{run}/totals",
-                                     f"{run}/checkpoint", trigger=ONCE,
-                                     state_partitions=state_partitions(spark))
-    _finish(query)
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: pipelines.running_demand(
+             pipelines.record_requests(records), f"{run}/totals", f"{run}/checkpoint",
+             trigger=ONCE, state_partitions=state_partitions(spark)))
     return pipelines.read_running_totals(spark, f"{run}/totals")
 
 
@@ -162,38 +168,46 @@ def distinct_record_demand_stream(spark: SparkSession, base: str,
                                   chunk_micros: int | None = None) -> DataFrame:
     """Stream topic records; distinct records per location, redeliveries dropped."""
     run = new_folder(spark, "distinct_record_demand")
-    records = _replay(spark, base, "ride_messages", "timestamp", chunk_micros, run)
-    query = pipelines.distinct_record_demand(records, f"{run}/totals", f"{run}/checkpoint",
-                                             trigger=ONCE,
-                                             state_partitions=state_partitions(spark))
-    _finish(query)
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: pipelines.distinct_record_demand(
+             records, f"{run}/totals", f"{run}/checkpoint", trigger=ONCE,
+             state_partitions=state_partitions(spark)))
     return pipelines.read_running_totals(spark, f"{run}/totals", "records")
 
 
-def windowed_demand_stream(spark: SparkSession, base: str,
-                           chunk_micros: int | None = 3 * HOUR_MICROS) -> DataFrame:
-    """Replay requests in 3-hour chunks of arrival; closed 10-second request-time windows."""
+def windowed_demand_stream(spark: SparkSession, base: str, chunk_micros: int | None = DAY_MICROS
+                           ) -> DataFrame:
+    """Replay requests day by day of arrival; closed 10-second request-time windows."""
     run = new_folder(spark, "windowed_demand_stream")
-    requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
-    query = pipelines.windowed_demand_stream(requests, "requested_at", f"{run}/checkpoint",
-                                             f"{run}/windows", trigger=ONCE,
-                                             state_partitions=state_partitions(spark))
-    _finish(query)
+    _run(spark, base, "timed_requests", "received_at", chunk_micros, run,
+         lambda requests: pipelines.windowed_demand_stream(
+             requests, "requested_at", f"{run}/checkpoint", f"{run}/windows", trigger=ONCE,
+             state_partitions=state_partitions(spark)))
     return spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, location STRING, "
                              "demand_count BIGINT").parquet(f"{run}/windows")
 
 
-def late_rows_stream(spark: SparkSession, base: str,
-                     chunk_micros: int | None = 3 * HOUR_MICROS) -> DataFrame:
-    """Replay requests in 3-hour chunks of arrival; the rows the window count drops."""
-    run = new_folder(spark, "late_rows_stream")
-    requests = _replay(spark, base, "timed_requests", "received_at", chunk_micros, run)
-    query = pipelines.late_rows(requests, "requested_at", f"{run}/checkpoint", f"{run}/late",
-                                trigger=ONCE)
-    _finish(query)
+def late_rows_stream(spark: SparkSession, base: str, chunk_micros: int | None = DAY_MICROS,
+                     run_folder: str | None = None) -> DataFrame:
+    """Replay requests day by day of arrival; those whose window was over when they came."""
+    run = run_folder or new_folder(spark, "late_rows_stream")
+    _run(spark, base, "timed_requests", "received_at", chunk_micros, run,
+         lambda requests: pipelines.late_rows(requests, "requested_at", f"{run}/checkpoint", run,
+                                              trigger=ONCE))
     return spark.read.schema(
         "request_id BIGINT, location STRING, requested_at TIMESTAMP, received_at TIMESTAMP, "
-        "watermark TIMESTAMP, behind_seconds DOUBLE").parquet(f"{run}/late/rows").drop("seq")
+        "watermark TIMESTAMP, behind_seconds DOUBLE").parquet(f"{run}/late").drop("seq")
+
+
+def window_corrections(spark: SparkSession, base: str, chunk_micros: int | None = None,
+                       run_folder: str | None = None) -> DataFrame:
+    """Stream requests; every window's first count and the corrections by late requests."""
+    run = run_folder or new_folder(spark, "window_corrections")
+    _run(spark, base, "timed_requests", "received_at", chunk_micros, run,
+         lambda requests: pipelines.window_corrections(
+             requests, "requested_at", "received_at", f"{run}/publications", f"{run}/checkpoint",
+             trigger=ONCE))
+    return corrected_counts(pipelines.publications_table(f"{run}/publications").read(spark))
 
 
 # Reference SQL (DuckDB) stating what the replays above return.
@@ -252,3 +266,20 @@ DISTINCT_RECORD_DEMAND_STREAM_SQL = f"""
 SELECT {decoded('value')} AS location, count(*) AS records
 FROM (SELECT DISTINCT topic, "partition", "offset", value FROM ride_messages) GROUP BY 1
 """
+
+WINDOW_CORRECTIONS_SQL = """
+WITH r AS (
+  SELECT location, epoch_us(received_at) AS came,
+         epoch_us(requested_at) - epoch_us(requested_at) % 10000000 AS start
+  FROM timed_requests WHERE requested_at IS NOT NULL),
+p AS (
+  SELECT start, location,
+         CASE WHEN came < start + 20000000 THEN start + 20000000
+              ELSE came - came % 10000000 + 10000000 END AS published, count(*) AS n
+  FROM r GROUP BY ALL)
+SELECT make_timestamp(start) AS window_start, location, make_timestamp(published) AS published_at,
+       n AS new_requests,
+       CAST(sum(n) OVER (PARTITION BY start, location ORDER BY published) AS BIGINT) AS demand_count,
+       published > start + 20000000 AS late
+FROM p
+"""

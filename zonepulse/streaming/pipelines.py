@@ -17,19 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.timebuckets import epoch_floor
+from zonepulse.operators.demand import count_publications, windowed_demand
 from zonepulse.operators.ingest import message_requests, split_requests
 from zonepulse.settings import BATCH_MICROS
-from zonepulse.workspace import path_exists
 from zonepulse.streaming.batches import batch_parts
-from zonepulse.streaming.sinks import (
-    LATENESS_MS,
-    ConsoleReport,
+from zonepulse.streaming.sinks import LATENESS_MS, ConsoleReport, Sink, fan_out
+from zonepulse.streaming.tables import (
+    HistoryTable,
     KeyedDemandTable,
     RunningTotalsTable,
-    Sink,
-    fan_out,
     stream_seq,
 )
+from zonepulse.workspace import read_note, write_note
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -94,8 +93,7 @@ def lines_to_console(lines: DataFrame, checkpoint: str, out: TextIO | None = Non
                      report_path: str | None = None, lateness_ms: int = LATENESS_MS,
                      trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a line stream."""
-    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms,
-                           corrections=True)
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
     query = stream_batch_demand(line_requests(lines), "received_at", [report], checkpoint, trigger)
     return query, report
 
@@ -124,8 +122,7 @@ def messages_to_console(records: DataFrame, checkpoint: str, out: TextIO | None
                         report_path: str | None = None, lateness_ms: int = LATENESS_MS,
                         trigger: dict | None = None) -> tuple[StreamingQuery, ConsoleReport]:
     """Print every arrival batch's ten busiest locations from a record stream."""
-    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms,
-                           corrections=True)
+    report = ConsoleReport(report_path or f"{checkpoint}-report", out, lateness_ms=lateness_ms)
     query = stream_batch_demand(record_requests(records), "timestamp", [report], checkpoint, trigger)
     return query, report
 
@@ -178,8 +175,8 @@ def windowed_demand_stream(requests: DataFrame, time_col: str, checkpoint: str,
                            ) -> StreamingQuery:
     """Event-time tumbling-window counts, each window written once it closes.
 
-    Rows older than the watermark are dropped by the stateful aggregation;
-    see :func:`late_rows` for routing them to a side table.
+    Requests for a closed window are dropped; :func:`window_corrections` counts
+    them, and :func:`late_rows` sets them apart.
     """
     counts = (requests.where(F.col(time_col).isNotNull())
               .withWatermark(time_col, watermark)
@@ -191,63 +188,61 @@ def windowed_demand_stream(requests: DataFrame, time_col: str, checkpoint: str,
                   sink={"format": "parquet", "path": path}, state_partitions=state_partitions)
 
 
+def publications_table(path: str) -> HistoryTable:
+    """The counts that :func:`window_corrections` publishes."""
+    return HistoryTable(path, "window_start TIMESTAMP, location STRING, published_at TIMESTAMP, "
+                              "new_requests BIGINT", "window_start")
+
+
+def window_corrections(requests: DataFrame, time_col: str, arrival: str, path: str,
+                       checkpoint: str, interval_micros: int = BATCH_MICROS,
+                       delay_micros: int = BATCH_MICROS, trigger: dict | None = None
+                       ) -> StreamingQuery:
+    """Publish each window's counts when it closes, and late requests as corrections.
+
+    When a request is published follows from its own two times, not from the
+    micro-batch that brings it. So the job keeps no state and drops nothing:
+    each micro-batch adds its part to the table of publications.
+    """
+    table = publications_table(path)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        table.write(count_publications(batch, time_col, arrival, interval_micros, delay_micros),
+                    stream_seq(epoch_id))
+    return _start(requests, checkpoint, trigger, None, "append", publish)
+
+
 def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,
-              watermark_delay_micros: int = 10_000_000, window_micros: int = 10_000_000,
+              delay_micros: int = BATCH_MICROS, window_micros: int = BATCH_MICROS,
               trigger: dict | None = None) -> StreamingQuery:
-    """Route the rows a watermarked window count drops to a side table.
+    """Count on-time requests by window, and write late ones to a table of their own.
 
-    Spark's windowed aggregation evicts, at the end of batch k, every window
-    ending at or before the watermark of batch k (the greatest event time of
-    the batches before k, minus the delay). A row of a later batch whose
-    window ended at or before the watermark of the batch before its own
-    therefore finds its window gone and is dropped. This stream applies that
-    same rule, batch by batch, over the same source and trigger.
-
-    Each batch writes its greatest event time to ``path/_watermarks`` and its
-    dropped rows to ``path/rows/seq=<n>``; both are overwritten on replay.
+    A request is late when its window had ended ``delay_micros`` before the
+    newest request of earlier micro-batches. ``path/windows`` gets the counts
+    of the others, ``path/late`` the late rows with that ``watermark`` and how
+    far behind it they are; every request with a time is in one of the two.
     """
-    marks_path = f"{path}/_watermarks"
-    # Greatest event time over all batches up to and including a batch; only
-    # the last few batches are kept, and a restart rebuilds one from the marks.
-    through: dict[int, int | None] = {}
-
-    def max_through(epoch_id: int, spark: SparkSession) -> int | None:
-        if epoch_id < 0:
-            return None
-        if epoch_id not in through:
-            value = None
-            if path_exists(spark, marks_path):
-                value = (spark.read.schema("max_us BIGINT, seq BIGINT").parquet(marks_path)
-                         .where(F.col("seq") <= 2 * epoch_id).select(F.max("max_us")).first()[0])
-            through[epoch_id] = value
-        return through[epoch_id]
-
-    def route(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        seq = 2 * epoch_id
+    windows = HistoryTable(f"{path}/windows", "window_start TIMESTAMP, window_end TIMESTAMP, "
+                           "location STRING, demand_count BIGINT", "window_start")
+
+    def split(batch: DataFrame, epoch_id: int) -> None:
+        spark, seq = batch.sparkSession, stream_seq(epoch_id)
+        seen = read_note(spark, f"{path}/newest/{epoch_id - 1}")
+        mark = int(seen) - delay_micros if seen else None
         batch = batch.where(F.col(time_col).isNotNull()).persist()
         try:
-            # The watermark that batch (epoch_id - 1) evicted up to.
-            seen = max_through(epoch_id - 2, spark)
-            late_mark = None if seen is None else seen - watermark_delay_micros
-            window_end = F.unix_micros(epoch_floor(time_col, window_micros)) + window_micros
-            if late_mark is None:
-                late = batch.limit(0)
-            else:
-                late = batch.where(F.lit(late_mark).cast("long") >= window_end)
-            (late.withColumn("watermark", F.timestamp_micros(F.lit(late_mark).cast("long")))
-             .withColumn("behind_seconds",
-                         (F.lit(late_mark).cast("long") - F.unix_micros(time_col))
-                         .cast("double") / 1e6)
-             .write.mode("overwrite").parquet(f"{path}/rows/seq={seq}"))
-            batch_max = batch.select(F.max(F.unix_micros(time_col))).first()[0]
-            (spark.range(1).select(F.lit(batch_max).cast("long").alias("max_us"))
-             .write.mode("overwrite").parquet(f"{marks_path}/seq={seq}"))
-            before = max_through(epoch_id - 1, spark)
-            candidates = [v for v in (before, batch_max) if v is not None]
-            through[epoch_id] = max(candidates) if candidates else None
-            for old in [e for e in through if e < epoch_id - 2]:
-                del through[old]
+            end = F.unix_micros(epoch_floor(time_col, window_micros)) + window_micros
+            late = F.coalesce(end <= F.lit(mark).cast("long"), F.lit(False))
+            windows.write(windowed_demand(batch.where(~late), time_col, window_micros), seq)
+            behind = (F.lit(mark).cast("long") - F.unix_micros(time_col)) / F.lit(1e6)
+            (batch.where(late)
+             .withColumn("watermark", F.timestamp_micros(F.lit(mark).cast("long")))
+             .withColumn("behind_seconds", behind)
+             .write.mode("overwrite").parquet(f"{path}/late/seq={seq}"))
+            newest = batch.agg(F.max(F.unix_micros(time_col))).first()[0]
+            known = [t for t in (newest, int(seen) if seen else None) if t is not None]
+            if known:
+                write_note(spark, f"{path}/newest/{epoch_id}", str(max(known)))
         finally:
             batch.unpersist()
-    return _start(requests, checkpoint, trigger, None, "append", route)
+    return _start(requests, checkpoint, trigger, None, "append", split)

@@ -1,84 +1,36 @@
 """Replaying a stored table as a stream, in the order it arrived.
 
-A file stream takes the oldest files first. The table is written once,
-partitioned by arrival chunk with one file per chunk, and the files' times
-are then set in chunk order; with ``maxFilesPerTrigger=1`` each micro-batch
-holds one chunk of arrival time, as a live feed would have delivered it.
-Where the file system cannot set file times (object stores), chunks are
-copied one after another instead, which orders them by write time.
+The table is written once, in chunks of arrival time. The chunks are then moved
+into the folder that a job watches, one after another, and the job runs on each
+before the next comes, as if it had been started at intervals on a live feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.timebuckets import epoch_floor
+from zonepulse.workspace import list_folder, move
 
-CHUNK_COLUMN = "__chunk"
-# File times of chunk k are this many milliseconds after the first chunk's.
-_CHUNK_SPACING_MS = 1000
-
-
-def _set_chunk_times(spark: SparkSession, folder: str) -> bool:
-    """Give every chunk's files a time that follows chunk order; False if unsupported."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    chunks = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(CHUNK_COLUMN + "="):
-            chunks.append((int(name.split("=", 1)[1]), status.getPath()))
-    base_ms = 1_000_000_000_000
-    try:
-        for k, (_start, path) in enumerate(sorted(chunks)):
-            for status in fs.listStatus(path):
-                if status.isFile():
-                    fs.setTimes(status.getPath(), base_ms + k * _CHUNK_SPACING_MS, -1)
-    except Exception as exc:
-        if "UnsupportedOperationException" in str(exc):
-            return False
-        raise
-    return True
+_CHUNK = "__chunk"
 
 
-def write_arrival_chunks(df: DataFrame, order_col: str, chunk_micros: int, folder: str) -> str:
-    """Lay ``df`` out under ``folder`` in chunks of ``order_col``; return the folder to stream.
+def replay(table: DataFrame, arrival: str, chunk_micros: int, folder: str,
+           run: Callable[[DataFrame], None]) -> None:
+    """Call ``run`` with a stream of ``table`` once for each chunk of ``arrival``.
 
-    Each chunk goes to exactly one file, so a micro-batch of one file is
-    exactly one chunk. The write is parallel across chunks: chunks hash over
-    all shuffle partitions, so a replay of many chunks keeps every task busy,
-    while a single chunk is written by a single task.
+    ``run`` must take what is there, under the same checkpoint every time, and
+    return. Chunks are split over as many files as their size asks for.
     """
-    staged = df.withColumn(CHUNK_COLUMN, F.unix_micros(epoch_floor(order_col, chunk_micros)))
-    (staged.repartition(F.col(CHUNK_COLUMN)).write.partitionBy(CHUNK_COLUMN)
-     .parquet(folder))
-    spark = df.sparkSession
-    if _set_chunk_times(spark, folder):
-        return folder
-    return _copy_in_order(spark, df, folder)
-
-
-def _copy_in_order(spark: SparkSession, df: DataFrame, folder: str) -> str:
-    """Copy chunks one after another so their write times follow chunk order.
-
-    The list of chunk starts (one per chunk of the time span) comes to the
-    driver to order the copies.
-    """
-    staged = spark.read.schema(df.schema.add(CHUNK_COLUMN, "long")).parquet(folder)
-    ordered = folder.rstrip("/") + "-ordered"
-    starts = [r[0] for r in staged.select(CHUNK_COLUMN).distinct().orderBy(CHUNK_COLUMN)
-              .collect()]
-    for start in starts:
-        part = staged.where(F.col(CHUNK_COLUMN) == F.lit(start))
-        part.repartition(1).write.mode("append").partitionBy(CHUNK_COLUMN).parquet(ordered)
-    return ordered
-
-
-def arrival_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stream a folder written by :func:`write_arrival_chunks`, one chunk per batch."""
-    return (spark.readStream.schema(f"{schema}, {CHUNK_COLUMN} BIGINT")
-            .option("maxFilesPerTrigger", "1")
-            .parquet(folder)
-            .drop(CHUNK_COLUMN))
+    spark = table.sparkSession
+    staged, watched = f"{folder}/staged", f"{folder}/arrived"
+    chunk = F.unix_micros(epoch_floor(arrival, chunk_micros))
+    (table.withColumn(_CHUNK, chunk).hint("rebalance", _CHUNK)
+     .write.partitionBy(_CHUNK).parquet(staged))
+    chunks = [name for name in list_folder(spark, staged) if name.startswith(_CHUNK)]
+    for name in sorted(chunks, key=lambda name: int(name.split("=")[1])):
+        move(spark, f"{staged}/{name}", f"{watched}/{name}")
+        run(spark.readStream.schema(table.schema.add(_CHUNK, "long")).parquet(watched).drop(_CHUNK))

@@ -1,22 +1,15 @@
-"""Sinks for per-batch demand counts, used inside ``foreachBatch``.
-
-Every write is keyed by a sequence number: twice the epoch id for a stream
-batch, and one more for the end of the input after that epoch. A replayed
-epoch overwrites its own folder, so restarts never double-count, and a
-later write always outranks an earlier one.
-"""
+"""The console report of a stream's batches, and feeding one batch to several sinks."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
-from typing import TextIO
+from typing import NamedTuple, TextIO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.report import report_line
-from zonepulse.workspace import list_folder, path_exists
 from zonepulse.settings import (
     HEADER_PREFIX,
     HEADER_RULE,
@@ -24,133 +17,15 @@ from zonepulse.settings import (
     OVERFLOW_MARKER,
     PREVIEW_ROWS,
 )
+from zonepulse.streaming.tables import HistoryTable, hour_number, stream_seq
+from zonepulse.workspace import list_folder, path_exists, read_note, write_note
 
 # An arrival batch is printed once records this much newer have arrived.
 LATENESS_MS = 600_000
-# So many batches of one trigger are printed; files hold the whole report.
-ECHO_BATCHES = 60
 
 Sink = Callable[[DataFrame, int], None]
 
-KEYED_SCHEMA = "location STRING, demand_count BIGINT, batch_start TIMESTAMP, seq BIGINT"
-COUNTS_SCHEMA = "batch_start TIMESTAMP, location STRING, demand_count BIGINT, seq BIGINT"
-REPORT_SCHEMA = ("batch_start TIMESTAMP, rank INT, location STRING, demand_count BIGINT, "
-                 "line STRING, batch_locations BIGINT, seq BIGINT")
-
-
-def stream_seq(epoch_id: int) -> int:
-    """Sequence number of a stream epoch."""
-    return 2 * epoch_id
-
-
-class _WriteLogTable:
-    """A table kept as one folder per write (``seq=<n>``) plus snapshots.
-
-    Readers want one row per location from the latest write that touched
-    it. :meth:`compact` folds all writes so far into a snapshot
-    (``_snapshots/upto=<n>``); readers then take the newest complete
-    snapshot and only the writes after it, which partition pruning skips
-    to. Nothing is ever removed.
-    """
-
-    schema = ""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Every write, with its ``seq``."""
-        return spark.read.schema(self.schema).parquet(self.path)
-
-    def _snapshot_seq(self, spark: SparkSession) -> int | None:
-        folder = f"{self.path}/_snapshots"
-        if not path_exists(spark, folder):
-            return None
-        seqs = [int(name.split("=", 1)[1]) for name in list_folder(spark, folder)
-                if name.startswith("upto=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")]
-        return max(seqs) if seqs else None
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """Candidate rows: the newest snapshot and every write after it."""
-        upto = self._snapshot_seq(spark)
-        if upto is None:
-            return self.history(spark)
-        snapshot = spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
-        return snapshot.unionByName(self.history(spark).where(F.col("seq") > upto))
-
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        raise NotImplementedError
-
-    def compact(self, spark: SparkSession) -> int | None:
-        """Write the current table as a snapshot of all writes so far; return its seq.
-
-        A crash during compaction leaves no ``_SUCCESS`` marker, so readers
-        ignore the partial snapshot.
-        """
-        upto = self.history(spark).select(F.max("seq")).first()[0]
-        if upto is None:
-            return None
-        self._latest(spark).write.mode("overwrite").parquet(
-            f"{self.path}/_snapshots/upto={upto}")
-        return upto
-
-
-class KeyedDemandTable(_WriteLogTable):
-    """The keyed demand table: each location's count from its latest batch.
-
-    A write holds only the locations of that write, so a batch costs work in
-    proportion to its own size. An arrival batch can come in parts, in several
-    writes; a reader adds them up and takes each location's latest batch.
-    """
-
-    schema = KEYED_SCHEMA
-
-    def write(self, counts: DataFrame, seq: int) -> None:
-        """Upsert ``counts`` (batch_start, location, demand_count) as write ``seq``."""
-        rows = counts.groupBy("location").agg(
-            F.max_by("demand_count", "batch_start").alias("demand_count"),
-            F.max("batch_start").alias("batch_start"))
-        rows.write.mode("overwrite").parquet(f"{self.path}/seq={seq}")
-
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        batches = self.rows(spark).groupBy("location", "batch_start").agg(
-            F.sum("demand_count").alias("demand_count"), F.max("seq").alias("seq"))
-        return batches.groupBy("location").agg(
-            F.max_by("demand_count", "batch_start").alias("demand_count"),
-            F.max_by("seq", "batch_start").alias("seq"),
-            F.max("batch_start").alias("batch_start")) \
-            .select("location", "demand_count", "batch_start", "seq")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as readers see it: one row per location ever written."""
-        return self._latest(spark).drop("seq")
-
-    def __call__(self, counts: DataFrame, seq: int) -> None:
-        self.write(counts, seq)
-
-
-class RunningTotalsTable(_WriteLogTable):
-    """Per-location totals written by an update-mode stream; the latest write wins."""
-
-    def __init__(self, path: str, count: str = "demand_count"):
-        super().__init__(path)
-        self.count = count
-        self.schema = f"location STRING, {count} BIGINT, seq BIGINT"
-
-    def write(self, updated: DataFrame, seq: int) -> None:
-        """Store the totals updated by one batch as write ``seq``."""
-        updated.select("location", self.count).write.mode("overwrite").parquet(
-            f"{self.path}/seq={seq}")
-
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        row = F.struct(F.col(self.count).alias("c"), F.col("seq").alias("s"))
-        return (self.rows(spark).groupBy("location").agg(F.max_by(row, "seq").alias("__r"))
-                .select("location", F.col("__r.c").alias(self.count),
-                        F.col("__r.s").alias("seq")))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per location with its latest total."""
-        return self._latest(spark).drop("seq")
+COUNTS_SCHEMA = "batch_start TIMESTAMP, location STRING, demand_count BIGINT"
 
 
 def ranked_report(counts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -165,6 +40,14 @@ def ranked_report(counts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
                     "batch_locations"))
 
 
+class Progress(NamedTuple):
+    """What was printed up to a write: batches that end by ``closed``, of all up to ``newest``."""
+
+    seq: int
+    closed: int
+    newest: int
+
+
 class ConsoleReport:
     """Prints each batch's busiest locations under a batch header.
 
@@ -173,83 +56,82 @@ class ConsoleReport:
     line. Blocks are rendered inside Spark, one string per batch of at most
     ``n`` lines.
 
-    Every write adds its part of the counts under ``path``. A batch is printed
-    once, when ``lateness_ms`` of newer arrivals have followed it or when
-    :meth:`finish` ends a finite input; what was printed is remembered under
-    ``path`` too, so a restart neither repeats nor skips a batch. Records that
-    come later count in :meth:`table`. With ``corrections`` their batches are
-    also printed at once, with all their counts so far: again if printed
-    before, so the last block of a batch holds. Without, they print nothing,
-    which suits a job that has another table for them.
+    A batch is printed when ``lateness_ms`` of newer arrivals have followed it,
+    or when :meth:`finish` ends a finite input. Records for a printed batch
+    print it again with all its counts so far, so its last block holds.
 
-    Executors write all printed rows (``rows``) and the rendered text
-    (``text``). ``out`` (standard output by default) gets the newest
-    ``ECHO_BATCHES`` of a trigger, so that a backfill's report does not pass
-    through the driver.
+    Under ``path``, ``counts`` has the counts of all batches, ``open`` those
+    of the batches that wait to be printed and ``text`` the printed blocks. A
+    write reads the batches that wait, and of the others only the hours that late
+    records fall in; its work does not grow with the age of the job. ``progress``
+    remembers what was printed, so a restart neither repeats nor skips a batch.
     """
 
     def __init__(self, path: str, out: TextIO | None = None, n: int = PREVIEW_ROWS,
-                 interval_ms: int = 10_000, lateness_ms: int = LATENESS_MS,
-                 corrections: bool = False):
+                 interval_ms: int = 10_000, lateness_ms: int = LATENESS_MS):
         self.path = path.rstrip("/")
         self.out = out
         self.n = n
         self.interval_ms = interval_ms
         self.lateness_ms = lateness_ms
-        self.corrections = corrections
+        self.counts = HistoryTable(f"{self.path}/counts", COUNTS_SCHEMA, "batch_start")
 
     def __call__(self, counts: DataFrame, seq: int) -> None:
-        counts.write.mode("overwrite").parquet(f"{self.path}/counts/seq={seq}")
-        self._release(counts.sparkSession, seq, self.lateness_ms)
+        spark = counts.sparkSession
+        if self._progress(spark, seq):
+            return
+        before = self._progress(spark, seq - 1) or self._progress(spark, seq - 2)
+        self.counts.write(counts, seq)
+        newest = counts.agg(F.max(F.unix_millis("batch_start"))).first()[0]
+        if before is None:
+            before = Progress(-1, -(1 << 62), -(1 << 62))
+        newest = before.newest if newest is None else max(newest, before.newest)
+        self._release(spark, before, Progress(seq, max(before.closed, newest - self.lateness_ms),
+                                              newest), counts)
 
     def finish(self, spark: SparkSession) -> None:
         """Print the batches still open at the end of a finite input."""
-        if not path_exists(spark, f"{self.path}/counts"):
+        if not path_exists(spark, f"{self.path}/progress"):
             return
-        written = [int(name.split("=", 1)[1]) for name in list_folder(spark, f"{self.path}/counts")
-                   if name.startswith("seq=")]
-        seq = max(written) + 1
-        if not path_exists(spark, f"{self.path}/rows/seq={seq}/_SUCCESS"):
-            self._release(spark, seq, None)
-
-    def _release(self, spark: SparkSession, seq: int, lateness_ms: int | None) -> None:
-        """Print the batches not printed before ``seq`` that are closed, or all; then corrections."""
-        counts = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/counts")
-                  .where(F.col("seq") <= seq))
-        start = F.unix_millis("batch_start")
-        late = None
-        if path_exists(spark, f"{self.path}/rows"):
-            printed, upto = (spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/rows")
-                             .where(F.col("seq") < seq).agg(F.max(start), F.max("seq")).first())
-            if printed is not None:
-                if self.corrections:
-                    late = self._late(counts.where(start <= printed), upto)
-                counts = counts.where(start > printed)
-        if lateness_ms is not None:
-            newest = counts.agg(F.max(start)).first()[0] or 0
-            counts = counts.where(start + self.interval_ms <= newest - lateness_ms)
-        if late is not None:
-            counts = counts.unionByName(late)
-        report = self._ranked(counts).persist()
+        last = max(int(name) for name in list_folder(spark, f"{self.path}/progress")
+                   if name.isdigit())
+        before = self._progress(spark, last)
+        closed = before.newest + self.interval_ms
+        if before.closed < closed:
+            self._release(spark, before, Progress(last + 1, closed, before.newest))
+
+    def _progress(self, spark: SparkSession, seq: int) -> Progress | None:
+        note = read_note(spark, f"{self.path}/progress/{seq}")
+        return Progress(seq, *map(int, note.split())) if note else None
+
+    def _release(self, spark: SparkSession, before: Progress, after: Progress,
+                 new: DataFrame | None = None) -> None:
+        """Print what ``after`` closes and what ``new`` corrects; keep the rest open."""
+        end = F.unix_millis("batch_start") + self.interval_ms
+        waiting = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/open/seq={before.seq}")
+                   if before.seq >= 0 else spark.createDataFrame([], COUNTS_SCHEMA))
+        due = waiting
+        if new is not None:
+            waiting = waiting.unionByName(new.where(end > before.closed))
+            due = waiting.where(end <= after.closed)
+            late = new.where(end <= before.closed).select("batch_start").distinct()
+            hours = [r[0] for r in late.select(hour_number("batch_start")).distinct().collect()]
+            if hours:
+                due = due.unionByName(self.counts.read(spark, hours).join(
+                    late, "batch_start", "left_semi").select(*due.columns))
+        report = self._ranked(due).persist()
         try:
             # The text writer ends every block with its own line break.
             text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
-            (self.blocks(report).select(text).write.mode("overwrite")
-             .text(f"{self.path}/text/seq={seq}"))
-            self.print(report)
-            report.write.mode("overwrite").parquet(f"{self.path}/rows/seq={seq}")
+            blocks = self.blocks(report)
+            blocks.select(text).write.mode("overwrite").text(f"{self.path}/text/seq={after.seq}")
+            self.print(blocks)
         finally:
             report.unpersist()
-
-    @staticmethod
-    def _late(counts: DataFrame, upto: int) -> DataFrame | None:
-        """All parts of the batches that have got a part since write ``upto``."""
-        changed = counts.where(F.col("seq") > upto).select("batch_start").distinct()
-        first = changed.agg(F.min(F.unix_micros("batch_start"))).first()[0]
-        if first is None:
-            return None
-        return (counts.where(F.col("batch_start") >= F.timestamp_micros(F.lit(first)))
-                .join(changed, "batch_start", "left_semi"))
+        waiting.where(end > after.closed).groupBy("batch_start", "location").agg(
+            F.sum("demand_count").alias("demand_count")).write.mode("overwrite").parquet(
+            f"{self.path}/open/seq={after.seq}")
+        write_note(spark, f"{self.path}/progress/{after.seq}", f"{after.closed} {after.newest}")
 
     def _ranked(self, parts: DataFrame) -> DataFrame:
         return ranked_report(parts.groupBy("batch_start", "location").agg(
@@ -270,16 +152,16 @@ class ConsoleReport:
                                  rule, lines, F.lit("\n"), overflow, F.lit("\n")).alias("block"))
                 .orderBy("batch_start"))
 
-    def print(self, report: DataFrame) -> None:
+    def print(self, blocks: DataFrame) -> None:
+        """Print every block; the driver holds those of one partition at a time."""
         out = self.out or sys.stdout
-        newest = self.blocks(report).orderBy(F.desc("batch_start")).limit(ECHO_BATCHES).collect()
-        for row in reversed(newest):
+        for row in blocks.select("block").toLocalIterator():
             out.write(row.block)
         out.flush()
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The report rows of every batch, with all records written so far."""
-        return self._ranked(spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/counts"))
+        return self._ranked(self.counts.read(spark))
 
 
 def fan_out(sinks: Sequence[Sink]) -> Callable[[DataFrame, int], None]:

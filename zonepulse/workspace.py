@@ -40,25 +40,56 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system (local, HDFS, object store) that holds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on its file system."""
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is an existing folder on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder that the job has made; the folder above ``target`` is made if missing."""
+    (old, fs), (new, _) = _file_system(spark, source), _file_system(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file once, for good; readers see all of it or nothing."""
+    if path_exists(spark, path):
+        return
+    hadoop_path, fs = _file_system(spark, f"{path}.part")
+    stream = fs.create(hadoop_path, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    move(spark, f"{path}.part", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_note` left at ``path``; None if there is none."""
+    hadoop_path, fs = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
