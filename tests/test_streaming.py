@@ -257,7 +257,7 @@ def test_distinct_record_first_seen_a_day_late_counts_once(spark, scratch):
               .option("maxFilesPerTrigger", "1").parquet(src))
     pipelines.distinct_record_demand(stream, f"{scratch}/dist", f"{scratch}/cp",
                                      trigger=ONCE).awaitTermination()
-    assert pipelines.read_running_totals(spark, f"{scratch}/dist", "records").first().records == 2
+    assert pipelines.read_distinct_records(spark, f"{scratch}/dist").first().records == 2
 
 
 def test_stream_jobs_read_tables_stored_as_folders(spark, data_dir, scratch):
@@ -296,8 +296,7 @@ def test_running_and_distinct_totals_survive_restart(spark, scratch):
     running = {r.location: r.demand_count
                for r in pipelines.read_running_totals(spark, f"{scratch}/run").collect()}
     distinct = {r.location: r.records
-                for r in pipelines.read_running_totals(spark, f"{scratch}/dist", "records")
-                .collect()}
+                 for r in pipelines.read_distinct_records(spark, f"{scratch}/dist").collect()}
     assert running == {"Pier 4": 4, "Mill Lane": 2, "Old Mint": 2}
     assert distinct == {"Pier 4": 4, "Mill Lane": 2, "Old Mint": 1}
 
@@ -426,13 +425,13 @@ def test_backfill_prints_every_batch(spark, scratch):
 
 
 def test_report_reads_new_counts_and_open_batches_only(spark, scratch):
-    """Old counts are out of reach, yet the report goes on; a late record needs its own hour alone."""
+    """Old counts are out of reach, yet the report goes on; a late record needs its own span alone."""
     import shutil
 
     from zonepulse.streaming.sinks import ConsoleReport
 
     def part(hour, second):
-        return spark.createDataFrame([(at(3600 * hour + second).to_pydatetime(), "pier", 1)],
+        return spark.createDataFrame([(at(6 * 3600 * hour + second).to_pydatetime(), "pier", 1)],
                                      "batch_start timestamp, location string, demand_count long")
 
     out = io.StringIO()
@@ -448,6 +447,32 @@ def test_report_reads_new_counts_and_open_batches_only(spark, scratch):
     assert counts == ["1", "1", "2", "1", "1"]
 
 
+def test_line_files_arrive_in_order_and_a_stopped_run_goes_on(spark, data_dir, scratch, monkeypatch):
+    from zonepulse.plans import streams
+    base, arrived = f"{data_dir}/sf0.001", []
+    append = streams._append
+
+    def stop_at_third(stream, run, name):
+        if len(arrived) == 2:
+            arrived.append(None)
+            raise RuntimeError("simulated stop")
+        query = append(stream, run, name)
+        query.awaitTermination()
+        seen = {r.file_name for r in spark.read.parquet(f"{run}/{name}").collect()}
+        arrived.append(seen)
+        return query
+
+    monkeypatch.setattr(streams, "_append", stop_at_third)
+    with pytest.raises(RuntimeError):
+        streams.read_lines(spark, base, 100, f"{scratch}/run")
+    lines = streams.read_lines(spark, base, 100, f"{scratch}/run")
+    stored = spark.read.parquet(f"{base}/request_lines.parquet").select("file_name", "value")
+    assert sorted(map(repr, lines.select("file_name", "value").collect())) \
+        == sorted(map(repr, stored.collect()))
+    names = sorted({r.file_name for r in stored.collect()})
+    assert arrived[:2] == [set(names[:100]), set(names[:200])] and arrived[-1] == set(names)
+
+
 def test_text_lines_keep_carriage_returns_and_empty_lines(spark, scratch):
     src = f"{scratch}/src"
     write_text_files(src, ["a,b\r\n\nc,,\n"])

@@ -33,6 +33,7 @@ STREAM_JOBS = {
     "windowed_demand_stream": streams.windowed_demand_stream,
     "late_rows_stream": streams.late_rows_stream,
     "window_corrections": streams.window_corrections,
+    "lines_to_topic": streams.lines_to_topic,
 }
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonepulse.settings import BATCH_MICROS, DAY_MICROS, STORE_ORIGIN_MICROS
+from zonepulse.settings import BATCH_MICROS, DAY_MICROS, HOUR_MICROS, STORE_ORIGIN_MICROS
 
 
 def _col(c: Column | str) -> Column:
@@ -29,6 +29,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Whole hours from the epoch to a timestamp, rounded down."""
+    micros = F.unix_micros(_col(ts))
+    return ((micros - F.pmod(micros, F.lit(HOUR_MICROS))) / F.lit(HOUR_MICROS)).cast("long")
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds, microsecond precision, as a double."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -122,6 +122,28 @@ def location_variants(requests: DataFrame) -> DataFrame:
             .select("canonical", "location", "demand_count", "variants"))
 
 
+def zone_spellings(requests: DataFrame, time_col: str = "time") -> DataFrame:
+    """Every verbatim spelling of a location with its zone, requests, and first and last time.
+
+    A zone is a location without differences of case, surrounding white space
+    and Unicode form. NULL locations are left out.
+    """
+    return (requests.where(F.col("location").isNotNull()).groupBy("location")
+            .agg(F.count(F.lit(1)).alias("demand_count"), F.min(time_col).alias("first_seen"),
+                 F.max(time_col).alias("last_seen"))
+            .select(canonical_location("location").alias("zone"), "location", "demand_count",
+                    "first_seen", "last_seen"))
+
+
+def zone_directory(spellings: DataFrame) -> DataFrame:
+    """One row per zone, named by its commonest spelling (ties: the first by code point)."""
+    commonest = F.min(F.struct((-F.col("demand_count")).alias("n"), "location"))["location"]
+    return spellings.groupBy("zone").agg(
+        commonest.alias("name"), F.count(F.lit(1)).alias("spellings"),
+        F.sum("demand_count").alias("demand_count"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
+
+
 def late_requests(requests: DataFrame, delay_micros: int = 10_000_000,
                   step_micros: int = BATCH_MICROS) -> DataFrame:
     """Distinct requests that arrived after their window end plus the delay."""

@@ -9,7 +9,7 @@ replayed batches repeat rows exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.timebuckets import batch_number, utc_day
@@ -146,6 +146,54 @@ def daily_snapshots(history: DataFrame, origin_micros: int = STORE_ORIGIN_MICROS
                     F.col("__r.c").alias("demand_count"), F.col("__r.b").alias("batch_id")))
 
 
+def missing_batches(history: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts of batches that the table has no row for, NULL locations included.
+
+    ``latest`` tells which of them become their location's current count. One
+    shuffle by location and batch brings the table and the counts together;
+    the window over a location then has one row per batch.
+    """
+    both = (history.select("location", "batch_id", F.lit(None).cast("long").alias("demand_count"),
+                           F.lit(True).alias("stored"))
+            .unionByName(counts.select("location", "batch_id", "demand_count",
+                                       F.lit(False).alias("stored"))))
+    batches = both.groupBy("location", "batch_id").agg(F.max("demand_count").alias("demand_count"),
+                                                       F.max("stored").alias("stored"))
+    newest = F.max("batch_id").over(Window.partitionBy("location"))
+    return (batches.withColumn("latest", F.col("batch_id") == newest).where(~F.col("stored"))
+            .select("batch_id", "location", "demand_count", "latest"))
+
+
+def compacted(history: DataFrame, keep_batches: int = 8640) -> DataFrame:
+    """The newest ``keep_batches`` batches, and of older ones each location's current row.
+
+    Copies of a row are dropped. Readers of current counts see no difference.
+    """
+    rows = history.dropDuplicates(["location", "batch_id"])
+    newest = history.select(F.max("batch_id")).scalar()
+    current = F.max("batch_id").over(Window.partitionBy("location"))
+    return (rows.withColumn("__current", current)
+            .where((F.col("batch_id") > newest - keep_batches)
+                   | (F.col("batch_id") == F.col("__current"))).drop("__current"))
+
+
+def batch_day(origin_micros: int = STORE_ORIGIN_MICROS, step_micros: int = BATCH_MICROS) -> Column:
+    """UTC date on which the batch of a ``batch_id`` starts."""
+    return utc_day(F.timestamp_micros(F.lit(origin_micros) + F.col("batch_id") * F.lit(step_micros)))
+
+
+def daily_summary(history: DataFrame) -> DataFrame:
+    """Per day and location: total, number of batches, and the first batch with the peak count."""
+    peak = F.max_by(F.struct("demand_count", "batch_id"),
+                    F.struct("demand_count", (-F.col("batch_id")).alias("b")))
+    return (history.groupBy("day", "location")
+            .agg(F.sum(F.col("demand_count").cast("decimal(20,0)")).cast("decimal(38,0)").alias("total"),
+                 F.count(F.lit(1)).alias("batches"), peak.alias("peak"))
+            .select("day", "location", F.col("total").alias("demand_count"), "batches",
+                    F.col("peak.demand_count").alias("peak_count"),
+                    F.col("peak.batch_id").alias("peak_batch_id")))
+
+
 def write_latency(history: DataFrame, interval_micros: int = BATCH_MICROS,
                   origin_micros: int = STORE_ORIGIN_MICROS) -> DataFrame:
     """Per UTC day of batch start: how long after its batch ended each row was written.

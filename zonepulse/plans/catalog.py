@@ -33,7 +33,9 @@ JOBS = {
     "approx_delay_quantiles": (requests.approx_delay_quantiles, None),
     "upsert_demand": (requests.upsert_demand, requests.UPSERT_DEMAND_SQL),
     "publish_requests": (messages.publish_requests, messages.PUBLISH_REQUESTS_SQL),
+    "forecast_backtest": (requests.forecast_backtest, requests.FORECAST_BACKTEST_SQL),
     # Topic records
+    "demand_surges": (messages.demand_surges, messages.DEMAND_SURGES_SQL),
     "message_requests": (messages.message_requests, messages.MESSAGE_REQUESTS_SQL),
     "message_batch_demand": (messages.message_batch_demand, messages.MESSAGE_BATCH_DEMAND_SQL),
     "daily_message_demand": (messages.daily_message_demand, messages.DAILY_MESSAGE_DEMAND_SQL),
@@ -54,7 +56,11 @@ JOBS = {
     "quarantine_bad_lines": (lines.quarantine_bad_lines, lines.QUARANTINE_BAD_LINES_SQL),
     "line_file_audit": (lines.line_file_audit, lines.LINE_FILE_AUDIT_SQL),
     "unified_batch_demand": (lines.unified_batch_demand, lines.UNIFIED_BATCH_DEMAND_SQL),
+    "zone_directory": (lines.zone_directory, lines.ZONE_DIRECTORY_SQL),
     # Keyed demand table history
+    "repair_demand_store": (store.repair_demand_store, store.REPAIR_DEMAND_STORE_SQL),
+    "compact_demand_store": (store.compact_demand_store, store.COMPACT_DEMAND_STORE_SQL),
+    "demand_warehouse": (store.demand_warehouse, store.DEMAND_WAREHOUSE_SQL),
     "latest_demand": (store.latest_demand, store.LATEST_DEMAND_SQL),
     "stale_locations": (store.stale_locations, store.STALE_LOCATIONS_SQL),
     "demand_change": (store.demand_change, store.DEMAND_CHANGE_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.operators import demand, ingest, quality
-from zonepulse.plans.sqlparts import decoded, floor_ts, tokens, utc
+from zonepulse.plans.sqlparts import canonical, decoded, floor_ts, tokens, utc
 from zonepulse.settings import BATCH_MICROS
 from zonepulse.plans.output import write_table
 from zonepulse.sources.tables import read_table
@@ -76,6 +76,22 @@ def unified_batch_demand(spark: SparkSession, base: str) -> DataFrame:
     return demand.combined_batch_demand(sources, "arrival", BATCH_MICROS)
 
 
+def zone_directory(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """One directory of zones from all request sources, merging their spellings.
+
+    ``folder/spellings`` maps every verbatim spelling to its zone.
+    """
+    lines = ingest.split_requests(_lines(spark, base), keep=("received_at",), position=None)
+    records = ingest.message_requests(read_table(spark, base, "ride_messages"), keep=("timestamp",))
+    requests = (lines.select("location", F.col("received_at").alias("time"))
+                .unionByName(records.select("location", F.col("timestamp").alias("time")))
+                .unionByName(read_table(spark, base, "timed_requests")
+                             .select("location", F.col("received_at").alias("time"))))
+    folder = folder or new_folder(spark, "zone_directory")
+    return quality.zone_directory(write_table(quality.zone_spellings(requests),
+                                              f"{folder}/spellings"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 _TOKENS = tokens("value")
@@ -143,3 +159,16 @@ SELECT batch_start, location, CAST(sum(l) AS BIGINT) AS from_lines,
        CAST(count(*) AS BIGINT) AS demand_count
 FROM a GROUP BY ALL
 """
+
+ZONE_DIRECTORY_SQL = f"""
+WITH r AS (
+  SELECT unnest({_TOKENS}) AS location, received_at AS t FROM request_lines
+  UNION ALL SELECT {decoded("value")}, "timestamp" FROM ride_messages
+  UNION ALL SELECT location, received_at FROM timed_requests),
+s AS (SELECT location, {canonical("location")} AS zone, count(*) AS n, min(t) AS a, max(t) AS b
+      FROM r WHERE location IS NOT NULL GROUP BY location)
+SELECT zone, (list(location ORDER BY n DESC, location))[1] AS name, count(*) AS spellings,
+       CAST(sum(n) AS BIGINT) AS demand_count, {utc("min(a)")} AS first_seen,
+       {utc("max(b)")} AS last_seen
+FROM s GROUP BY zone
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.functions.timebuckets import utc_day
 from zonepulse.functions.decode import is_malformed_utf8
-from zonepulse.operators import demand, ingest, quality
+from zonepulse.operators import demand, ingest, quality, trends
 from zonepulse.operators.approx import distinct_locations_per_hour, heavy_locations
 from zonepulse.plans.sqlparts import decoded, floor_ts, malformed, utc
 from zonepulse.plans.output import write_table
@@ -95,6 +95,14 @@ def approx_heavy_locations(spark: SparkSession, base: str, share: float = 0.01)
     return heavy_locations(requests, share)
 
 
+def demand_surges(spark: SparkSession, base: str, least: int = 5, factor: float = 2.0) -> DataFrame:
+    """Hours in which a location had far more requests than usual on the day before."""
+    records = quality.dedupe_records(
+        _messages(spark, base).select("topic", "partition", "offset", "timestamp", "value"))
+    return trends.demand_surges(ingest.message_requests(records, keep=("timestamp",)), "timestamp",
+                                least, factor)
+
+
 def publish_requests(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC,
                      servers: str | None = None) -> DataFrame:
     """One keyless message per stored request, published when ``servers`` is given.
@@ -197,3 +205,16 @@ SELECT key, value, topic, "partition", "offset", {utc('"timestamp"')} AS "timest
        timestampType
 FROM ride_messages
 """
+
+DEMAND_SURGES_SQL = f"""
+WITH r AS (
+  SELECT {_LOCATION} AS location, epoch_us("timestamp") // 3600000000 AS h
+  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM ride_messages)),
+c AS (SELECT location, h, count(*) AS n FROM r GROUP BY ALL),
+u AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY location ORDER BY h
+                                      RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS usual
+      FROM c)
+SELECT make_timestamp(h * 3600000000) AS hour_start, location, n AS demand_count,
+       CAST(usual AS DOUBLE) AS usual
+FROM u WHERE n >= 5 AND n >= 2 * usual AND h >= (SELECT min(h) FROM c) + 24
+"""

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonepulse.operators import console, demand, quality, store
+from zonepulse.operators import console, demand, quality, store, trends
 from zonepulse.operators.approx import arrival_delay_percentiles as _delay_percentiles
 from zonepulse.operators.approx import delay_quantiles_per_hour
 from zonepulse.operators.cells import to_cells
 from zonepulse.plans.output import write_table
-from zonepulse.plans.sqlparts import floor_ts, utc
+from zonepulse.plans.sqlparts import canonical, floor_ts, utc
 from zonepulse.sources.tables import read_table
 from zonepulse.workspace import new_folder
 
@@ -139,6 +139,11 @@ def upsert_demand(spark: SparkSession, base: str, table_path: str | None = None)
     return write_table(merged, table_path or new_folder(spark, "upsert_demand"))
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors per location of taking the last hour, or the same hour yesterday, as forecast."""
+    return trends.naive_forecast_errors(_requests(spark, base))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 COUNT_DEMAND_SQL = """
@@ -271,15 +276,9 @@ SELECT DISTINCT request_id, location, {utc('requested_at')} AS requested_at,
 FROM timed_requests WHERE requested_at > received_at
 """
 
-LOCATION_VARIANTS_SQL = """
+LOCATION_VARIANTS_SQL = f"""
 WITH v AS (
-  SELECT location, count(*) AS demand_count,
-         lower(trim(nfc_normalize(location),
-           chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) ||
-           chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) ||
-           chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) ||
-           chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
-           AS canonical
+  SELECT location, count(*) AS demand_count, {canonical("location")} AS canonical
   FROM timed_requests WHERE location IS NOT NULL GROUP BY location),
 w AS (SELECT *, count(*) OVER (PARTITION BY canonical) AS variants FROM v)
 SELECT canonical, location, demand_count, variants FROM w WHERE variants >= 2
@@ -314,3 +313,19 @@ SELECT location, demand_count, batch_id,
        CASE WHEN is_new = 1 THEN 'new' ELSE 'stored' END AS source
 FROM r WHERE rn = 1
 """
+
+FORECAST_BACKTEST_SQL = """
+WITH c AS (SELECT location, epoch_us(requested_at) // 3600000000 AS h, count(*) AS n
+           FROM timed_requests WHERE requested_at IS NOT NULL GROUP BY ALL),
+t AS (SELECT unnest(range(min(h) + 24, max(h) + 1)) AS h FROM c),
+l AS (SELECT DISTINCT location FROM c),
+g AS (SELECT l.location, t.h, coalesce(a.n, 0) AS a, coalesce(b.n, 0) AS b, coalesce(d.n, 0) AS d
+      FROM l LEFT JOIN t ON true
+      LEFT JOIN c a ON a.location IS NOT DISTINCT FROM l.location AND a.h = t.h
+      LEFT JOIN c b ON b.location IS NOT DISTINCT FROM l.location AND b.h = t.h - 1
+      LEFT JOIN c d ON d.location IS NOT DISTINCT FROM l.location AND d.h = t.h - 24)
+SELECT location, count(h) AS hours, CAST(sum(a) AS BIGINT) AS demand_count,
+       avg(abs(a - b)) FILTER (WHERE h IS NOT NULL) AS last_hour_error,
+       avg(abs(a - d)) FILTER (WHERE h IS NOT NULL) AS last_day_error
+FROM g GROUP BY location
+"""

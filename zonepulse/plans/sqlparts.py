@@ -22,6 +22,12 @@ def tokens(col: str) -> str:
             f"ELSE string_split(rtrim({col}, ','), ',') END)")
 
 
+# A location in NFC and lower case, without white space around it.
+def canonical(col: str) -> str:
+    spaces = [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+    return f"lower(trim(nfc_normalize({col}), {' || '.join(f'chr({c})' for c in spaces)}))"
+
+
 # Well-formed UTF-8 sequences, written over upper-case hex digit pairs.
 UTF8_SEQUENCE_HEX = (
     r"(?:[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]"

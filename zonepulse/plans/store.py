@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonepulse.operators import store
+from zonepulse.operators import ingest, store
 from zonepulse.plans.output import write_table
 from zonepulse.plans.requests import export_cells
-from zonepulse.sources.tables import read_table
+from zonepulse.plans.sqlparts import decoded
+from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.workspace import new_folder
 
 
@@ -69,6 +71,53 @@ def store_cells_text(spark: SparkSession, base: str) -> DataFrame:
                         new_folder(spark, "store_cells_text"))
 
 
+def repair_demand_store(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Add the batch counts that the keyed table lacks, recounted from the topic; the rows added.
+
+    ``table`` is the folder of a keyed table, repaired in place: rows are only
+    added, in one commit, so a run that stops midway has changed nothing and
+    a second run finds nothing to add. Without it a copy of the stored table is repaired.
+    """
+    if table is None:
+        table = new_folder(spark, "demand_store")
+        _history(spark, base).write.parquet(table)
+    records = ingest.message_requests(read_table(spark, base, "ride_messages"), keep=("timestamp",))
+    stored = spark.read.schema(SCHEMAS["demand_store"]).parquet(table)
+    missing = write_table(store.missing_batches(stored, store.per_batch_counts(records, "timestamp")),
+                          new_folder(spark, "missing_batches"))
+    (missing.select("location", "demand_count", "batch_id", F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(table))
+    return missing
+
+
+def compact_demand_store(spark: SparkSession, base: str, keep_batches: int = 8640,
+                         table: str | None = None) -> DataFrame:
+    """Write the keyed table anew without the old rows that newer ones replaced.
+
+    The compacted table is complete before anybody is pointed to it, and the
+    old one stays as it is, so a run that stops midway costs nothing.
+    """
+    return write_table(store.compacted(_history(spark, base), keep_batches),
+                       table or new_folder(spark, "compact_demand_store"))
+
+
+def demand_warehouse(spark: SparkSession, base: str, table: str | None = None,
+                     days: list[str] | None = None) -> DataFrame:
+    """Load batch counts into a history table split by day; its summary per day and location.
+
+    A day that is loaded again replaces that day alone. ``days`` (``2026-03-05``)
+    restricts a load to some of them.
+    """
+    table = table or new_folder(spark, "demand_warehouse")
+    rows = (_history(spark, base).dropDuplicates(["location", "batch_id"])
+            .withColumn("day", store.batch_day()))
+    if days is not None:
+        rows = rows.where(F.col("day").cast("string").isin(days))
+    (rows.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    return store.daily_summary(spark.read.schema(rows.schema).parquet(table))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 LATEST_DEMAND_SQL = """
@@ -157,3 +206,37 @@ SELECT day, max(n) AS rows, count(DISTINCT batch_id) AS batches,
        count(*) FILTER (WHERE us > 10000000) AS slow_rows
 FROM r GROUP BY day
 """
+
+REPAIR_DEMAND_STORE_SQL = f"""
+WITH r AS (
+  SELECT {decoded('value')} AS location, count(*) AS demand_count,
+         CAST(floor((epoch_us("timestamp") - 1772409600000000) / 10000000) AS BIGINT) AS batch_id
+  FROM ride_messages GROUP BY ALL),
+m AS (SELECT * FROM r WHERE NOT EXISTS (
+        SELECT 1 FROM demand_store s
+        WHERE s.batch_id = r.batch_id AND s.location IS NOT DISTINCT FROM r.location)),
+n AS (SELECT location, max(batch_id) AS newest
+      FROM (SELECT location, batch_id FROM demand_store UNION ALL SELECT location, batch_id FROM m)
+      GROUP BY location)
+SELECT m.batch_id, m.location, m.demand_count, m.batch_id = n.newest AS latest
+FROM m JOIN n ON m.location IS NOT DISTINCT FROM n.location
+"""
+
+COMPACT_DEMAND_STORE_SQL = """
+WITH d AS (SELECT DISTINCT location, demand_count, batch_id,
+                  written_at AT TIME ZONE 'UTC' AS written_at FROM demand_store),
+m AS (SELECT *, max(batch_id) OVER (PARTITION BY location) AS latest,
+             max(batch_id) OVER () AS newest FROM d)
+SELECT location, demand_count, batch_id, written_at FROM m
+WHERE batch_id > newest - 8640 OR batch_id = latest
+"""
+
+DEMAND_WAREHOUSE_SQL = """
+WITH d AS (SELECT DISTINCT location, batch_id, demand_count,
+                  CAST(make_timestamp(1772409600000000 + batch_id * 10000000) AS DATE) AS day
+           FROM demand_store)
+SELECT day, location, CAST(sum(demand_count) AS DECIMAL(38,0)) AS demand_count,
+       count(*) AS batches, max(demand_count) AS peak_count,
+       arg_min(batch_id, [-demand_count, batch_id]) AS peak_batch_id
+FROM d GROUP BY day, location
+"""

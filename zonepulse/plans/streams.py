@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse.functions.split import token_count
+from zonepulse.functions.timebuckets import epoch_floor
 from zonepulse.operators.cells import to_cells
 from zonepulse.operators.demand import corrected_counts
 from zonepulse.plans import lines, messages
 from zonepulse.plans.sqlparts import decoded, floor_ts, tokens
-from zonepulse.settings import DAY_MICROS
+from zonepulse.settings import DAY_MICROS, DEFAULT_TOPIC
 from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.streaming import pipelines
 from zonepulse.streaming.replay import replay
@@ -47,20 +48,20 @@ def stored_stream(spark: SparkSession, base: str, table: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def _run(spark: SparkSession, base: str, table: str, arrival: str, chunk_micros: int | None,
          run: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Start a job on a stored table and wait until it has taken all of it."""
-
-    def finish(stream: DataFrame) -> None:
-        query = start(stream)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-
     if chunk_micros is None:
-        finish(stored_stream(spark, base, table))
+        _finish(start(stored_stream(spark, base, table)))
     else:
-        replay(read_table(spark, base, table), arrival, chunk_micros, f"{run}/input", finish)
+        replay(read_table(spark, base, table), F.unix_micros(epoch_floor(arrival, chunk_micros)),
+               f"{run}/input", lambda stream: _finish(start(stream)))
 
 
 def _export(table: DataFrame, encoding: str, run: str) -> None:
@@ -143,16 +144,36 @@ def read_topic(spark: SparkSession, base: str, starting_offsets: dict | None = N
     return spark.read.schema(SCHEMAS["ride_messages"]).parquet(f"{run}/records")
 
 
-def read_lines(spark: SparkSession, base: str, chunk_micros: int | None = None) -> DataFrame:
-    """Stream the stored lines file by file; each line with its request count."""
-    run = new_folder(spark, "read_lines")
-    _run(spark, base, "request_lines", "received_at", chunk_micros, run,
-         lambda lines: _append(lines.select("file_name", "value",
-                                            token_count("value").alias("tokens")), run, "lines"))
+def read_lines(spark: SparkSession, base: str, files_per_run: int = 1000,
+               run_folder: str | None = None) -> DataFrame:
+    """Stream the stored lines in order of their file's name; each line with its request count.
+
+    The lines of ``files_per_run`` files arrive at a time, packed, since each of
+    them is tiny. Their names pass through the driver, as those of any file stream do.
+    """
+    run = run_folder or new_folder(spark, "read_lines")
+    lines = read_table(spark, base, "request_lines").select("file_name", "value")
+    names = lines.select("file_name").distinct().orderBy("file_name").toLocalIterator()
+    # The first name of every run but the first; a file's run is the number of them up to its name.
+    firsts = [r[0] for i, r in enumerate(names) if i and i % files_per_run == 0]
+    number = F.size(F.filter(F.array(*map(F.lit, firsts)).cast("array<string>"),
+                             lambda first: first <= F.col("file_name"))).cast("long")
+    replay(lines, number, f"{run}/input", lambda stream: _finish(_append(
+        stream.withColumn("tokens", token_count("value")), run, "lines")))
     return spark.read.schema("file_name STRING, value STRING, tokens BIGINT").parquet(
         f"{run}/lines")
 
 
+def lines_to_topic(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC,
+                   chunk_micros: int | None = None, run_folder: str | None = None) -> DataFrame:
+    """Stream request lines into topic messages, one per request, kept as a table."""
+    run = run_folder or new_folder(spark, "lines_to_topic")
+    _run(spark, base, "request_lines", "received_at", chunk_micros, run,
+         lambda lines: pipelines.lines_to_topic(lines, f"{run}/checkpoint", path=f"{run}/messages",
+                                                topic=topic, trigger=ONCE))
+    return spark.read.schema("key BINARY, value BINARY, topic STRING").parquet(f"{run}/messages")
+
+
 def running_demand_stream(spark: SparkSession, base: str, chunk_micros: int | None = None
                           ) -> DataFrame:
     """Stream topic records into an all-time running count per location."""
@@ -170,9 +191,8 @@ def distinct_record_demand_stream(spark: SparkSession, base: str,
     run = new_folder(spark, "distinct_record_demand")
     _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
          lambda records: pipelines.distinct_record_demand(
-             records, f"{run}/totals", f"{run}/checkpoint", trigger=ONCE,
-             state_partitions=state_partitions(spark)))
-    return pipelines.read_running_totals(spark, f"{run}/totals", "records")
+             records, run, f"{run}/checkpoint", trigger=ONCE))
+    return pipelines.read_distinct_records(spark, run)
 
 
 def windowed_demand_stream(spark: SparkSession, base: str, chunk_micros: int | None = DAY_MICROS
@@ -283,3 +303,9 @@ SELECT make_timestamp(start) AS window_start, location, make_timestamp(published
        published > start + 20000000 AS late
 FROM p
 """
+
+LINES_TO_TOPIC_SQL = f"""
+SELECT CAST(NULL AS BLOB) AS key, encode(unnest({tokens('value')})) AS value,
+       'trip-requests' AS topic
+FROM request_lines
+"""

@@ -75,7 +75,7 @@ def to_messages(requests: DataFrame, location: Column | str = "location",
 
 
 def publish_messages(messages: DataFrame, servers: str, topic: str | None = None,
-                     checkpoint: str | None = None):
+                     checkpoint: str | None = None, trigger: dict | None = None):
     """Write messages to the topic; streams need a checkpoint folder.
 
     Returns the started ``StreamingQuery`` for a stream, else ``None``.
@@ -86,6 +86,8 @@ def publish_messages(messages: DataFrame, servers: str, topic: str | None = None
                   .option("checkpointLocation", checkpoint))
         if topic:
             writer = writer.option("topic", topic)
+        if trigger:
+            writer = writer.trigger(**trigger)
         return writer.start()
     writer = messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
     if topic:

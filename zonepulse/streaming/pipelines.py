@@ -19,10 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from zonepulse.functions.timebuckets import epoch_floor
 from zonepulse.operators.demand import count_publications, windowed_demand
 from zonepulse.operators.ingest import message_requests, split_requests
-from zonepulse.settings import BATCH_MICROS
+from zonepulse.operators.offsets import RANGES_SCHEMA, unseen, with_offsets
+from zonepulse.settings import BATCH_MICROS, DEFAULT_TOPIC
+from zonepulse.sources.topic import publish_messages, to_messages
 from zonepulse.streaming.batches import batch_parts
 from zonepulse.streaming.sinks import LATENESS_MS, ConsoleReport, Sink, fan_out
 from zonepulse.streaming.tables import (
+    AddedCountsTable,
     HistoryTable,
     KeyedDemandTable,
     RunningTotalsTable,
@@ -150,23 +153,48 @@ def read_running_totals(spark: SparkSession, table_path: str, count: str = "dema
     return RunningTotalsTable(table_path, count).read(spark)
 
 
-def distinct_record_demand(records: DataFrame, table_path: str, checkpoint: str,
-                           trigger: dict | None = None,
-                           state_partitions: int | None = None) -> StreamingQuery:
+def distinct_record_demand(records: DataFrame, path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Records per location, each record identity counted once across batches.
 
-    Every identity seen stays in state, so a record counts once however late
-    it or a copy of it is delivered. Keep that state in RocksDB, on disk.
+    ``path/seen`` remembers the offsets seen so far as ranges, which a
+    micro-batch reads and writes anew: a record counts once, however late it or
+    a copy of it is delivered, and the memory grows with the gaps between offsets only.
     """
-    distinct = records.dropDuplicates(["topic", "partition", "offset"])
-    totals = (record_requests(distinct).groupBy("location")
-              .agg(F.count(F.lit(1)).alias("records")))
-    table = RunningTotalsTable(table_path, "records")
+    table = AddedCountsTable(f"{path}/totals", "records")
 
-    def write(updated: DataFrame, epoch_id: int) -> None:
-        table.write(updated, stream_seq(epoch_id))
-    return _start(totals, checkpoint, trigger, None, "update", write,
-                  state_partitions=state_partitions)
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        spark, before = batch.sparkSession, f"{path}/seen/epoch={epoch_id - 1}"
+        reader = spark.read.schema(RANGES_SCHEMA)
+        seen = reader.parquet(before) if epoch_id else spark.createDataFrame([], RANGES_SCHEMA)
+        new = unseen(batch.dropDuplicates(["topic", "partition", "offset"]), seen).persist()
+        try:
+            table.write(message_requests(new, keep=()).groupBy("location")
+                        .agg(F.count(F.lit(1)).alias("records")), stream_seq(epoch_id))
+            with_offsets(seen, new).write.mode("overwrite").parquet(f"{path}/seen/epoch={epoch_id}")
+        finally:
+            new.unpersist()
+    # What a micro-batch does not need is left out here, where the source still can skip it.
+    return _start(records.select("topic", "partition", "offset", "value"), checkpoint, trigger, None, "append", count)
+
+
+def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct records of every location counted by :func:`distinct_record_demand`."""
+    return AddedCountsTable(f"{path}/totals", "records").read(spark)
+
+
+def lines_to_topic(lines: DataFrame, checkpoint: str, servers: str | None = None,
+                   path: str | None = None, topic: str = DEFAULT_TOPIC,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Publish every request of a line stream as a message of its own.
+
+    Messages go to the topic on ``servers``, or as rows to the folder ``path``,
+    from where another writer can take them.
+    """
+    messages = to_messages(split_requests(lines, keep=(), position=None), topic=topic)
+    if servers:
+        return publish_messages(messages, servers, checkpoint=checkpoint, trigger=trigger)
+    return _start(messages, checkpoint, trigger, None, sink={"format": "parquet", "path": path})
 
 
 def windowed_demand_stream(requests: DataFrame, time_col: str, checkpoint: str, path: str,
@@ -209,7 +237,8 @@ def window_corrections(requests: DataFrame, time_col: str, arrival: str, path: s
     def publish(batch: DataFrame, epoch_id: int) -> None:
         table.write(count_publications(batch, time_col, arrival, interval_micros, delay_micros),
                     stream_seq(epoch_id))
-    return _start(requests, checkpoint, trigger, None, "append", publish)
+    return _start(requests.select(time_col, arrival, "location"), checkpoint, trigger, None, "append",
+                  publish)
 
 
 def late_rows(requests: DataFrame, time_col: str, checkpoint: str, path: str,

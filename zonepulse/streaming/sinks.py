@@ -17,7 +17,7 @@ from zonepulse.settings import (
     OVERFLOW_MARKER,
     PREVIEW_ROWS,
 )
-from zonepulse.streaming.tables import HistoryTable, hour_number, stream_seq
+from zonepulse.streaming.tables import HistoryTable, stream_seq
 from zonepulse.workspace import list_folder, path_exists, read_note, write_note
 
 # An arrival batch is printed once records this much newer have arrived.
@@ -62,8 +62,8 @@ class ConsoleReport:
 
     Under ``path``, ``counts`` has the counts of all batches, ``open`` those
     of the batches that wait to be printed and ``text`` the printed blocks. A
-    write reads the batches that wait, and of the others only the hours that late
-    records fall in; its work does not grow with the age of the job. ``progress``
+    write reads the batches that wait, and of the others only the spans of time that
+    late records fall in; its work does not grow with the age of the job. ``progress``
     remembers what was printed, so a restart neither repeats nor skips a batch.
     """
 
@@ -81,13 +81,15 @@ class ConsoleReport:
         if self._progress(spark, seq):
             return
         before = self._progress(spark, seq - 1) or self._progress(spark, seq - 2)
-        self.counts.write(counts, seq)
-        newest = counts.agg(F.max(F.unix_millis("batch_start"))).first()[0]
         if before is None:
             before = Progress(-1, -(1 << 62), -(1 << 62))
+        self.counts.write(counts, seq)
+        start = F.unix_millis("batch_start")
+        oldest, newest = counts.agg(F.min(start), F.max(start)).first()
         newest = before.newest if newest is None else max(newest, before.newest)
         self._release(spark, before, Progress(seq, max(before.closed, newest - self.lateness_ms),
-                                              newest), counts)
+                                              newest), counts,
+                      oldest is not None and oldest + self.interval_ms <= before.closed)
 
     def finish(self, spark: SparkSession) -> None:
         """Print the batches still open at the end of a finite input."""
@@ -105,7 +107,7 @@ class ConsoleReport:
         return Progress(seq, *map(int, note.split())) if note else None
 
     def _release(self, spark: SparkSession, before: Progress, after: Progress,
-                 new: DataFrame | None = None) -> None:
+                 new: DataFrame | None = None, some_late: bool = False) -> None:
         """Print what ``after`` closes and what ``new`` corrects; keep the rest open."""
         end = F.unix_millis("batch_start") + self.interval_ms
         waiting = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.path}/open/seq={before.seq}")
@@ -114,20 +116,19 @@ class ConsoleReport:
         if new is not None:
             waiting = waiting.unionByName(new.where(end > before.closed))
             due = waiting.where(end <= after.closed)
+        if some_late:
             late = new.where(end <= before.closed).select("batch_start").distinct()
-            hours = [r[0] for r in late.select(hour_number("batch_start")).distinct().collect()]
-            if hours:
-                due = due.unionByName(self.counts.read(spark, hours).join(
-                    late, "batch_start", "left_semi").select(*due.columns))
-        report = self._ranked(due).persist()
+            spans = [r[0] for r in late.select(self.counts.span()).distinct().collect()]
+            due = due.unionByName(self.counts.read(spark, spans).join(
+                late, "batch_start", "left_semi").select(*due.columns))
+        blocks = self.blocks(self._ranked(due)).persist()
         try:
             # The text writer ends every block with its own line break.
             text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
-            blocks = self.blocks(report)
             blocks.select(text).write.mode("overwrite").text(f"{self.path}/text/seq={after.seq}")
             self.print(blocks)
         finally:
-            report.unpersist()
+            blocks.unpersist()
         waiting.where(end > after.closed).groupBy("batch_start", "location").agg(
             F.sum("demand_count").alias("demand_count")).write.mode("overwrite").parquet(
             f"{self.path}/open/seq={after.seq}")

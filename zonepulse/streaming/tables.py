@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.settings import HOUR_MICROS
+from zonepulse.functions.timebuckets import hour_number
 from zonepulse.workspace import list_folder, path_exists
 
 KEYED_SCHEMA = "location STRING, demand_count BIGINT, batch_start TIMESTAMP, seq BIGINT"
@@ -24,35 +24,34 @@ def stream_seq(epoch_id: int) -> int:
     return 2 * epoch_id
 
 
-def hour_number(time: str) -> F.Column:
-    """Hours from the epoch to ``time``, rounded down."""
-    micros = F.unix_micros(time)
-    return ((micros - F.pmod(micros, F.lit(HOUR_MICROS))) / F.lit(HOUR_MICROS)).cast("long")
-
-
 class HistoryTable:
     """Counts by time that are kept for good, in parts that readers add up.
 
-    Laid out by hour of the column ``time`` and by write
-    (``hour=<h>/seq=<n>``), so a reader of some hours opens only theirs.
+    Laid out by six-hour span of the column ``time`` and by write
+    (``span=<s>/seq=<n>``), so a reader of some spans opens only theirs.
     """
 
+    span_hours = 6
+
     def __init__(self, path: str, schema: str, time: str):
         self.path, self.time = path.rstrip("/"), time
-        self.schema = f"{schema}, hour BIGINT, seq BIGINT"
+        self.schema = f"{schema}, span BIGINT, seq BIGINT"
+
+    def span(self) -> Column:
+        """Number of the span that a row belongs to."""
+        return F.floor(hour_number(self.time) / self.span_hours)
 
     def write(self, parts: DataFrame, seq: int) -> None:
         """Add ``parts`` as write ``seq``."""
-        (parts.withColumn("hour", hour_number(self.time)).withColumn("seq", F.lit(seq))
-         .hint("rebalance", "hour")
+        (parts.withColumn("span", self.span()).withColumn("seq", F.lit(seq)).hint("rebalance", "span")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "seq").parquet(self.path))
+         .partitionBy("span", "seq").parquet(self.path))
 
-    def read(self, spark: SparkSession, hours: Iterable[int] | None = None) -> DataFrame:
-        """All parts, or those of some hours."""
+    def read(self, spark: SparkSession, spans: Iterable[int] | None = None) -> DataFrame:
+        """All parts, or those of some spans."""
         reader = spark.read.schema(self.schema).option("basePath", self.path)
-        folders = [self.path] if hours is None else [
-            p for p in (f"{self.path}/hour={h}" for h in hours) if path_exists(spark, p)]
+        folders = [self.path] if spans is None else [
+            p for p in (f"{self.path}/span={n}" for n in spans) if path_exists(spark, p)]
         if not folders or not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         return reader.parquet(*folders)
@@ -153,3 +152,11 @@ class RunningTotalsTable(FoldedTable):
     def latest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("location").agg(F.max_by(self.count, "seq").alias(self.count),
                                             F.max("seq").alias("seq"))
+
+
+class AddedCountsTable(RunningTotalsTable):
+    """Per-location totals of counts that every write adds to."""
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("location").agg(F.sum(self.count).alias(self.count),
+                                            F.max("seq").alias("seq"))
