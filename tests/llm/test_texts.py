@@ -126,6 +126,15 @@ def test_mix_parts():
     assert all((b == sum((own for _, own in drawn[:k]), np.zeros(4))).all() for k, (b, _) in enumerate(drawn))
 
 
+def test_small_tables_get_a_dictionary(spark):
+    words = made_up(random.Random(9), 60)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id long, text string")
+    path = new_folder(spark, "token-test")
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"],
+                                                           "word_bpe_49k.json"), 2, words_apart=True)
+    assert len(spark.read.parquet(f"{path}/dictionary").first().content) > 256
+
+
 @pytest.mark.parametrize("name,apart", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_token_files_round_trip(spark, no_docs, name, apart):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -11,6 +11,7 @@ writes both, so the folder can be in any store and a lost task is run again.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import string
 import unicodedata
@@ -63,17 +64,20 @@ class Encoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        parts, heads, others = {}, set(), set()
+        parts, heads, others = [], set(), set()
         for word in words:
             head = word.rstrip(string.punctuation)
             low = head.lower()
             # Latin letters only: their case and composition do not depend on context.
-            if self.ends is not None and low.isalpha() and max(low) < "ɐ" \
-                    and "İ" not in head and unicodedata.is_normalized("NFC", low):
+            if self.ends is not None and low.isalpha() and (
+                    low.isascii() or max(low) < "ɐ" and "İ" not in head
+                    and unicodedata.is_normalized("NFC", low)):
                 heads.add(low)
                 tail = word[len(head):]
-                others.add(tail)
-                parts[word] = low, tail
+                if tail:
+                    others.add(tail)
+                if word is not low:
+                    parts.append((word, low, tail))
             else:
                 others.add(word)
         heads = [w for w in heads if w not in self.memo]
@@ -88,16 +92,27 @@ class Encoder:
                 self.memo[word] = raw[start:end]
         others = [w for w in others if w not in self.memo]
         self.memo.update(zip(others, self._ids(others)))
-        for word, (head, tail) in parts.items():
+        for word, head, tail in parts:
             self.memo[word] = self.memo[head] + self.memo[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Many texts at a time are cheaper than few: they share words."""
         if not self.words_apart:
             return self._ids(texts)
+        # Millions of words without a single cycle would keep the collector busy for nothing.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._joined(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _joined(self, texts: list[str]) -> list[bytes]:
         if len(self.memo) > MEMO_WORDS:
             self.memo = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn([w for w in set().union(*split) if w not in self.memo])
+        self._learn(list(set().union(*split).difference(self.memo)))
         return [b"".join(map(self.memo.__getitem__, words)) for words in split]
 
 
@@ -106,20 +121,39 @@ def _encoder(content: str, words_apart: bool) -> Encoder:
     return Encoder(content, words_apart)  # kept by a Python worker for its next tasks
 
 
-def train_dictionary(docs: DataFrame, encoder: Encoder) -> bytes:
-    """A dictionary from the ids of at most ``SAMPLE_ROWS`` documents.
+def train_dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary whose size suits the samples; only very few of them give an empty one."""
+    samples = [ids for ids in samples if len(ids) >= 8]
+    size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 20)
+    if size < 256 or len(samples) < 8:
+        return b""
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except zstandard.ZstdError:  # samples too alike to learn from
+        return b""
+
+
+def _dictionary(docs: DataFrame, content: str, words_apart: bool) -> tuple[bytes, str]:
+    """A dictionary from the ids of at most ``SAMPLE_ROWS`` documents, and the type of an id.
 
-    Takes the smallest hashes of ``doc_id`` and up to ``SAMPLE_CHARS`` of each.
-    Too little text for a dictionary gives an empty one.
+    Takes the smallest hashes of ``doc_id``; of a longer text, ``SAMPLE_CHARS``
+    from a place that the hash picks. One task encodes them and trains.
     """
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    texts = docs.join(F.broadcast(drawn.distinct()), "doc_id") \
-        .select(F.substring("text", 1, SAMPLE_CHARS).alias("text")) \
-        .where("text != ''").orderBy("doc_id", "text").limit(SAMPLE_ROWS).toPandas()["text"]
-    samples = [ids for text in texts for ids in encoder.encode([text]) if len(ids) >= 8]
-    if sum(map(len, samples)) < 20 * DICTIONARY_BYTES or len(samples) < 20:
-        return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    piece = F.substr("text", (1 + F.pmod(F.xxhash64("doc_id"), spare + 1)).cast("int"),
+                     F.lit(SAMPLE_CHARS))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(content, words_apart)
+        samples = [ids for batch in batches for ids in encoder.encode(batch["text"].to_pylist())]
+        yield pa.RecordBatch.from_pydict({"content": pa.array([train_dictionary(samples)], pa.binary()),
+                                          "kind": [encoder.kind.str]})
+
+    found = docs.join(F.broadcast(drawn.distinct()), "doc_id").where("text != ''") \
+        .select("doc_id", piece.alias("text")).orderBy("doc_id", "text").limit(SAMPLE_ROWS) \
+        .coalesce(1).mapInArrow(train, "content binary, kind string").first()
+    return (bytes(found["content"]), found["kind"]) if found else (b"", "<u4")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -133,9 +167,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
-    encoder = _encoder(content, words_apart)
-    kind = encoder.kind
-    dictionary = train_dictionary(docs, encoder)
+    dictionary, id_type = _dictionary(docs, content, words_apart)
+    kind = np.dtype(id_type)
     digest = hashlib.sha256(dictionary).hexdigest()
     docs.sparkSession.createDataFrame(
         [(digest, bytearray(dictionary), kind.str)], "hash string, content binary, id_type string"
@@ -158,18 +191,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             sizes = np.cumsum(pa.compute.binary_length(batch["text"]).to_numpy(False))
             while start < batch.num_rows:
                 done = sizes[start - 1] if start else 0
-                stop = max(start + 1, min(start + PACK_DOCUMENTS,
-                                          int(np.searchsorted(sizes, done + PACK_BYTES))))
-                rows = batch.slice(start, stop - start)
-                ids = [x + end for x in encoder.encode(rows["text"].to_pylist())]
-                counts = [len(x) // kind.itemsize for x in ids]
-                frames = [compress(x) for x in ids]
-                yield pa.RecordBatch.from_pylist([{
-                    "part": part, "pack": number, "tokens_before": before, "tokens": sum(counts),
-                    "doc_ids": rows["doc_id"].to_pylist(), "counts": counts,
-                    "ends": np.cumsum([len(f) for f in frames]).tolist(),
-                    "frames": b"".join(frames), "dictionary": digest}], schema)
-                number, before, start = number + 1, before + sum(counts), stop
+                stop = max(start + 1, int(np.searchsorted(sizes, done + PACK_BYTES)))
+                encoded = encoder.encode(batch["text"].slice(start, stop - start).to_pylist())
+                for first in range(start, stop, PACK_DOCUMENTS):
+                    rows = batch["doc_id"].slice(first, min(PACK_DOCUMENTS, stop - first))
+                    ids = [x + end for x in encoded[first - start:first - start + len(rows)]]
+                    counts = [len(x) // kind.itemsize for x in ids]
+                    frames = [compress(x) for x in ids]
+                    yield pa.RecordBatch.from_pylist([{
+                        "part": part, "pack": number, "tokens_before": before, "tokens": sum(counts),
+                        "doc_ids": rows.to_pylist(), "counts": counts,
+                        "ends": np.cumsum([len(f) for f in frames]).tolist(),
+                        "frames": b"".join(frames), "dictionary": digest}], schema)
+                    number, before = number + 1, before + sum(counts)
+                start = stop
 
     (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
