@@ -58,17 +58,16 @@ def fit(texts: list[bytes], toxic: np.ndarray, smoothing: float = 1.0,
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(width), float(np.log(share / (1 - share))))
-    # Counted text by text: all n-grams of the sample at once would fill the driver.
-    indices = [np.unique(character_ngrams(t)) for t in texts]
+    # Made text by text, and twice: all n-grams of the sample at once would fill the driver.
     bad, good = np.zeros(width), np.zeros(width)
-    for index, mark in zip(indices, toxic):
-        (bad if mark else good)[index] += 1
+    for text, mark in zip(texts, toxic):
+        (bad if mark else good)[np.unique(character_ngrams(text))] += 1
     have = bad + good
     ratio = np.log((bad + smoothing) / (bad + smoothing).sum()) \
         - np.log((good + smoothing) / (good + smoothing).sum())
     strength = np.abs(ratio) * np.sqrt(have)
     ratio[strength < np.partition(strength, -FEATURES)[-FEATURES]] = 0
-    indices = [i[ratio[i] != 0] for i in indices]
+    indices = [i[ratio[i] != 0] for i in (np.unique(character_ngrams(t)) for t in texts)]
     rows = SparseRows(indices, [ratio[i].astype(np.float32) for i in indices], width)
 
     def gradient(x: np.ndarray) -> np.ndarray:
