@@ -74,3 +74,22 @@ def test_whitened_embeddings(spark, base):
     assert table.loc[0].tolist() == table.loc[60].tolist()
     assert np.allclose(table.iloc[:60].var(ddof=0), 1)
     assert (np.diff(rows[rows["vec_id"] == 0].sort_values("component")["explained"]) < 0).all()
+
+
+def test_secret_findings(spark, base):
+    """All keys here are made up."""
+    assert queries.secret_findings(spark, base).count() == 0
+    rng = random.Random(3)
+
+    def key(size=40):
+        return "".join(rng.choices("0123456789abcdef", k=size - 2)) + "a1"
+
+    texts = [f'token = "{key()}" ok' if i % 2 else f"paid with {rng.randrange(10**15, 10**16)} today"
+             for i in range(200)]
+    texts += [f'password: "{key(32)}"', f"commit {key()} merged", "api_key = 'your-key-here-12345678'"]
+    folder = new_folder(spark, "corpus-tables")
+    spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)],
+                          "doc_id long, text string, source string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r.is_secret for r in queries.secret_findings(spark, folder).collect()}
+    assert all(found[i] == bool(i % 2) for i in range(200)) and len(found) == 203
+    assert found[200]

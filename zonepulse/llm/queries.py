@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.llm import (decontaminate, embedding_dedup, fill_middle, language, licenses, mixing,
-                           ngram_join, personal_data, quality, token_files, toxicity, whitening)
+                           ngram_join, personal_data, quality, secret_scan, token_files, toxicity,
+                           whitening)
 from zonepulse.llm.labelled import held_out
 from zonepulse.llm.tables import read_corpus_table
 from zonepulse.workspace import new_folder
@@ -94,6 +95,16 @@ def license_findings(spark: SparkSession, base: str) -> DataFrame:
                                   licenses.known_licenses(spark))
 
 
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Key-like strings in documents, and which of them are secrets.
+
+    The stored tables have no labelled findings, so values of known form are the labels.
+    """
+    docs = read_corpus_table(spark, base, "documents", "doc_id", "text", "source")
+    labelled = secret_scan.labels_by_format(secret_scan.candidates(docs))
+    return secret_scan.scan_secrets(docs, secret_scan.fit_forest(labelled))
+
+
 def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
     """Every document as a fill-in-the-middle example, by its digest, and the text rebuilt from it."""
     example = F.col("example")

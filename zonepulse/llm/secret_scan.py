@@ -44,6 +44,27 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
                     F.get("between", F.col("place") + 1)["start"].alias("after"), "path"))
 
 
+# Formats of issued keys: hexadecimal tokens and keys with the issuer's prefix.
+KEY_FORMATS = (r"^([0-9a-f]{40}|[0-9A-F]{40}|[0-9a-f]{64}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
+               r"|sk_live_[A-Za-z0-9]{24,}|xox[abp]-[A-Za-z0-9-]{20,}|eyJ[A-Za-z0-9_-]{20,})$")
+# What stands in for a key, and numbers.
+NO_KEY_FORMATS = r"(?i)^[0-9]+$|example|sample|dummy|your|changeme|placeholder|0123456789|x{6}"
+
+
+def labels_by_format(findings: DataFrame) -> DataFrame:
+    """Add ``is_secret`` where the value alone tells: 1 for known key formats, 0 for placeholders
+    and plain numbers. Digests look like keys, so those that the text calls one stay
+    unlabelled (null), as does everything else.
+
+    For corpora without labelled findings. The forest then learns what surrounds the
+    known ones, and judges the rest by it.
+    """
+    value = F.col("candidate")
+    return findings.withColumn(
+        "is_secret", F.when(value.rlike(NO_KEY_FORMATS), 0)
+        .when(value.rlike(KEY_FORMATS) & ~F.col("before").rlike(HARMLESS_WORDS), 1).cast("int"))
+
+
 def _features() -> dict[str, Column]:
     value = F.coalesce("candidate", F.lit(""))
     size = F.greatest(F.length(value), F.lit(1))
@@ -66,16 +87,18 @@ def _features() -> dict[str, Column]:
     }
 
 
-def fit_forest(findings: DataFrame, rows: int = SAMPLE_ROWS) -> PipelineModel:
+def fit_forest(findings: DataFrame, rows: int = SAMPLE_ROWS) -> PipelineModel | None:
     """Train on labelled findings: the columns of ``candidates`` and ``is_secret`` (0 or 1).
 
     Uses at most ``rows`` of them, the smallest hashes; null labels are left
-    out. At least one labelled finding is needed.
+    out. None if no finding is labelled.
     """
     sample = findings.where("is_secret is not null").withColumn("draw", F.xxhash64("candidate", "before")) \
         .orderBy("draw", "candidate", "before", "after").limit(rows) \
         .select(F.col("is_secret").cast("double").alias("label"), *(
             c.alias(n) for n, c in _features().items()))
+    if sample.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=3, labelCol="label",
                                     featuresCol="f_all", probabilityCol="f_shares",
                                     rawPredictionCol="f_votes", predictionCol="f_class")
@@ -83,14 +106,17 @@ def fit_forest(findings: DataFrame, rows: int = SAMPLE_ROWS) -> PipelineModel:
                             forest]).fit(sample)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel, path: str = "source",
+def scan_secrets(docs: DataFrame, forest: PipelineModel | None, path: str = "source",
                  threshold: float = THRESHOLD) -> DataFrame:
     """All candidates of the texts with ``score`` and ``is_secret``.
 
     ``score`` is the share of the forest's vote for a secret, ``is_secret`` is
-    true from ``threshold``. Repeated documents give repeated rows.
+    true from ``threshold``; both are null without a forest. Repeated documents give repeated rows.
     """
     found = candidates(docs, path)
+    if forest is None:
+        return found.withColumns({"score": F.lit(None).cast("double"),
+                                  "is_secret": F.lit(None).cast("boolean")})
     votes = vector_to_array("f_shares")
     score = F.when(F.size(votes) > 1, F.get(votes, F.lit(1))).otherwise(0.0)
     return forest.transform(found.withColumns(_features())) \
