@@ -6,9 +6,9 @@ compares a set with all sets below a branch, and leaves the branch as soon as
 the n-grams still to come cannot make up the overlap that a link needs.
 
 The trie of a corpus is cut into branches that tasks can hold: a branch is
-named by the first three n-grams of a set. A near copy can lack one of them,
+named by the first four n-grams of a set. A near copy can lack one of them,
 so the sets are ordered in several ways, one trie each. Two sets of similarity
-s share a branch of one order with probability about s**3; the number of
+s share a branch of one order with probability about s**4; the number of
 orders makes a miss less likely than one in a billion for a pair exactly at
 the threshold. Every pair that meets is compared on its whole sets.
 """
@@ -28,13 +28,16 @@ from zonepulse.llm.graph import connected_components
 from zonepulse.llm.shingles import mixed, ngram_set
 from zonepulse.llm.tables import written
 
-DEPTH = 3
+DEPTH = 4
 MISS = 1e-9
 # A trie in memory holds so many texts, and about so many n-grams, at most.
 BLOCK_TEXTS = 400
 BLOCK_NGRAMS = 2_000_000
 # So many texts of a large branch are in each of its blocks and tie them together.
 ANCHORS = 8
+# Sets travel with so many bytes of each hash. Two sets of a thousand n-grams then seem to share
+# one more than they do with a chance of one in a million, which matters at the threshold only.
+GRAM_BYTES = 5
 _PAGE_BITS = 32_768  # of a bitmap that Spark builds
 
 
@@ -158,10 +161,22 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, content binary, branches array<long>")
 
 
+def packed(grams: np.ndarray) -> bytes:
+    """A set as the leading ``GRAM_BYTES`` bytes of its hashes, in order."""
+    short = np.unique(grams >> np.uint64(64 - 8 * GRAM_BYTES)).astype("<u8")
+    return short.view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+
+
+def unpacked(content: bytes) -> np.ndarray:
+    """The shortened hashes of a packed set."""
+    rows = np.frombuffer(content, np.uint8).reshape(-1, GRAM_BYTES)
+    return np.pad(rows, ((0, 0), (0, 8 - GRAM_BYTES))).view("<u8").ravel()
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [ngram_set(t, size).tobytes()
+            grams = [packed(ngram_set(t, size))
                      for t in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(grams, pa.binary())], ["doc_id", "grams"])
@@ -196,7 +211,7 @@ def _joined(rows: DataFrame, percent: int) -> DataFrame:
         if len(ids) < 2:
             return None
         grams = table["grams"].take(pa.array(first)).to_pylist()
-        labels = Trie([np.frombuffer(g, np.uint64) for g in grams]).link(percent)
+        labels = Trie([unpacked(g) for g in grams]).link(percent)
         _, lead, group = np.unique(labels, return_index=True, return_inverse=True)
         root = ids[lead][group]  # ids ascend, so the first of a label is its smallest
         linked = root != ids
