@@ -7,10 +7,10 @@ the n-grams still to come cannot make up the overlap that a link needs.
 
 The trie of a corpus is cut into branches that tasks can hold: a branch is
 named by the first four n-grams of a set. A near copy can lack one of them,
-so branches are named in several orders, and the sets of one meet in a trie. Two sets of similarity
-s share a branch of one order with probability about s**4; the number of
-orders makes a miss less likely than one in a billion for a pair exactly at
-the threshold. Every pair that meets is compared on its whole sets.
+so branches are named in several orders, and the sets of one meet in a trie.
+Two sets of similarity s share a branch of one order with probability about
+s**4; the number of orders makes a miss less likely than one in a billion for a
+pair exactly at the threshold. Every pair that meets is compared on its whole sets.
 """
 
 from __future__ import annotations
