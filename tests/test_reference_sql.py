@@ -9,7 +9,7 @@ from zonepulse.plans.catalog import JOBS
 EXACT = sorted(name for name, (_, sql) in JOBS.items() if sql is not None)
 STREAMS = ["lines_to_console", "lines_to_store", "messages_to_store", "messages_to_console",
            "read_topic", "read_lines", "running_demand_stream", "distinct_record_demand_stream",
-           "window_corrections", "lines_to_topic"]
+           "window_corrections", "lines_to_topic", "archive_topic", "dashboard_feed"]
 
 
 def _check(spark, base, fn, sql):

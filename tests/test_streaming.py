@@ -260,6 +260,35 @@ def test_distinct_record_first_seen_a_day_late_counts_once(spark, scratch):
     assert pipelines.read_distinct_records(spark, f"{scratch}/dist").first().records == 2
 
 
+def test_archive_and_dashboard_across_a_restart(spark, scratch):
+    """A copy that comes a day late is archived once and counted twice, in its own period."""
+    from zonepulse.operators.trends import dashboard_rows
+    from zonepulse.sources.tables import SCHEMAS
+    first, late, odd = [(b"key", *r[1:]) for r in (
+        record(1, 5, b"Pier 4"), record(0, 2, None), record(2, 90_000, b"\xff"))]
+    src = f"{scratch}/src"
+
+    def run():
+        stream = (spark.readStream.schema(SCHEMAS["ride_messages"])
+                  .option("maxFilesPerTrigger", "1").parquet(src))
+        pipelines.archive_topic(stream, f"{scratch}/archive", f"{scratch}/cp1",
+                                trigger=ONCE).awaitTermination()
+        pipelines.dashboard_feed(pipelines.record_requests(stream), "timestamp", f"{scratch}/counts",
+                                 f"{scratch}/cp2", trigger=ONCE).awaitTermination()
+
+    _write_parquet_files(src, [[first], [odd]], RECORD_COLUMNS)
+    run()
+    _write_parquet_files(src, [[first, late]], RECORD_COLUMNS, first=2)
+    run()
+    archive = pipelines.read_archive(spark, f"{scratch}/archive")
+    assert sorted((r.offset, r.value and bytes(r.value)) for r in archive.collect()) == [
+        (0, None), (1, b"Pier 4"), (2, b"\xff")]
+    assert archive.select("day").distinct().count() == 2
+    rows = dashboard_rows(pipelines.dashboard_table(f"{scratch}/counts").read(spark))
+    days = rows.where("resolution = 'day' and all_locations").orderBy("period_start").collect()
+    assert [(r.demand_count, r.locations) for r in days] == [(3, 2), (1, 1)]
+
+
 def test_stream_jobs_read_tables_stored_as_folders(spark, data_dir, scratch):
     from zonepulse.plans import streams
     base = f"{data_dir}/sf0.001"

@@ -6,7 +6,13 @@ from collections import Counter
 
 import pytest
 
-from zonepulse.operators.trends import demand_surges, naive_forecast_errors
+from zonepulse.operators.trends import (
+    dashboard_rows,
+    demand_surges,
+    forecast_training_set,
+    naive_forecast_errors,
+    period_counts,
+)
 
 START = dt.datetime(2024, 1, 1)
 
@@ -59,3 +65,44 @@ def test_less_than_a_day_has_no_tested_hours(spark):
     assert [tuple(r) for r in naive_forecast_errors(table, "at").collect()] == [("pier", 0, 0, None, None)]
     assert demand_surges(table, "at", 1, 0).count() == 0
     assert naive_forecast_errors(table.where("false"), "at").count() == 0
+
+
+def test_training_set_knows_only_what_had_arrived(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(300):
+        asked = START + dt.timedelta(minutes=rng.randrange(60 * 24 * 3))
+        delay = rng.choice([-90, 0, 1, 30, 60, 400, 3000])  # a device clock can run ahead
+        rows.append((rng.choice(["pier", "mill", "", None]), asked, asked + dt.timedelta(minutes=delay)))
+    rows.append(("pier", None, START))
+    table = spark.createDataFrame(rows, "location string, requested_at timestamp, received_at timestamp")
+    timed = [(place, int((asked - START).total_seconds() // 3600), came) for place, asked, came in rows if asked]
+    expected = {}
+    for hour in range(min(h for _, h, _ in timed) + 24, max(h for _, h, _ in timed) + 1):
+        begin = START + dt.timedelta(hours=hour)
+        known = Counter((place, hour - h) for place, h, came in timed if came < begin and 0 < hour - h <= 24)
+        everywhere = sum(n for (_, ago), n in known.items() if ago == 1)
+        for place in ("pier", "mill", "", None):
+            now = sum((p, h) == (place, hour) for p, h, _ in timed)
+            total = sum(known[place, ago] for ago in range(1, 25))
+            if now or total:
+                expected[begin, place] = (now, known[place, 1], known[place, 24], total, everywhere)
+    found = forecast_training_set(table).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
+    assert forecast_training_set(table.where("false")).count() == 0
+
+
+def test_dashboard_tells_the_null_location_from_all_locations(spark):
+    late = START + dt.timedelta(hours=1, seconds=59)
+    table = spark.createDataFrame([("pier", START), (None, START), (None, late)],
+                                  "location string, at timestamp")
+    parts = period_counts(table.limit(1), "at").union(period_counts(table.offset(1), "at"))
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in dashboard_rows(parts).collect()}
+    hour = START + dt.timedelta(hours=1)
+    expected = {("day", START, False, None): (2, 1), ("day", START, False, "pier"): (1, 1),
+                ("day", START, True, None): (3, 2)}
+    for name in ("minute", "hour"):
+        expected |= {(name, START, False, None): (1, 1), (name, START, False, "pier"): (1, 1),
+                     (name, START, True, None): (2, 2), (name, hour, False, None): (1, 1),
+                     (name, hour, True, None): (1, 1)}
+    assert rows == expected

@@ -36,3 +36,10 @@ def int32_cell_value(count: Column | str) -> Column:
 def text_cell_value(count: Column | str) -> Column:
     """Decimal digits of a count as UTF-8 bytes."""
     return F.encode(_col(count).cast("string"), "UTF-8")
+
+
+def int32_count(value: Column | str) -> Column:
+    """The count in a 4-byte big-endian two's complement value; NULL for other lengths."""
+    number = F.conv(F.hex(_col(value)), 16, 10).cast("long")
+    signed = F.when(number > 0x7FFFFFFF, number - (1 << 32)).otherwise(number)
+    return F.when(F.octet_length(_col(value)) == 4, signed)

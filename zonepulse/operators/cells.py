@@ -1,4 +1,4 @@
-"""Exporting per-location counts as wide-column cells.
+"""Exporting per-location counts as wide-column cells, and reading them back.
 
 A cell is (row_key, family, qualifier, value): the row key is the location's
 UTF-8 bytes, family and qualifier are fixed, and the value encodes the count
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.cells import int32_cell_value, text_cell_value, utf8_bytes
+from zonepulse.functions.cells import int32_cell_value, int32_count, text_cell_value, utf8_bytes
+from zonepulse.functions.decode import decode_location
 from zonepulse.settings import CELL_FAMILY, CELL_QUALIFIER, INT32_MAX, INT32_MIN
 
 ENCODINGS = ("int32", "text")
@@ -65,3 +66,23 @@ def cells_as_hex(cells: DataFrame) -> DataFrame:
     """Cells with row key and value shown as upper-case hex, for reading."""
     return cells.select(F.hex("row_key").alias("row_key_hex"), "family", "qualifier",
                         F.hex("value").alias("value_hex"))
+
+
+def from_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read cells of either encoding back as (counts, rejects).
+
+    ``cells`` has a ``version``, the number of the batch that wrote the cell.
+    ASCII digits are decimal text, any other four bytes an integer. Four digits
+    could be either and are marked ``doubtful``. Other values, numbers beyond 64
+    bits and cells without a row key are rejected.
+    """
+    digits = F.hex("value").rlike("^(3[0-9])+$")
+    four = F.octet_length("value") == 4
+    text = F.col("value").cast("string").try_cast("long")
+    encoding = F.when(digits & text.isNotNull(), "text").when(~digits & four, "int32")
+    staged = cells.withColumn("encoding", F.when(F.octet_length("row_key") > 0, encoding))
+    count = F.when(F.col("encoding") == "text", text).otherwise(int32_count("value"))
+    counts = (staged.where("encoding is not null")
+              .select(decode_location("row_key").alias("location"), F.col("version").alias("batch_id"),
+                      count.alias("demand_count"), "encoding", (digits & four).alias("doubtful")))
+    return counts, staged.where("encoding is null").drop("encoding")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.timebuckets import batch_number, utc_day
+from zonepulse.functions.timebuckets import batch_number, epoch_floor, utc_day
 from zonepulse.settings import BATCH_MICROS, INT32_MAX, INT32_MIN, STORE_ORIGIN_MICROS
 
 
@@ -219,3 +219,38 @@ def write_latency(history: DataFrame, interval_micros: int = BATCH_MICROS,
     return (picked.join(extra, on="day")
             .select("day", F.col("n").alias("rows"), "batches", *seconds,
                     (F.col("max").cast("double") / 1e6).alias("max_delay"), "slow_rows"))
+
+
+def shown_at_arrival(requests: DataFrame, history: DataFrame, span_micros: int = 600_000_000) -> DataFrame:
+    """For every request, the stored row that the table showed for its location on arrival.
+
+    That is the row of the greatest batch written by then, however old; its columns
+    are NULL if there was none. A NULL location matches a NULL one. Copies of a
+    request, by ``request_id``, give one row.
+
+    Requests and writes are laid on one line of time per location, cut into spans, so a
+    busy location is spread over tasks; one row per span carries the newest batch on.
+    """
+    row = F.struct("batch_id", "demand_count", "written_at")
+    asked = F.struct("request_id", "location", "received_at")
+    line = (requests.dropDuplicates(["request_id"])
+            .select("location", F.col("received_at").alias("at"), asked.alias("request"))
+            .unionByName(history.select("location", F.col("written_at").alias("at"), row.alias("row")),
+                         allowMissingColumns=True))
+    # Keys without NULLs, so that the join below keeps the partitioning of the window.
+    key = ["place", "nowhere"]
+    line = line.select(F.coalesce("location", F.lit("")).alias("place"),
+                       F.col("location").isNull().alias("nowhere"),
+                       epoch_floor("at", span_micros).alias("span"), "at", "request", "row")
+    # A range includes rows of equal time: a row written at the moment of arrival is shown.
+    so_far = (Window.partitionBy(*key, "span").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    line = line.withColumn("shown", F.max("row").over(so_far))
+    earlier = (Window.partitionBy(*key).orderBy("span")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (line.groupBy(*key, "span").agg(F.max("row").alias("newest"))
+               .select(*key, "span", F.max("newest").over(earlier).alias("carried")))
+    return (line.where("request is not null").join(carried, [*key, "span"], "left")
+            .select("request.*", F.greatest("shown", "carried").alias("shown"))
+            .select("request_id", "location", "received_at", "shown.demand_count", "shown.batch_id",
+                    "shown.written_at"))

@@ -1,4 +1,4 @@
-"""Hourly demand compared with the hours before: surges, and what a naive forecast misses.
+"""Demand over clock periods: dashboards, surges, and what forecasts miss or can learn from.
 
 Hours without requests have no row. They count as 0 here without being filled
 in: sums over the hours before run over a range of time, and two hours are
@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.functions.timebuckets import hour_number
-from zonepulse.settings import HOUR_MICROS
+from zonepulse.functions.timebuckets import epoch_floor, hour_number
+from zonepulse.settings import DAY_MICROS, HOUR_MICROS
 
 DAY_HOURS = 24
+MINUTE_MICROS = 60_000_000
+PERIODS = {"minute": MINUTE_MICROS, "hour": HOUR_MICROS, "day": DAY_MICROS}
 
 
 def hourly_counts(requests: DataFrame, time_col: str, location: str = "location") -> DataFrame:
@@ -77,3 +79,66 @@ def naive_forecast_errors(requests: DataFrame, time_col: str = "requested_at",
     return (sums.withColumn("hours", number)
             .select(location, "hours", "demand_count",
                     *[F.when(F.col("hours") > 0, F.col(e) / F.col("hours")).alias(e) for e in errors]))
+
+
+def forecast_training_set(requests: DataFrame, time_col: str = "requested_at",
+                          arrival: str = "received_at", location: str = "location") -> DataFrame:
+    """Hourly demand per location beside what was known of it when the hour began.
+
+    The inputs count only requests that had arrived by then, so a forecaster
+    learns from nothing that it will lack in use: ``last_hour``, ``last_day``
+    (the same hour yesterday), ``day_total`` (the 24 hours before) and
+    ``all_last_hour`` (of all locations). Rows start 24 hours after the first
+    request; an hour without demand has one if the day before it had any.
+
+    Requests are counted first. Each count is then laid on its own hour and on those of
+    the next 24 that it was known in, so work follows the counts, not the requests.
+    """
+    timed = requests.where(F.col(time_col).isNotNull())
+    first = timed.select(hour_number(F.min(time_col))).scalar() + DAY_HOURS
+    last = timed.select(hour_number(F.max(time_col))).scalar()
+    # The first hour that begins after both the requested hour and the arrival.
+    known = F.greatest(hour_number(time_col), hour_number(arrival)) + 1
+    counts = (timed.groupBy(location, hour_number(time_col).alias("asked"), known.alias("known"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    ago, n = F.col("hour") - F.col("asked"), F.col("n")
+    seen = (ago > 0) & (F.col("hour") >= F.col("known"))
+    inputs = {"last_hour": seen & (ago == 1), "last_day": seen & (ago == DAY_HOURS), "day_total": seen}
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(F.lit(0)))
+
+    hours = (counts.withColumn("hour", F.explode(F.sequence("asked", F.col("asked") + DAY_HOURS)))
+             .where(((ago == 0) | seen) & F.col("hour").between(first, last))
+             .groupBy(location, "hour")
+             .agg(total(ago == 0).alias("demand_count"), *[total(c).alias(k) for k, c in inputs.items()]))
+    everywhere = (counts.where(F.col("known") == F.col("asked") + 1)
+                  .groupBy(F.col("known").alias("hour")).agg(F.sum("n").alias("all_last_hour")))
+    return (hours.join(everywhere, "hour", "left")
+            .select(hour_start().alias("hour_start"), location, "demand_count", *inputs,
+                    F.coalesce("all_last_hour", F.lit(0)).alias("all_last_hour")))
+
+
+def period_counts(requests: DataFrame, time_col: str, location: str = "location") -> DataFrame:
+    """Requests per location and clock minute, hour and day: resolution, period_start, demand_count."""
+    minutes = (requests.groupBy(location, epoch_floor(time_col, MINUTE_MICROS).alias("minute"))
+               .agg(F.count(F.lit(1)).alias("demand_count")))
+    periods = [F.struct(F.lit(name).alias("resolution"), epoch_floor("minute", micros).alias("period_start"))
+               for name, micros in PERIODS.items()]
+    return (minutes.select(location, "demand_count", F.inline(F.array(*periods)))
+            .groupBy("resolution", "period_start", location)
+            .agg(F.sum("demand_count").alias("demand_count")))
+
+
+def dashboard_rows(parts: DataFrame, location: str = "location") -> DataFrame:
+    """Add up parts of :func:`period_counts`, with one more row per period for all locations.
+
+    That row has ``all_locations`` set, a NULL location, and the number of locations.
+    """
+    period = ["resolution", "period_start"]
+    counts = parts.groupBy(*period, location).agg(F.sum("demand_count").alias("n"))
+    keys = [F.col(c) for c in (*period, location)]
+    return (counts.groupingSets([keys, keys[:2]], *keys)
+            .agg((F.grouping(location) == 1).alias("all_locations"),
+                 F.sum("n").alias("demand_count"), F.count(F.lit(1)).alias("locations"))
+            .select(*period, "all_locations", location, "demand_count", "locations"))

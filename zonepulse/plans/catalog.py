@@ -34,6 +34,8 @@ JOBS = {
     "upsert_demand": (requests.upsert_demand, requests.UPSERT_DEMAND_SQL),
     "publish_requests": (messages.publish_requests, messages.PUBLISH_REQUESTS_SQL),
     "forecast_backtest": (requests.forecast_backtest, requests.FORECAST_BACKTEST_SQL),
+    "forecast_training_set": (requests.forecast_training_set, requests.FORECAST_TRAINING_SET_SQL),
+    "demand_at_request": (requests.demand_at_request, requests.DEMAND_AT_REQUEST_SQL),
     # Topic records
     "demand_surges": (messages.demand_surges, messages.DEMAND_SURGES_SQL),
     "message_requests": (messages.message_requests, messages.MESSAGE_REQUESTS_SQL),

@@ -144,6 +144,16 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return trends.naive_forecast_errors(_requests(spark, base))
 
 
+def forecast_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly demand per location beside what was known of it when the hour began."""
+    return trends.forecast_training_set(_requests(spark, base))
+
+
+def demand_at_request(spark: SparkSession, base: str) -> DataFrame:
+    """Every request with the demand that the keyed table showed for its location on arrival."""
+    return store.shown_at_arrival(_requests(spark, base), read_table(spark, base, "demand_store"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 COUNT_DEMAND_SQL = """
@@ -329,3 +339,33 @@ SELECT location, count(h) AS hours, CAST(sum(a) AS BIGINT) AS demand_count,
        avg(abs(a - d)) FILTER (WHERE h IS NOT NULL) AS last_day_error
 FROM g GROUP BY location
 """
+
+FORECAST_TRAINING_SET_SQL = """
+WITH r AS (SELECT location, epoch_us(requested_at) // 3600000000 AS asked,
+                  epoch_us(received_at) // 3600000000 AS came
+           FROM timed_requests WHERE requested_at IS NOT NULL),
+n AS (SELECT location, asked, came, count(*) AS n FROM r GROUP BY ALL),
+hours AS (SELECT unnest(generate_series(min(asked) + 24, max(asked))) AS hour FROM r),
+x AS (SELECT hour, location, sum(n) FILTER (asked = hour) AS demand_count,
+             sum(n) FILTER (asked = hour - 1 AND came < hour) AS last_hour,
+             sum(n) FILTER (asked = hour - 24 AND came < hour) AS last_day,
+             sum(n) FILTER (asked < hour AND came < hour) AS day_total
+      FROM hours JOIN n ON asked BETWEEN hour - 24 AND hour GROUP BY ALL)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, location,
+       CAST(coalesce(demand_count, 0) AS BIGINT) AS demand_count,
+       CAST(coalesce(last_hour, 0) AS BIGINT) AS last_hour,
+       CAST(coalesce(last_day, 0) AS BIGINT) AS last_day,
+       CAST(coalesce(day_total, 0) AS BIGINT) AS day_total,
+       CAST(coalesce(sum(last_hour) OVER (PARTITION BY hour), 0) AS BIGINT) AS all_last_hour
+FROM x WHERE demand_count > 0 OR day_total > 0
+"""
+
+DEMAND_AT_REQUEST_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, location, received_at FROM timed_requests),
+s AS (SELECT DISTINCT location AS place, demand_count, batch_id, written_at FROM demand_store)
+SELECT request_id, location, {utc('received_at')} AS received_at,
+       arg_max(demand_count, batch_id) AS demand_count, max(batch_id) AS batch_id,
+       {utc('arg_max(written_at, batch_id)')} AS written_at
+FROM r LEFT JOIN s ON place IS NOT DISTINCT FROM location AND written_at <= received_at
+GROUP BY request_id, location, received_at
+"""

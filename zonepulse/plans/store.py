@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.operators import ingest, store
+from zonepulse.operators.cells import from_cells
 from zonepulse.plans.output import write_table
 from zonepulse.plans.requests import export_cells
 from zonepulse.plans.sqlparts import decoded
@@ -118,6 +119,20 @@ def demand_warehouse(spark: SparkSession, base: str, table: str | None = None,
     return store.daily_summary(spark.read.schema(rows.schema).parquet(table))
 
 
+def import_cells(cells: DataFrame, folder: str) -> DataFrame:
+    """Bring a wide-column table into a new keyed table; the rows accepted.
+
+    ``cells`` holds ``row_key``, ``value`` in either encoding and ``version``, the number
+    of the batch that wrote it. The keyed table goes to ``folder/demand_store``, and
+    cells that cannot be read are set aside in ``folder/rejects``.
+    """
+    counts, rejects = from_cells(cells)
+    table = f"{folder}/demand_store"
+    rejects.write.parquet(f"{folder}/rejects")
+    counts.withColumn("written_at", F.current_timestamp()).write.parquet(table)
+    return cells.sparkSession.read.schema(counts.schema).parquet(table)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 LATEST_DEMAND_SQL = """

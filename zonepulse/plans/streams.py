@@ -22,8 +22,9 @@ from zonepulse.functions.split import token_count
 from zonepulse.functions.timebuckets import epoch_floor
 from zonepulse.operators.cells import to_cells
 from zonepulse.operators.demand import corrected_counts
+from zonepulse.operators.trends import dashboard_rows
 from zonepulse.plans import lines, messages
-from zonepulse.plans.sqlparts import decoded, floor_ts, tokens
+from zonepulse.plans.sqlparts import decoded, floor_ts, tokens, utc
 from zonepulse.settings import DAY_MICROS, DEFAULT_TOPIC
 from zonepulse.sources.tables import SCHEMAS, read_table
 from zonepulse.streaming import pipelines
@@ -230,6 +231,29 @@ def window_corrections(spark: SparkSession, base: str, chunk_micros: int | None
     return corrected_counts(pipelines.publications_table(f"{run}/publications").read(spark))
 
 
+def archive_topic(spark: SparkSession, base: str, chunk_micros: int | None = None,
+                  run_folder: str | None = None) -> DataFrame:
+    """Stream topic records into an archive split by day; its manifest, read back from the archive."""
+    run = run_folder or new_folder(spark, "archive_topic")
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: pipelines.archive_topic(records, run, f"{run}/checkpoint", trigger=ONCE))
+    size = F.coalesce(F.octet_length("value"), F.lit(0))
+    return (pipelines.read_archive(spark, run).groupBy("day", "topic", "partition")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset"), F.sum(size).alias("value_bytes")))
+
+
+def dashboard_feed(spark: SparkSession, base: str, chunk_micros: int | None = None,
+                   run_folder: str | None = None) -> DataFrame:
+    """Stream topic records into the table behind a dashboard: demand per minute, hour and day."""
+    run = run_folder or new_folder(spark, "dashboard_feed")
+    _run(spark, base, "ride_messages", "timestamp", chunk_micros, run,
+         lambda records: pipelines.dashboard_feed(
+             pipelines.record_requests(records), "timestamp", f"{run}/counts", f"{run}/checkpoint",
+             trigger=ONCE))
+    return dashboard_rows(pipelines.dashboard_table(f"{run}/counts").read(spark))
+
+
 # Reference SQL (DuckDB) stating what the replays above return.
 
 _LINE_BATCHES = f"""
@@ -309,3 +333,22 @@ SELECT CAST(NULL AS BLOB) AS key, encode(unnest({tokens('value')})) AS value,
        'trip-requests' AS topic
 FROM request_lines
 """
+
+ARCHIVE_TOPIC_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM ride_messages)
+SELECT CAST({utc('"timestamp"')} AS DATE) AS day, topic, "partition", count(*) AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes
+FROM r GROUP BY ALL
+"""
+
+DASHBOARD_FEED_SQL = f"""
+WITH r AS (SELECT {decoded('value')} AS location, {utc('"timestamp"')} AS came FROM ride_messages),
+p AS (SELECT unnest(['minute', 'hour', 'day']) AS resolution, location, came FROM r),
+c AS (SELECT resolution, date_trunc(resolution, came) AS period_start, location,
+             count(*) AS demand_count FROM p GROUP BY ALL)
+SELECT resolution, period_start, false AS all_locations, location, demand_count, 1 AS locations FROM c
+UNION ALL
+SELECT resolution, period_start, true, NULL, CAST(sum(demand_count) AS BIGINT), count(*)
+FROM c GROUP BY ALL
+"""

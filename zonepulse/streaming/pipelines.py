@@ -9,18 +9,20 @@ live feed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonepulse.functions.timebuckets import epoch_floor
+from zonepulse.functions.timebuckets import epoch_floor, utc_day
 from zonepulse.operators.demand import count_publications, windowed_demand
 from zonepulse.operators.ingest import message_requests, split_requests
 from zonepulse.operators.offsets import RANGES_SCHEMA, unseen, with_offsets
+from zonepulse.operators.trends import period_counts
 from zonepulse.settings import BATCH_MICROS, DEFAULT_TOPIC
+from zonepulse.sources.tables import SCHEMAS
 from zonepulse.sources.topic import publish_messages, to_messages
 from zonepulse.streaming.batches import batch_parts
 from zonepulse.streaming.sinks import LATENESS_MS, ConsoleReport, Sink, fan_out
@@ -153,6 +155,25 @@ def read_running_totals(spark: SparkSession, table_path: str, count: str = "dema
     return RunningTotalsTable(table_path, count).read(spark)
 
 
+def first_deliveries(path: str, take: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that hands ``take`` every topic record once, copies left out.
+
+    ``path`` has the offsets seen up to each micro-batch. They are written after
+    ``take`` is done, so a repeated micro-batch hands over the same records again.
+    """
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = (spark.read.schema(RANGES_SCHEMA).parquet(f"{path}/epoch={epoch_id - 1}") if epoch_id
+                else spark.createDataFrame([], RANGES_SCHEMA))
+        new = unseen(batch.dropDuplicates(["topic", "partition", "offset"]), seen).persist()
+        try:
+            take(new, epoch_id)
+            with_offsets(seen, new).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        finally:
+            new.unpersist()
+    return run
+
+
 def distinct_record_demand(records: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Records per location, each record identity counted once across batches.
@@ -163,19 +184,12 @@ def distinct_record_demand(records: DataFrame, path: str, checkpoint: str,
     """
     table = AddedCountsTable(f"{path}/totals", "records")
 
-    def count(batch: DataFrame, epoch_id: int) -> None:
-        spark, before = batch.sparkSession, f"{path}/seen/epoch={epoch_id - 1}"
-        reader = spark.read.schema(RANGES_SCHEMA)
-        seen = reader.parquet(before) if epoch_id else spark.createDataFrame([], RANGES_SCHEMA)
-        new = unseen(batch.dropDuplicates(["topic", "partition", "offset"]), seen).persist()
-        try:
-            table.write(message_requests(new, keep=()).groupBy("location")
-                        .agg(F.count(F.lit(1)).alias("records")), stream_seq(epoch_id))
-            with_offsets(seen, new).write.mode("overwrite").parquet(f"{path}/seen/epoch={epoch_id}")
-        finally:
-            new.unpersist()
+    def count(new: DataFrame, epoch_id: int) -> None:
+        table.write(message_requests(new, keep=()).groupBy("location")
+                    .agg(F.count(F.lit(1)).alias("records")), stream_seq(epoch_id))
     # What a micro-batch does not need is left out here, where the source still can skip it.
-    return _start(records.select("topic", "partition", "offset", "value"), checkpoint, trigger, None, "append", count)
+    return _start(records.select("topic", "partition", "offset", "value"), checkpoint, trigger, None, "append",
+                  first_deliveries(f"{path}/seen", count))
 
 
 def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
@@ -183,6 +197,47 @@ def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
     return AddedCountsTable(f"{path}/totals", "records").read(spark)
 
 
+def archive_topic(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+                  ) -> StreamingQuery:
+    """Write every topic record once, unchanged, to ``path/records``, split by the UTC day of its time.
+
+    A record delivered again is left out, even days later. A micro-batch that is
+    repeated after a crash replaces what it wrote.
+    """
+    def keep(new: DataFrame, epoch_id: int) -> None:
+        (new.withColumn("day", utc_day("timestamp")).withColumn("seq", F.lit(stream_seq(epoch_id)))
+         .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "seq").parquet(f"{path}/records"))
+    return _start(records, checkpoint, trigger, None, "append", first_deliveries(f"{path}/seen", keep))
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The records of :func:`archive_topic`, as the topic had them, and the ``day`` of each."""
+    return spark.read.schema(f"{SCHEMAS['ride_messages']}, day DATE, seq BIGINT").parquet(
+        f"{path}/records").drop("seq")
+
+
+def dashboard_table(path: str) -> HistoryTable:
+    """The counts behind a demand dashboard, in parts; see :func:`dashboard_feed`."""
+    return HistoryTable(path, "resolution STRING, period_start TIMESTAMP, location STRING, "
+                              "demand_count BIGINT", "period_start")
+
+
+def dashboard_feed(requests: DataFrame, time_col: str, path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep counts per minute, hour and day current after every micro-batch.
+
+    A micro-batch adds its counts to their own periods, however long ago those
+    were, and touches nothing else. A dashboard reads the spans of time it shows
+    through ``dashboard_rows``.
+    """
+    table = dashboard_table(path)
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        table.write(period_counts(batch, time_col), stream_seq(epoch_id))
+    return _start(requests, checkpoint, trigger, None, "append", add)
+
+
 def lines_to_topic(lines: DataFrame, checkpoint: str, servers: str | None = None,
                    path: str | None = None, topic: str = DEFAULT_TOPIC,
                    trigger: dict | None = None) -> StreamingQuery:
