@@ -105,6 +105,22 @@ def test_sliding_matches_brute_force(spark):
     assert got == want
 
 
+def test_sliding_windows_over_midnight(spark):
+    rows = [(ts(1969, 12, 31, 23, 59, 55), "a"), (ts(1970, 1, 1, 0, 0, 15), "a"),
+            (ts(1970, 1, 1, 0, 0, 15), "a"), (ts(1970, 1, 1, 0, 0, 5), None)]
+    df = spark.createDataFrame(rows, "requested_at timestamp, location string")
+    result = demand.sliding_demand(df)
+    seconds = lambda t: round((t - dt.datetime(1970, 1, 1)).total_seconds())
+    got = sorted((r.location or "", seconds(r.window_start), seconds(r.window_end), r.demand_count)
+                 for r in result.collect())
+    starts = {-60: 1, -50: 1, -40: 3, -30: 3, -20: 3, -10: 3, 0: 2, 10: 2}
+    assert got == [*(("", s, s + 60, 1) for s in range(-50, 10, 10)),
+                   *(("a", s, s + 60, n) for s, n in starts.items())]
+    # Counts are made once, by bucket: a table of all overlapping windows would fill a task's memory.
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+
+
 def test_top_k_orders_by_count_then_code_point_nulls_last(spark):
     counts = spark.createDataFrame([("b", 5), ("a", 5), ("É", 5), (None, 5), ("z", 9), ("c", 1)],
                                    "location string, demand_count long")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.timebuckets import epoch_floor
-from zonepulse.settings import BATCH_MICROS, HOUR_MICROS
+from zonepulse.settings import BATCH_MICROS, DAY_MICROS, HOUR_MICROS
 
 
 def _count() -> Column:
@@ -103,28 +103,37 @@ def sliding_demand(requests: DataFrame, time_col: str = "requested_at",
                    location: str = "location") -> DataFrame:
     """Requests per location in windows [s, s + length) for every slide boundary s.
 
-    Each row falls in length / slide windows. Rows are first counted per
-    slide-sized bucket, and only those partial counts are fanned out to the
-    windows that contain the bucket, so the expansion is over counts, not
-    rows.
+    Rows are first counted per slide-sized bucket. A bucket's count is then
+    added at the first window that holds it and taken off after the last, and
+    a running sum over each location and day gives the count of every window.
+    So a bucket moves as two rows, however many windows overlap.
     """
     if length_micros % slide_micros:
         raise ValueError("window length must be a multiple of the slide")
     per_bucket = (requests.where(F.col(time_col).isNotNull())
                   .select(epoch_floor(time_col, slide_micros).alias("__bucket"), location)
                   .groupBy("__bucket", location).agg(_count().alias("__n")))
-    steps = length_micros // slide_micros
-    offsets = F.sequence(F.lit(0), F.lit(steps - 1))
-    fanned = per_bucket.select(
-        location, "__n",
-        F.explode(offsets).alias("__k"),
-        F.unix_micros("__bucket").alias("__b"))
-    start = F.timestamp_micros(F.col("__b") - F.col("__k") * F.lit(slide_micros))
-    return (fanned.select(start.alias("window_start"), location, "__n")
-            .groupBy("window_start", location).agg(F.sum("__n").cast("long").alias("demand_count"))
-            .select("window_start",
-                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_micros))
-                    .alias("window_end"),
+    # About a day, in whole windows: a busy location is spread over many tasks.
+    span = F.lit(max(DAY_MICROS // length_micros, 1) * length_micros)
+    bucket = F.unix_micros("__bucket")
+    first = bucket - F.lit(length_micros - slide_micros)
+    spans = F.sequence(first - F.pmod(first, span), bucket - F.pmod(bucket, span), span)
+    parts = per_bucket.select(location, "__n", F.explode(spans).alias("__span"), first.alias("__first"),
+                              (bucket + F.lit(slide_micros)).alias("__end"))
+    changes = parts.select(location, "__span", F.inline(F.array(
+        F.struct(F.greatest("__first", "__span").alias("__at"), F.col("__n").alias("__change")),
+        F.struct(F.least("__end", F.col("__span") + span).alias("__at"),
+                 (-F.col("__n")).alias("__change")))))
+    w = Window.partitionBy(location, "__span").orderBy("__at")
+    so_far = F.sum("__change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Of several changes at one window only the last has a later one next.
+    return (changes.select(location, "__at", so_far.alias("demand_count"),
+                           F.lead("__at").over(w).alias("__next"))
+            .where((F.col("demand_count") > 0) & (F.col("__next") > F.col("__at")))
+            .select(location, "demand_count", F.explode(F.sequence(
+                "__at", F.col("__next") - F.lit(slide_micros), F.lit(slide_micros))).alias("__start"))
+            .select(F.timestamp_micros("__start").alias("window_start"),
+                    F.timestamp_micros(F.col("__start") + F.lit(length_micros)).alias("window_end"),
                     location, "demand_count"))
 
 
