@@ -7,6 +7,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,6 +136,17 @@ def test_small_tables_get_a_dictionary(spark):
     assert len(spark.read.parquet(f"{path}/dictionary").first().content) > 256
 
 
+def test_common_words_stay_known(monkeypatch):
+    monkeypatch.setattr(token_files, "MEMO_WORDS", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read(), words_apart=True)
+    texts = pa.array(["a common word", "", "Word,\ncommon  a"])
+    first, learned = encoder.encode(texts), []
+    monkeypatch.setattr(encoder, "_learn", learned.extend)
+    assert encoder.encode(texts) == first and not learned
+    assert encoder.encode(texts[:0]) == encoder.encode(pa.array([], pa.string())) == []
+
+
 @pytest.mark.parametrize("name,apart", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_token_files_round_trip(spark, no_docs, name, apart):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], name)

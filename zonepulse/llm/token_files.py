@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -95,10 +96,10 @@ class Encoder:
         for word, head, tail in parts:
             self.memo[word] = self.memo[head] + self.memo[tail]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. Many texts at a time are cheaper than few: they share words."""
         if not self.words_apart:
-            return self._ids(texts)
+            return self._ids(texts.to_pylist())
         # Millions of words without a single cycle would keep the collector busy for nothing.
         collecting = gc.isenabled()
         gc.disable()
@@ -108,12 +109,26 @@ class Encoder:
             if collecting:
                 gc.enable()
 
-    def _joined(self, texts: list[str]) -> list[bytes]:
-        if len(self.memo) > MEMO_WORDS:
-            self.memo = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set().union(*split).difference(self.memo)))
-        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
+    def _joined(self, texts: pa.Array) -> list[bytes]:
+        """Look up each distinct word once, then lay its ids out wherever it stands."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in words if w not in self.memo])
+        known = [self.memo[w] for w in words]
+        if len(self.memo) > MEMO_WORDS:  # common words are among the latest
+            self.memo = {"": b"", **dict(zip(words, known))}
+        ids = np.frombuffer(b"".join(known), self.kind)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.kind.itemsize
+        word = coded.indices.to_numpy()
+        length = sizes[word]
+        ends = np.cumsum(np.append(0, length))
+        source = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], length)
+        source += np.arange(len(source))
+        raw = ids[source].tobytes()
+        offsets = split.offsets.to_numpy()
+        cuts = (ends[offsets - offsets[0]] * self.kind.itemsize).tolist()
+        return [raw[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(1)
@@ -146,7 +161,7 @@ def _dictionary(docs: DataFrame, content: str, words_apart: bool) -> tuple[bytes
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content, words_apart)
-        samples = [ids for batch in batches for ids in encoder.encode(batch["text"].to_pylist())]
+        samples = [ids for batch in batches for ids in encoder.encode(batch["text"])]
         yield pa.RecordBatch.from_pydict({"content": pa.array([train_dictionary(samples)], pa.binary()),
                                           "kind": [encoder.kind.str]})
 
@@ -188,11 +203,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         part, number, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             start = 0
-            sizes = np.cumsum(pa.compute.binary_length(batch["text"]).to_numpy(False))
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(False))
             while start < batch.num_rows:
                 done = sizes[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(sizes, done + PACK_BYTES)))
-                encoded = encoder.encode(batch["text"].slice(start, stop - start).to_pylist())
+                encoded = encoder.encode(batch["text"].slice(start, stop - start))
                 for first in range(start, stop, PACK_DOCUMENTS):
                     rows = batch["doc_id"].slice(first, min(PACK_DOCUMENTS, stop - first))
                     ids = [x + end for x in encoded[first - start:first - start + len(rows)]]
