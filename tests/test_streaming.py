@@ -260,6 +260,31 @@ def test_distinct_record_first_seen_a_day_late_counts_once(spark, scratch):
     assert pipelines.read_distinct_records(spark, f"{scratch}/dist").first().records == 2
 
 
+def test_first_deliveries_read_each_micro_batch_once(spark, scratch):
+    """Made-up records: copies, one from far back, some without a topic and one without an offset."""
+    reads, taken = spark.sparkContext.accumulator(0), []
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    deliver = pipelines.first_deliveries(f"{scratch}/seen", lambda new, epoch: taken.append(
+        sorted((r.topic or "", r.partition, r.offset, r.value) for r in new.collect())))
+    batches = [[("t", 0, 5, "a"), ("t", 0, 6, "b"), ("t", 0, 6, "b"), ("t", 0, 9, None), (None, 0, 7, "c"),
+                ("t", 0, None, "d")],
+               [("t", 0, 9, None), ("t", 0, 200_000, "e"), ("t", 0, 2, "f"), ("t", 1, 6, "g"), (None, 0, 7, "c"),
+                (None, 0, 8, "h")],
+               [("t", 0, 7, "i"), ("t", 0, 200_000, "e"), ("t", 0, 199_999, ""), (None, 0, 8, "h")],
+               []]
+    for epoch, rows in enumerate(batches):
+        stored = spark.sparkContext.parallelize(rows, 2).map(read)
+        deliver(spark.createDataFrame(stored, "topic string, `partition` int, `offset` long, value string"), epoch)
+    assert taken == [[("", 0, 7, "c"), ("t", 0, 5, "a"), ("t", 0, 6, "b"), ("t", 0, 9, None)],
+                     [("", 0, 8, "h"), ("t", 0, 2, "f"), ("t", 0, 200_000, "e"), ("t", 1, 6, "g")],
+                     [("t", 0, 7, "i"), ("t", 0, 199_999, "")], []]
+    assert reads.value == sum(map(len, batches))
+
+
 def test_archive_and_dashboard_across_a_restart(spark, scratch):
     """A copy that comes a day late is archived once and counted twice, in its own period."""
     from zonepulse.operators.trends import dashboard_rows

archive_topic: read each micro-batch from its source once

Symptom: the archive read every topic record twice before writing it, and dropped its copies twice.
Evidence: finding the records seen before needed two passes over the micro-batch, each with its own scan and shuffle. Over 5.6 million records: 16,736,402 rows read, 879 MB shuffled, 1832 CPU seconds a GB, 25 s.
Fix: keep the records in the cache once their copies are gone, in place of the new ones alone. Records after the last offset seen of their topic partition are new without a search; only the others are compared with the ranges of seen offsets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1754 -> 904 s, shuffle 8.93 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 5.24 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 9084 -> 3546 s, shuffle 53.87 -> 22.56 GB, spill 18.33 -> 0.00 GB, read 61.03 -> 28.69 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 1174 -> 671 MB; with hot keys, at 1 GB of input CPU 1719 -> 978 s, shuffle 8.93 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 5.24 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -19,19 +19,29 @@ _PARTITION = ["topic", "partition"]
 def unseen(records: DataFrame, seen: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """The rows of ``records``, one per offset, whose offset no range covers.
 
-    Both are laid on one line of offsets, on which each record looks back to the
-    latest start of a range. The scan is cut into buckets, so a partition
-    with most of the records is not one task.
+    A record after the last range of its topic partition is new, as most are in a
+    live topic. Only the others are laid on one line of offsets with the ranges,
+    on which each looks back to the latest start of a range. The scan is cut
+    into buckets, so a partition with most of the records is not one task.
     """
+    ends = seen.groupBy(F.col("topic").alias("__topic"), F.col("partition").alias("__partition")).agg(
+        F.max("last").alias("__end"))
+    # There is one end per topic partition, however many records or ranges it has.
+    placed = records.where(F.col("offset").isNotNull()).join(
+        F.broadcast(ends), F.col("topic").eqNullSafe(F.col("__topic"))
+        & F.col("partition").eqNullSafe(F.col("__partition")), "left")
+    after = placed.where(F.col("__end").isNull() | (F.col("offset") > F.col("__end")))
+    among = placed.where(F.col("offset") <= F.col("__end")).select(*records.columns)
+
     # Starts of ranges take even places, so that they come before the record they start with.
     starts = seen.select(*_PARTITION, (F.col("first") * 2).alias("place"), F.col("last").alias("until"))
-    line = (records.withColumn("place", F.col("offset") * 2 + 1)
+    line = (among.withColumn("place", F.col("offset") * 2 + 1)
             .withColumn("until", F.lit(None).cast("long"))
             .unionByName(starts, allowMissingColumns=True))
     covered = fill_forward(line, _PARTITION, "place", "until", "covered", 2 * bucket_size)
-    return (covered.where((F.col("place") % 2 != 0)
-                          & (F.col("covered").isNull() | (F.col("offset") > F.col("covered"))))
-            .select(*records.columns))
+    missed = covered.where((F.col("place") % 2 != 0)
+                           & (F.col("covered").isNull() | (F.col("offset") > F.col("covered"))))
+    return after.select(*records.columns).unionByName(missed.select(*records.columns))
 
 
 def with_offsets(seen: DataFrame, records: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:

@@ -163,14 +163,18 @@ def first_deliveries(path: str, take: Callable[[DataFrame, int], None]) -> Calla
     """
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        # Before the first micro-batch the plan itself says that nothing was seen, and Spark leaves
+        # out the search for it.
         seen = (spark.read.schema(RANGES_SCHEMA).parquet(f"{path}/epoch={epoch_id - 1}") if epoch_id
-                else spark.createDataFrame([], RANGES_SCHEMA))
-        new = unseen(batch.dropDuplicates(["topic", "partition", "offset"]), seen).persist()
+                else spark.createDataFrame([], RANGES_SCHEMA).limit(0))
+        # The search reads the records more than once; their source is read once.
+        once = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
         try:
+            new = unseen(once, seen)
             take(new, epoch_id)
             with_offsets(seen, new).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
         finally:
-            new.unpersist()
+            once.unpersist()
     return run
 
 
