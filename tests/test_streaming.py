@@ -285,6 +285,21 @@ def test_first_deliveries_read_each_micro_batch_once(spark, scratch):
     assert reads.value == sum(map(len, batches))
 
 
+def test_seen_offsets_grow_by_runs_not_by_records(spark, scratch, monkeypatch):
+    joined, with_offsets = [], pipelines.with_offsets
+
+    def counted(seen, records):
+        joined.append(records.count())
+        return with_offsets(seen, records)
+
+    monkeypatch.setattr(pipelines, "with_offsets", counted)
+    deliver = pipelines.first_deliveries(f"{scratch}/seen", lambda new, epoch: None)
+    for epoch, first in enumerate([0, 400]):
+        deliver(spark.range(first, first + 500).selectExpr("'t' AS topic", "1 AS `partition`", "id AS `offset`"), epoch)
+    assert joined == [1, 1]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/seen/epoch=1").collect()] == [("t", 1, 0, 899)]
+
+
 def test_archive_and_dashboard_across_a_restart(spark, scratch):
     """A copy that comes a day late is archived once and counted twice, in its own period."""
     from zonepulse.operators.trends import dashboard_rows

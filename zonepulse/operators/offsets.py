distinct_record_demand_stream: remember seen offsets by runs

Symptom: after counting a micro-batch, the stream went through all its records several times more to remember their offsets.
Evidence: each offset was joined to the ranges of seen offsets as a range of its own, and the two ordered scans of that join shuffled and sorted them all again. Over 5.6 million records: 423 MB shuffled, 950 CPU seconds a GB, 14 s.
Fix: turn the offsets into runs once, and join the runs to the ranges. The runs are cached while they are joined; they are as few as the gaps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 694 s, shuffle 6.18 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.80 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 571 -> 503 MB; at 6 GB of input CPU 7218 -> 2454 s, shuffle 37.01 -> 8.60 GB, spill 13.72 -> 0.00 GB, read 33.63 -> 16.79 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 1342 -> 537 MB; with hot keys, at 1 GB of input CPU 1366 -> 745 s, shuffle 6.18 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.80 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 571 -> 503 MB.

@@ -7,7 +7,7 @@ columns topic, partition, first and last, both ends included, and do not overlap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.operators.ordered import DEFAULT_BUCKET, fill_forward, previous_value
@@ -44,9 +44,28 @@ def unseen(records: DataFrame, seen: DataFrame, bucket_size: int = DEFAULT_BUCKE
     return after.select(*records.columns).unionByName(missed.select(*records.columns))
 
 
+def offset_runs(records: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Runs of offsets that follow one another: topic, partition, offset (the first one) and last.
+
+    ``records`` has one row per offset. Runs end with their bucket, so a partition
+    with most of the records is not one task.
+    """
+    offset = F.col("offset")
+    slices = records.select(*_PARTITION, "offset", (offset - F.pmod(offset, F.lit(bucket_size))).alias("bucket"))
+    in_slice = Window.partitionBy(*_PARTITION, "bucket").orderBy("offset")
+    # Along a run, the offset and the row number rise together.
+    return (slices.withColumn("run", offset - F.row_number().over(in_slice))
+            .groupBy(*_PARTITION, "bucket", "run").agg(F.min("offset").alias("offset"), F.max("offset").alias("last"))
+            .drop("bucket", "run"))
+
+
 def with_offsets(seen: DataFrame, records: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """The ranges ``seen`` grown by the offsets of ``records``, none of which they cover."""
-    single = records.select(*_PARTITION, F.col("offset").alias("first"), F.col("offset").alias("last"))
+    """The ranges ``seen`` grown by the offsets of ``records``, none of which they cover.
+
+    A row with a ``last``, as :func:`offset_runs` makes them, stands for all offsets up to it.
+    """
+    last = "last" if "last" in records.columns else "offset"
+    single = records.select(*_PARTITION, F.col("offset").alias("first"), F.col(last).alias("last"))
     pieces = previous_value(seen.unionByName(single), _PARTITION, "first", "last", "before", bucket_size)
     starts = F.col("before").isNull() | (F.col("first") > F.col("before") + 1)
     joined = fill_forward(pieces.withColumn("start", F.when(starts, F.col("first"))),

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonepulse.functions.timebuckets import epoch_floor, utc_day
 from zonepulse.operators.demand import count_publications, windowed_demand
 from zonepulse.operators.ingest import message_requests, split_requests
-from zonepulse.operators.offsets import RANGES_SCHEMA, unseen, with_offsets
+from zonepulse.operators.offsets import RANGES_SCHEMA, offset_runs, unseen, with_offsets
 from zonepulse.operators.trends import period_counts
 from zonepulse.settings import BATCH_MICROS, DEFAULT_TOPIC
 from zonepulse.sources.tables import SCHEMAS
@@ -172,7 +172,12 @@ def first_deliveries(path: str, take: Callable[[DataFrame, int], None]) -> Calla
         try:
             new = unseen(once, seen)
             take(new, epoch_id)
-            with_offsets(seen, new).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+            # Joining them to the ranges takes several passes, over a few runs instead of all records.
+            runs = offset_runs(new).persist()
+            try:
+                with_offsets(seen, runs).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+            finally:
+                runs.unpersist()
         finally:
             once.unpersist()
     return run
