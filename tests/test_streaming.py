@@ -493,6 +493,27 @@ def test_backfill_prints_every_batch(spark, scratch):
     assert printed == [f"Location: pier - Demand Count: {i + 1}" for i in range(500)]
 
 
+def test_report_reads_its_counts_once_and_marks_batches_with_more(spark, scratch):
+    """Made-up counts: a batch of ten locations, one of eleven, and a count without a batch."""
+    from zonepulse.streaming.sinks import ConsoleReport
+    ten, eleven = at(0).to_pydatetime(), at(10).to_pydatetime()
+    rows = [(ten, f"pier {i}", 1) for i in range(10)] + [(eleven, f"pier {i}", 20 - i) for i in range(10)]
+    rows += [(eleven, None, 20), (None, "pier 0", 9)]
+    out = io.StringIO()
+    report = ConsoleReport(f"{scratch}/report", out)
+    report(spark.createDataFrame(rows, "batch_start timestamp, location string, demand_count long"), 0)
+    report.finish(spark)
+    first, second = out.getvalue().split("\n\n")[:2]
+    assert first.endswith("\nLocation: pier 9 - Demand Count: 1") and first.count("Location") == 10
+    assert second.endswith("\nLocation: pier 8 - Demand Count: 12\n...") and second.count("Location") == 10
+    table = report.table(spark)
+    found = sorted((r.batch_start.second, r["rank"], r.location, r.batch_locations) for r in table.collect())
+    assert found == ([(0, i + 1, f"pier {i}", 10) for i in range(10)]
+                     + [(10, 1, "pier 0", 11), (10, 2, None, 11)] + [(10, i + 2, f"pier {i}", 11) for i in range(1, 9)])
+    plan = table._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_report_reads_new_counts_and_open_batches_only(spark, scratch):
     """Old counts are out of reach, yet the report goes on; a late record needs its own span alone."""
     import shutil

messages_to_console: read and shuffle the report's counts once

Symptom: the console report read the counts of all batches twice for its table, and summed them up twice for printing.
Evidence: the locations of each batch were counted by a second pass beside the ranking. Over 5.6 million records: 14,985,140 rows read, 730 MB shuffled, 1189 CPU seconds a GB, 17 s.
Fix: for the table, both count and ranking use one scan and one shuffle. For printing, whether a batch has more locations than fit is seen from the first one left out, so nothing is counted apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1155 -> 890 s, shuffle 4.98 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.85 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4642 -> 3546 s, shuffle 21.98 -> 16.53 GB, spill 3.78 -> 1.98 GB, read 24.60 -> 19.50 GB, longest task 73 -> 68 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1090 -> 1003 s, shuffle 4.98 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.85 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -29,12 +29,18 @@ COUNTS_SCHEMA = "batch_start TIMESTAMP, location STRING, demand_count BIGINT"
 
 
 def ranked_report(counts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The ``n`` busiest locations of every batch with their report lines."""
+    """The ``n`` busiest locations of every batch with their report lines.
+
+    ``counts`` has one row per batch and location, none without a count.
+    """
+    counts = counts.where(F.col("batch_start").isNotNull())
     order = [F.col("demand_count").desc(), F.col("location").asc_nulls_last()]
     per_batch = Window.partitionBy("batch_start").orderBy(*order)
-    locations = counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("batch_locations"))
+    # Counting the column that is ranked lets one shuffle of the counts serve both sides of the join.
+    # Every batch has its row here; the left join lets Spark leave this side out where nobody reads it.
+    locations = counts.groupBy("batch_start").agg(F.count("demand_count").alias("batch_locations"))
     return (counts.withColumn("rank", F.row_number().over(per_batch).cast("int"))
-            .where(F.col("rank") <= n).join(locations, "batch_start")
+            .where(F.col("rank") <= n).join(locations, "batch_start", "left")
             .select("batch_start", "rank", "location", "demand_count",
                     report_line("location", "demand_count").alias("line"),
                     "batch_locations"))
@@ -121,7 +127,8 @@ class ConsoleReport:
             spans = [r[0] for r in late.select(self.counts.span()).distinct().collect()]
             due = due.unionByName(self.counts.read(spark, spans).join(
                 late, "batch_start", "left_semi").select(*due.columns))
-        blocks = self.blocks(self._ranked(due)).persist()
+        # One location more than is printed tells whether the batch had more.
+        blocks = self.blocks(self._ranked(due, self.n + 1)).persist()
         try:
             # The text writer ends every block with its own line break.
             text = F.expr("substring(block, 1, length(block) - 1)").alias("block")
@@ -134,20 +141,20 @@ class ConsoleReport:
             f"{self.path}/open/seq={after.seq}")
         write_note(spark, f"{self.path}/progress/{after.seq}", f"{after.closed} {after.newest}")
 
-    def _ranked(self, parts: DataFrame) -> DataFrame:
+    def _ranked(self, parts: DataFrame, n: int) -> DataFrame:
         return ranked_report(parts.groupBy("batch_start", "location").agg(
-            F.sum("demand_count").alias("demand_count")), self.n)
+            F.sum("demand_count").alias("demand_count")), n)
 
     def blocks(self, report: DataFrame) -> DataFrame:
-        """One printable text block per batch, in batch order."""
+        """One printable text block per batch, in batch order, from its ``n`` + 1 busiest locations."""
         rule = F.lit(HEADER_RULE + "\n")
         end_ms = (F.unix_millis("batch_start") + F.lit(self.interval_ms)).cast("string")
         lines = F.array_join(F.transform(F.sort_array("__rows"), lambda r: r["line"]), "\n")
-        overflow = F.when(F.col("__locations") > self.n, F.lit(OVERFLOW_MARKER + "\n")) \
+        overflow = F.when(F.col("__ranks") > self.n, F.lit(OVERFLOW_MARKER + "\n")) \
             .otherwise(F.lit(""))
         return (report.groupBy("batch_start")
-                .agg(F.collect_list(F.struct("rank", "line")).alias("__rows"),
-                     F.max("batch_locations").alias("__locations"))
+                .agg(F.collect_list(F.when(F.col("rank") <= self.n, F.struct("rank", "line"))).alias("__rows"),
+                     F.max("rank").alias("__ranks"))
                 .select("batch_start",
                         F.concat(rule, F.lit(HEADER_PREFIX), end_ms, F.lit(HEADER_SUFFIX + "\n"),
                                  rule, lines, F.lit("\n"), overflow, F.lit("\n")).alias("block"))
@@ -162,7 +169,7 @@ class ConsoleReport:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The report rows of every batch, with all records written so far."""
-        return self._ranked(self.counts.read(spark))
+        return self._ranked(self.counts.read(spark), self.n)
 
 
 def fan_out(sinks: Sequence[Sink]) -> Callable[[DataFrame, int], None]:
